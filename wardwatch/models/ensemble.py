@@ -56,7 +56,8 @@ class Ensemble:
         """Add the three class-1 probabilities and their mean ``probability`` to imputed rows."""
         out = self.model.transform(df)
         for name, col in PROB_COLS.items():
-            out = out.withColumn(col, vector_to_array(F.col(f"{name}_prob")).getItem(1))
+            # A model that saw only class 0 has a one-element vector: its class-1 probability is 0.
+            out = out.withColumn(col, F.coalesce(F.get(vector_to_array(F.col(f"{name}_prob")), 1), F.lit(0.0)))
         out = out.withColumn("probability", (F.col("p_logistic") + F.col("p_forest") + F.col("p_boosted")) / 3.0)
         drop = [c for c in out.columns if c.endswith(("_prob", "_raw", "_pred")) or c.endswith("_z")]
         return out.drop(*drop, "_features")

@@ -82,3 +82,187 @@ def notification_outbox(spark: SparkSession, base: str) -> DataFrame:
 
 def history(spark: SparkSession, base: str) -> DataFrame:
     return disease_history(Tables(spark, base).risk_scores)
+
+
+# Reference SQL (DuckDB) for the alert jobs, over tables registered as views under their names.
+
+LONG_RISKS_SQL = """
+SELECT id AS reading_id, user_id, patient_id, ts, 'Sepsis' AS disease_type, sepsis_risk AS risk_score
+FROM risk_scores
+UNION ALL SELECT id, user_id, patient_id, ts, 'Heart Failure', heart_failure_risk FROM risk_scores
+UNION ALL SELECT id, user_id, patient_id, ts, 'Kidney Failure', kidney_failure_risk FROM risk_scores
+UNION ALL SELECT id, user_id, patient_id, ts, 'Pneumonia', pneumonia_risk FROM risk_scores
+"""
+
+HISTORY_SQL = f"""
+SELECT *, lag(risk_score) OVER (PARTITION BY user_id, patient_id, disease_type ORDER BY ts, reading_id)
+          AS previous_risk
+FROM ({LONG_RISKS_SQL}) l
+WHERE user_id IS NOT NULL AND risk_score IS NOT NULL
+"""
+
+STAFF_SQL = """
+SELECT r.role, coalesce(s.staff_name, r.fallback) AS staff_name
+FROM (VALUES ('icu_team', 'ICU Team'), ('doctor_on_call', 'Doctor'), ('nurse_station', 'Nurse Station'))
+     r(role, fallback)
+LEFT JOIN (SELECT role, min(staff_name) AS staff_name FROM staff_roster GROUP BY role) s ON s.role = r.role
+"""
+
+RISK_TREND_SQL = f"""
+WITH h AS (SELECT *, risk_score - previous_risk AS delta FROM ({HISTORY_SQL}) x)
+SELECT reading_id, disease_type, user_id, patient_id, ts, risk_score, previous_risk, delta,
+       CASE WHEN delta > 10 THEN 'Rapidly Escalating' WHEN delta > 3 THEN 'Increasing'
+            WHEN delta < -3 THEN 'Decreasing' ELSE 'Stable' END AS trend_status,
+       CASE WHEN delta > 10 THEN least(100.0, risk_score + 2 * delta)
+            WHEN delta > 3 THEN least(100.0, risk_score + delta)
+            WHEN delta < -3 THEN greatest(0.0, risk_score + delta)
+            ELSE risk_score END AS predicted_risk
+FROM h
+"""
+
+RAPID_INCREASE_SQL = f"""
+SELECT reading_id, disease_type, user_id, patient_id, ts, risk_score, coalesce(previous_risk, 0.0) AS previous_risk,
+       coalesce(risk_score - previous_risk >= 15, false) AS is_rapid
+FROM ({HISTORY_SQL}) h
+"""
+
+TIERED_ALERTS_SQL = f"""
+WITH t AS (
+  SELECT *, CASE WHEN risk_score >= 95 THEN 1 WHEN risk_score >= 85 THEN 2 WHEN risk_score >= 70 THEN 3 ELSE 4 END
+            AS p
+  FROM ({RISK_TREND_SQL}) x),
+c AS (
+  SELECT *, p = 4 AND predicted_risk >= 85 AS predictive FROM t)
+SELECT reading_id, disease_type, user_id, patient_id, risk_score,
+       CASE WHEN predictive THEN 'Predictive Warning' WHEN p = 1 THEN 'ICU Emergency' WHEN p = 2 THEN 'Critical'
+            ELSE 'Warning' END AS alert_level,
+       CAST(CASE WHEN predictive THEN 3 ELSE p END AS INTEGER) AS alert_priority,
+       CASE WHEN predictive THEN 'Rapidly Escalating (Predicted Critical)' ELSE trend_status END AS trend_status,
+       predicted_risk,
+       s.staff_name AS assigned_staff, ts
+FROM c JOIN ({STAFF_SQL}) s
+  ON s.role = CASE WHEN p = 1 THEN 'icu_team' WHEN p = 2 OR predictive THEN 'doctor_on_call' ELSE 'nurse_station' END
+WHERE p < 4 OR predictive
+"""
+
+SMART_LEVELS_SQL = f"""
+SELECT *, CASE WHEN previous_risk IS NOT NULL AND risk_score - previous_risk >= 15 THEN 'Early Warning'
+               WHEN risk_score > 90 THEN 'Critical Emergency' WHEN risk_score > 80 THEN 'High Risk'
+               WHEN risk_score > 60 THEN 'Warning' END AS alert_level
+FROM ({HISTORY_SQL}) h
+"""
+
+SMART_ALERTS_SQL = f"""
+SELECT reading_id, disease_type, user_id, patient_id, risk_score, previous_risk, alert_level,
+       CASE alert_level WHEN 'Critical Emergency' THEN ['Dashboard', 'Email', 'SMS']
+                        WHEN 'Warning' THEN ['Dashboard'] ELSE ['Dashboard', 'Email'] END AS channels,
+       CASE alert_level
+         WHEN 'Early Warning' THEN 'Rapid rise in ' || disease_type || ' risk from ' || printf('%.1f%%', previous_risk)
+                                   || ' to ' || printf('%.1f%%', risk_score) || '; monitor closely.'
+         WHEN 'Critical Emergency' THEN disease_type || ' risk is critical at ' || printf('%.1f%%', risk_score)
+                                        || '; immediate intervention needed.'
+         WHEN 'High Risk' THEN disease_type || ' risk is high at ' || printf('%.1f%%', risk_score)
+                               || '; medical review required.'
+         ELSE disease_type || ' risk is ' || printf('%.1f%%', risk_score) || '; continue monitoring.'
+       END AS alert_message, ts
+FROM ({SMART_LEVELS_SQL}) s WHERE alert_level IS NOT NULL
+"""
+
+COUNTING_ACKS_SQL = """
+SELECT a.id AS ack_id, a.user_id, r.patient_id, a.staff_name, a.ts
+FROM acknowledgements a JOIN risk_scores r ON r.id = a.alert_ref AND r.user_id = a.user_id
+WHERE a.staff_name IS NOT NULL AND r.patient_id IS NOT NULL
+"""
+
+ACKNOWLEDGE_ALERTS_SQL = f"""
+WITH t AS ({TIERED_ALERTS_SQL}),
+k AS ({COUNTING_ACKS_SQL}),
+m AS (
+  SELECT t.reading_id, t.disease_type, min((k.ts, k.ack_id)) AS first_ack
+  FROM t JOIN k ON k.user_id = t.user_id AND k.patient_id = t.patient_id AND k.ts >= t.ts
+  GROUP BY t.reading_id, t.disease_type)
+SELECT t.reading_id, t.disease_type, t.user_id, t.patient_id, t.ts, k.staff_name AS acknowledged_by,
+       k.ts AS acknowledged_at, k.ack_id
+FROM t LEFT JOIN m ON m.reading_id = t.reading_id AND m.disease_type = t.disease_type
+LEFT JOIN k ON k.ack_id = m.first_ack[2]
+"""
+
+ALERT_WORKLIST_SQL = f"""
+WITH a AS ({ACKNOWLEDGE_ALERTS_SQL}),
+t AS ({TIERED_ALERTS_SQL}),
+o AS (
+  SELECT t.*, p.patient_uid FROM t
+  JOIN a ON a.reading_id = t.reading_id AND a.disease_type = t.disease_type AND a.ack_id IS NULL
+  JOIN patients p ON p.id = t.patient_id)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY alert_priority, ts DESC, reading_id DESC,
+                                          disease_type) AS INTEGER) AS rank,
+       reading_id, disease_type, patient_id, patient_uid, risk_score, alert_level, alert_priority, trend_status,
+       assigned_staff, ts
+FROM o
+"""
+
+ESCALATE_ALERTS_SQL = f"""
+WITH s AS (SELECT * FROM ({SMART_ALERTS_SQL}) x
+           WHERE ts <= TIMESTAMPTZ '2026-03-29 00:00:00+00' AND patient_id IN (SELECT id FROM patients)),
+k AS ({COUNTING_ACKS_SQL})
+SELECT reading_id, disease_type, user_id, patient_id, alert_level, ts,
+       ts + INTERVAL 120 SECOND <= TIMESTAMPTZ '2026-03-29 00:00:00+00'
+       AND NOT EXISTS (SELECT 1 FROM k WHERE k.user_id = s.user_id AND k.patient_id = s.patient_id
+                       AND k.ts >= s.ts AND k.ts <= s.ts + INTERVAL 120 SECOND) AS escalated
+FROM s
+"""
+
+RECENT_SMART_ALERTS_SQL = f"""
+WITH s AS (SELECT x.*, p.patient_uid FROM ({SMART_ALERTS_SQL}) x JOIN patients p ON p.id = x.patient_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, reading_id DESC, disease_type) AS rk
+      FROM s)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, reading_id, disease_type, patient_uid, risk_score, alert_level, ts
+FROM r WHERE rk <= 50
+"""
+
+ALERT_ANALYTICS_SQL = f"""
+WITH t AS ({TIERED_ALERTS_SQL})
+SELECT a.id AS user_id, count(t.reading_id) AS total_alerts,
+       count(t.reading_id) FILTER (WHERE t.alert_priority <= 2) AS high_priority,
+       count(t.reading_id) FILTER (WHERE t.alert_priority = 1) AS emergencies
+FROM accounts a LEFT JOIN t ON t.user_id = a.id
+GROUP BY a.id
+"""
+
+DASHBOARD_KPIS_SQL = f"""
+WITH a AS ({ACKNOWLEDGE_ALERTS_SQL}),
+t AS ({TIERED_ALERTS_SQL}),
+e AS (SELECT t.user_id, count(*) AS n FROM t JOIN a USING (reading_id, disease_type)
+      WHERE a.acknowledged_by IS NULL AND t.trend_status LIKE 'Rapidly Escalating%' GROUP BY t.user_id),
+m AS (SELECT user_id, count(DISTINCT patient_id) AS n FROM vital_logs GROUP BY user_id)
+SELECT acc.id AS user_id, coalesce(m.n, 0) AS patients_monitored, coalesce(e.n, 0) AS open_escalating
+FROM accounts acc LEFT JOIN m ON m.user_id = acc.id LEFT JOIN e ON e.user_id = acc.id
+"""
+
+ALERT_TIER_SQL = f"""
+WITH l AS (SELECT * FROM ({LONG_RISKS_SQL}) x WHERE risk_score IS NOT NULL),
+t AS (SELECT reading_id, disease_type, risk_score,
+             CASE WHEN risk_score >= 95 THEN 'ICU Emergency' WHEN risk_score >= 85 THEN 'Critical'
+                  WHEN risk_score >= 70 THEN 'Warning' ELSE 'Monitor' END AS alert_level,
+             CAST(CASE WHEN risk_score >= 95 THEN 1 WHEN risk_score >= 85 THEN 2 WHEN risk_score >= 70 THEN 3
+                       ELSE 4 END AS INTEGER) AS alert_priority,
+             CASE WHEN risk_score >= 95 THEN 'icu_team' WHEN risk_score >= 85 THEN 'doctor_on_call'
+                  WHEN risk_score >= 70 THEN 'nurse_station' END AS role
+      FROM l)
+SELECT t.*, s.staff_name AS assigned_staff FROM t LEFT JOIN ({STAFF_SQL}) s ON s.role = t.role
+"""
+
+ROUTE_STAFF_SQL = STAFF_SQL
+
+NOTIFICATION_OUTBOX_SQL = f"""
+WITH s AS (SELECT x.*, p.patient_uid FROM ({SMART_ALERTS_SQL}) x JOIN patients p ON p.id = x.patient_id),
+c AS (SELECT s.*, unnest(list_filter(channels, lambda c: c <> 'Dashboard')) AS channel FROM s)
+SELECT sha256(concat_ws('|', CAST(reading_id AS VARCHAR), disease_type, channel)) AS message_id,
+       reading_id, disease_type, channel, user_id, patient_uid, alert_level,
+       printf('%.1f%%', risk_score) AS risk_label,
+       'AI Hospital Alert - ' || alert_level || ': ' || disease_type || ' Risk' AS subject,
+       'Patient ' || coalesce(patient_uid, '') || ': ' || disease_type || ' risk ' || printf('%.1f%%', risk_score)
+       || ', alert level ' || alert_level || '. Immediate medical evaluation required.' AS body,
+       'Pending' AS delivery_status
+FROM c
+"""

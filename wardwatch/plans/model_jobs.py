@@ -169,3 +169,14 @@ def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
         raise AssertionError("loaded metrics differ from saved metrics")
     after = T.score_file(loaded, tv).select("row_no", F.col("probability_pct").alias("probability_after"))
     return before.join(after, "row_no", "inner")
+
+
+def assess_patients(spark: SparkSession, base: str) -> DataFrame:
+    """Validated, scored assessments of every distinct valid request."""
+    from wardwatch.plans.assess import assess
+
+    t = Tables(spark, base)
+    tv, src = _training(spark, base)
+    sepsis = _sepsis(spark, base)
+    diseases = T.disease_models(spark, tv, src, PARAMS)
+    return assess(t.assessments, t.patients, sepsis, diseases, t.staff_roster, t.risk_scores).scored
