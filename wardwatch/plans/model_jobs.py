@@ -180,3 +180,79 @@ def assess_patients(spark: SparkSession, base: str) -> DataFrame:
     sepsis = _sepsis(spark, base)
     diseases = T.disease_models(spark, tv, src, PARAMS)
     return assess(t.assessments, t.patients, sepsis, diseases, t.staff_roster, t.risk_scores).scored
+
+
+# Reference SQL (DuckDB) for the deterministic model-preparation jobs.
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _pts(weight: float, cond: str) -> str:
+    return f"(CASE WHEN coalesce({cond}, false) THEN {weight} ELSE 0.0 END)"
+
+
+_SEPSIS_SCORE = " + ".join([
+    _pts(2.0, f"{_clean('hr')} > 90"), _pts(1.5, f"{_clean('temp')} > 37.5"), _pts(2.0, f"{_clean('o2sat')} < 95"),
+    _pts(1.5, f"{_clean('resp')} > 20"), _pts(3.0, f"{_clean('lactate')} > 2"), _pts(1.0, f"{_clean('wbc')} > 12"),
+])
+_HEART_SCORE = " + ".join([_pts(2.0, f"{_clean('hr')} > 100"), _pts(1.5, f"{_clean('map')} > 90"),
+                           _pts(2.0, f"{_clean('o2sat')} < 92")])
+_KIDNEY_SCORE = " + ".join([_pts(1.5, f"{_clean('map')} > 85"), _pts(2.0, f"{_clean('dbp')} > 90"),
+                            _pts(3.0, f"{_clean('lactate')} > 2.5")])
+_PNEUMONIA_SCORE = " + ".join([_pts(2.0, f"{_clean('temp')} > 38"), _pts(2.0, f"{_clean('resp')} > 22"),
+                               _pts(2.0, f"{_clean('o2sat')} < 94"), _pts(1.5, f"{_clean('wbc')} > 11")])
+
+SEPSIS_LABELS_SQL = f"""
+WITH s AS (SELECT row_no, {_SEPSIS_SCORE} AS score FROM training_vitals)
+SELECT row_no, score, CAST(score > (SELECT quantile_cont(score, 0.5) FROM s) AS INTEGER) AS label FROM s
+"""
+
+DISEASE_LABELS_SQL = f"""
+WITH s AS (SELECT row_no, {_HEART_SCORE} AS heart_score, {_KIDNEY_SCORE} AS kidney_score,
+                  {_PNEUMONIA_SCORE} AS pneumonia_score FROM training_vitals),
+q AS (SELECT quantile_cont(heart_score, 0.70) AS h, quantile_cont(kidney_score, 0.80) AS k,
+             quantile_cont(pneumonia_score, 0.75) AS p FROM s)
+SELECT row_no, heart_score, CAST(heart_score > q.h AS INTEGER) AS heart_label,
+       kidney_score, CAST(kidney_score > q.k AS INTEGER) AS kidney_label,
+       pneumonia_score, CAST(pneumonia_score > q.p AS INTEGER) AS pneumonia_label
+FROM s, q
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH l AS ({SEPSIS_LABELS_SQL}),
+c AS (SELECT count(*) FILTER (WHERE t.sepsis_label = 1 AND l.label = 1) AS tp,
+             count(*) FILTER (WHERE t.sepsis_label <> 1 AND l.label = 1) AS fp,
+             count(*) FILTER (WHERE t.sepsis_label <> 1 AND l.label <> 1) AS tn,
+             count(*) FILTER (WHERE t.sepsis_label = 1 AND l.label <> 1) AS fn
+      FROM training_vitals t JOIN l USING (row_no)),
+r AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS pr,
+             CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS rc FROM c)
+SELECT tp, fp, tn, fn, round(100.0 * (tp + tn) / (tp + fp + tn + fn), 1) AS accuracy,
+       round(100.0 * pr, 1) AS precision, round(100.0 * rc, 1) AS recall,
+       round(CASE WHEN pr + rc = 0 THEN 0.0 ELSE 100.0 * 2 * pr * rc / (pr + rc) END, 1) AS f1
+FROM r
+"""
+
+_VITAL_NAMES = ("hr", "o2sat", "temp", "sbp", "map", "dbp", "resp", "wbc", "lactate")
+
+FORWARD_FILL_SQL = "SELECT row_no, source_file, " + ", ".join(
+    f"last_value({_clean(v)} IGNORE NULLS) OVER (ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    f" AS {v}" for v in _VITAL_NAMES
+) + " FROM training_vitals"
+
+IMPUTE_VITALS_SQL = f"""
+WITH f AS ({FORWARD_FILL_SQL}),
+m AS (SELECT {", ".join(f"avg({v}) AS m_{v}" for v in _VITAL_NAMES)} FROM f)
+SELECT row_no, {", ".join(f"coalesce({v}, m_{v}, 0.0) AS {v}" for v in _VITAL_NAMES)} FROM f, m
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH i AS ({IMPUTE_VITALS_SQL}),
+s AS (SELECT {", ".join(f"avg({v}) AS m_{v}, stddev_pop({v}) AS s_{v}" for v in _VITAL_NAMES)} FROM i)
+SELECT row_no, {", ".join(
+    f"({v} - m_{v}) / CASE WHEN s_{v} = 0 OR s_{v} IS NULL THEN 1.0 ELSE s_{v} END AS {v}" for v in _VITAL_NAMES)}
+FROM i, s
+"""
+
+ALIGN_FEATURES_SQL = "SELECT row_no, " + ", ".join(_VITAL_NAMES) + ", source_file, sepsis_label FROM training_vitals"

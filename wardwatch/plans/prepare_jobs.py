@@ -18,3 +18,14 @@ def validate_vitals(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_uid(spark: SparkSession, base: str) -> DataFrame:
     return prepare.validate_uid(Tables(spark, base).assessments)
+
+
+# Reference SQL (DuckDB) for the uid check. White space as Python's str.strip() sees it.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f\x85\p{Z}]"
+
+VALIDATE_UID_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (id) id, patient_uid FROM assessments),
+u AS (SELECT id, regexp_replace(patient_uid, '^{_WS}+|{_WS}+$', '', 'g') AS uid FROM d)
+SELECT id, uid, coalesce(uid <> '', false) AS present, coalesce(regexp_full_match(uid, '[A-Za-z0-9-]+'), false) AS plain
+FROM u
+"""

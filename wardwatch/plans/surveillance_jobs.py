@@ -90,3 +90,137 @@ def epidemic_surveillance(spark: SparkSession, base: str, today: str = DEFAULT_T
         "user_id", "disease_type", F.col("day").alias("alert_date"), F.col("today_cases").cast("int"),
         F.col("yesterday_cases").cast("int"), "target_ward", "notification_status",
     )
+
+
+# Reference SQL (DuckDB) for the surveillance jobs with their default parameters.
+
+_DAY = "(DATE '1970-01-01' + CAST(epoch_us(r.ts) // 86400000000 AS INTEGER))"
+_AS_OF = "TIMESTAMPTZ '2026-03-29 00:00:00+00'"
+_ANY_CASE = ("(coalesce(r.sepsis_risk > 80, false) OR coalesce(r.heart_failure_risk > 80, false) "
+             "OR coalesce(r.kidney_failure_risk > 80, false) OR coalesce(r.pneumonia_risk > 80, false))")
+
+OWNED_SQL = """
+SELECT r.id, r.patient_id, p.user_id AS owner, p.ward, r.sepsis_risk, r.heart_failure_risk,
+       r.kidney_failure_risk, r.pneumonia_risk, r.ts
+FROM risk_scores r JOIN patients p ON p.id = r.patient_id WHERE p.user_id IS NOT NULL
+"""
+
+CRITICAL_CASES_SQL = f"""
+SELECT * FROM risk_scores r
+WHERE r.ts >= TIMESTAMPTZ '2026-03-28 00:00:00+00' AND r.ts <= {_AS_OF} AND {_ANY_CASE}
+"""
+
+CRITICAL_CENSUS_SQL = f"""
+WITH c AS (SELECT owner, count(DISTINCT patient_id) AS n FROM ({OWNED_SQL}) r
+           WHERE r.ts >= {_AS_OF} - INTERVAL 24 HOUR AND r.ts <= {_AS_OF} AND {_ANY_CASE} GROUP BY owner)
+SELECT a.id AS user_id, coalesce(c.n, 0) AS critical_patients FROM accounts a LEFT JOIN c ON c.owner = a.id
+"""
+
+ICU_CAPACITY_FORECAST_SQL = f"""
+WITH n AS ({CRITICAL_CENSUS_SQL}),
+b AS (SELECT user_id, CAST(critical_patients AS INTEGER) AS expected_patients,
+             CAST(floor(CAST(critical_patients AS DOUBLE) * 0.7) AS INTEGER) AS beds FROM n),
+v AS (SELECT *, CAST(floor(beds * 0.5) AS INTEGER) AS vents FROM b)
+SELECT user_id, 'Normal' AS scenario, expected_patients, beds AS icu_beds_required, vents AS ventilators_required,
+       CAST(floor(beds / 2.5) + 1 AS INTEGER) AS staff_required,
+       CASE WHEN beds > 12 OR vents > 8 THEN 'Resource Shortage Risk' WHEN beds >= 9 THEN 'Moderate Demand'
+            ELSE 'Sufficient' END AS resource_status
+FROM v
+"""
+
+ICU_DEMAND_TREND_SQL = f"""
+WITH o AS (SELECT * FROM ({OWNED_SQL}) r WHERE {_ANY_CASE}),
+c AS (SELECT owner,
+             count(DISTINCT patient_id) FILTER (WHERE ts >= {_AS_OF} - INTERVAL 24 HOUR AND ts <= {_AS_OF}) AS d1,
+             count(DISTINCT patient_id) FILTER (WHERE ts >= {_AS_OF} - INTERVAL 48 HOUR
+                                                AND ts <= {_AS_OF} - INTERVAL 24 HOUR) AS d2,
+             count(DISTINCT patient_id) FILTER (WHERE ts >= {_AS_OF} - INTERVAL 72 HOUR
+                                                AND ts <= {_AS_OF} - INTERVAL 48 HOUR) AS d3
+      FROM o GROUP BY owner),
+t AS (SELECT a.id AS user_id, coalesce(d1, 0) AS d1, coalesce(d2, 0) AS d2, coalesce(d3, 0) AS d3
+      FROM accounts a LEFT JOIN c ON c.owner = a.id)
+SELECT *, CASE WHEN d1 > d2 AND d2 >= d3 THEN 'Increasing' WHEN d1 < d2 AND d2 <= d3 THEN 'Decreasing'
+               ELSE 'Stable' END AS trend
+FROM t
+"""
+
+CASE_ROWS_SQL = f"""
+SELECT r.owner AS user_id, r.ward, {_DAY} AS day, d.disease_type
+FROM ({OWNED_SQL}) r,
+     (VALUES ('Sepsis'), ('Heart Failure'), ('Kidney Failure'), ('Pneumonia')) d(disease_type)
+WHERE CASE d.disease_type WHEN 'Sepsis' THEN r.sepsis_risk WHEN 'Heart Failure' THEN r.heart_failure_risk
+           WHEN 'Kidney Failure' THEN r.kidney_failure_risk ELSE r.pneumonia_risk END > 80
+"""
+
+DAILY_CASES_SQL = f"""
+WITH c AS (SELECT user_id, disease_type, day, count(*) AS n FROM ({CASE_ROWS_SQL}) x
+           GROUP BY user_id, disease_type, day),
+g AS (SELECT a.id AS user_id, d.disease_type, DATE '2026-03-28' - CAST(k AS INTEGER) AS day
+      FROM accounts a,
+           (VALUES ('Sepsis'), ('Heart Failure'), ('Kidney Failure'), ('Pneumonia')) d(disease_type),
+           range(0, 7) t(k))
+SELECT g.user_id, g.disease_type, g.day, coalesce(c.n, 0) AS cases
+FROM g LEFT JOIN c USING (user_id, disease_type, day)
+"""
+
+WARD_RISK_SQL = f"""
+WITH c AS (SELECT owner AS user_id, ward, count(*) AS cases FROM ({OWNED_SQL}) r
+           WHERE r.ts >= {_AS_OF} - INTERVAL 168 HOUR AND r.ts <= {_AS_OF}
+             AND (coalesce(r.sepsis_risk > 80, false) OR coalesce(r.pneumonia_risk > 80, false))
+           GROUP BY owner, ward),
+d AS (SELECT a.id AS user_id, w.ward, 0 AS cases FROM accounts a,
+      (VALUES ('Ward A'), ('Ward B'), ('ICU'), ('General Ward')) w(ward)
+      WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.user_id = a.id AND c.ward = w.ward)),
+u AS (SELECT * FROM c UNION ALL SELECT * FROM d)
+SELECT user_id, ward, cases,
+       CASE WHEN cases >= 10 THEN 'High' WHEN cases >= 4 THEN 'Moderate' ELSE 'Low' END AS risk_level
+FROM u
+"""
+
+WARD_DAYS_SQL = f"""
+SELECT user_id, disease_type, day, ward, count(*) AS cases FROM ({CASE_ROWS_SQL}) x
+GROUP BY user_id, disease_type, day, ward
+"""
+
+WORST_WARD_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY user_id, disease_type, day
+                                        ORDER BY ward IS NULL, cases DESC, ward) AS rk
+           FROM ({WARD_DAYS_SQL}) w)
+SELECT user_id, disease_type, day, coalesce(ward, 'Unknown Location') AS target_ward, cases AS ward_cases
+FROM r WHERE rk = 1
+"""
+
+OUTBREAK_DETECTION_SQL = f"""
+WITH c AS (SELECT user_id, disease_type, day, sum(cases) AS n FROM ({WARD_DAYS_SQL}) w
+           GROUP BY user_id, disease_type, day),
+s AS (SELECT t.user_id, t.disease_type, t.day, t.n AS today_cases, coalesce(y.n, 0) AS yesterday_cases
+      FROM c t LEFT JOIN c y ON y.user_id = t.user_id AND y.disease_type = t.disease_type
+                             AND y.day = t.day - INTERVAL 1 DAY
+      WHERE t.day BETWEEN DATE '2026-03-02' AND DATE '2026-03-28')
+SELECT s.user_id, s.disease_type, s.day, CAST(s.today_cases AS BIGINT) AS today_cases,
+       CAST(s.yesterday_cases AS BIGINT) AS yesterday_cases, w.target_ward
+FROM s JOIN ({WORST_WARD_SQL}) w USING (user_id, disease_type, day)
+WHERE s.today_cases > 2 * greatest(s.yesterday_cases, 1) AND s.today_cases >= 3
+"""
+
+DEDUPE_OUTBREAKS_SQL = f"""
+SELECT o.*, 'Pending' AS notification_status FROM ({OUTBREAK_DETECTION_SQL}) o
+WHERE NOT EXISTS (
+  SELECT 1 FROM outbreak_alerts a
+  WHERE a.user_id = o.user_id AND a.disease_type = o.disease_type AND a.target_ward = o.target_ward
+    AND (DATE '1970-01-01' + CAST(epoch_us(a.ts) // 86400000000 AS INTEGER)) = o.day)
+"""
+
+RECENT_OUTBREAKS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, id DESC) AS rk
+           FROM outbreak_alerts WHERE user_id IS NOT NULL)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, id, disease_type, today_cases, yesterday_cases, target_ward,
+       notification_status, ts
+FROM r WHERE rk <= 5
+"""
+
+EPIDEMIC_SURVEILLANCE_SQL = f"""
+SELECT user_id, disease_type, day AS alert_date, CAST(today_cases AS INTEGER) AS today_cases,
+       CAST(yesterday_cases AS INTEGER) AS yesterday_cases, target_ward, notification_status
+FROM ({DEDUPE_OUTBREAKS_SQL}) d WHERE day = DATE '2026-03-28'
+"""
