@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.config import ESCALATION_SECONDS, ROLE_FALLBACKS
+from wardwatch.config import DISEASES, ESCALATION_SECONDS, RISK_COLUMNS, ROLE_FALLBACKS
 from wardwatch.functions import rules
 from wardwatch.functions.times import ts_lit, utc_date
 from wardwatch.operators.reshape import unpivot_risks
@@ -21,13 +21,27 @@ HISTORY_KEYS = ("user_id", "patient_id", "disease_type")
 
 
 def disease_history(risks: DataFrame) -> DataFrame:
-    """Long rows of readings with a tenant and a non-null risk, with ``previous_risk``."""
-    long = unpivot_risks(
-        risks.where(F.col("user_id").isNotNull() & F.col("patient_id").isNotNull()), keep_nulls=False
-    )
-    return previous_value(
-        long, HISTORY_KEYS, ("ts", "reading_id"), "risk_score", bucket=utc_date("ts"), out="previous_risk"
+    """Long rows of readings with a tenant and a non-null risk, with ``previous_risk``.
+
+    The previous risk of a disease is the nearest earlier non-null value of
+    its column in the same (tenant, patient), so the window runs once over
+    wide readings, bucketed by UTC day, and the rows are unpivoted after it.
+    """
+    wide = risks.where(F.col("user_id").isNotNull() & F.col("patient_id").isNotNull())
+    prev = forward_fill(
+        wide.select("id", "user_id", "patient_id", "ts", *[F.col(c).alias(f"_prev_{c}") for c in RISK_COLUMNS],
+                    *RISK_COLUMNS),
+        [f"_prev_{c}" for c in RISK_COLUMNS], order=("ts", "id"), partition_by=("user_id", "patient_id"),
+        bucket=utc_date("ts"), nan_as_missing=False, exclusive=True,
     )
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("disease_type"), F.col(col).alias("risk_score"),
+                 F.col(f"_prev_{col}").alias("previous_risk"))
+        for name, col in DISEASES
+    ])).alias("_d")
+    return prev.select(F.col("id").alias("reading_id"), "user_id", "patient_id", "ts", stacked).select(
+        "reading_id", "_d.disease_type", "user_id", "patient_id", "ts", "_d.risk_score", "_d.previous_risk"
+    ).where(F.col("risk_score").isNotNull())
 
 
 def with_trend(history: DataFrame) -> DataFrame:

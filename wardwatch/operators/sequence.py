@@ -1,32 +1,78 @@
 """Ordered-sequence operators that stay balanced when one key is huge.
 
 A plain ``Window.partitionBy(keys).orderBy(order)`` sends every row of a key to
-one task, and a window with no keys sends the whole table to one task. Both
+one task, and a window with no keys sends the whole table to one task. The
 operators here split each key's sequence into ordered buckets (a day of
 readings, a block of file rows), run the window inside each
-``(keys, bucket)`` group, and then repair the first rows of every bucket from a
-per-bucket summary. The summary has one row per ``(keys, bucket)``, so a hot
-key costs as many summary rows as it has buckets, never a single task with all
-of its rows.
+``(keys, bucket)`` group, and then repair the first rows of every bucket from
+a per-bucket summary. The summary has one row per ``(keys, bucket)``, so a
+hot key costs as many summary rows as it has buckets, never a single task
+holding all of its rows.
+
+The summary is aggregated from the window's output, which is already
+partitioned by ``(keys, bucket)``: the input is read and shuffled once, and
+only the small summary moves again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _B = "_seq_bucket"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def _default_for(dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.timestamp_micros(F.lit(0))
+    return F.lit(0).cast(dtype)
 
 
-def _order_struct(order: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
+def _encode_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Null-free stand-ins for possibly-null keys, so windows and joins use plain equality.
+
+    A nullable key becomes two columns, the value with nulls replaced by a
+    default and a null flag; together they keep null apart from the default.
+    """
+    fields = {f.name: f for f in df.schema.fields}
+    cols, names = [], []
+    for i, k in enumerate(keys):
+        if fields[k].nullable:
+            cols += [F.coalesce(F.col(k), _default_for(fields[k].dataType)).alias(f"_kv{i}"),
+                     F.col(k).isNull().alias(f"_kn{i}")]
+            names += [f"_kv{i}", f"_kn{i}"]
+        else:
+            names.append(k)
+    return (df.select("*", *cols) if cols else df), names
+
+
+def _drop_encoded(df: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return df.drop(*[n for n in names if n not in keys])
+
+
+def _whole_row(df: DataFrame) -> Column:
+    """Every column of ``df`` as one struct.
+
+    Summaries aggregate this struct so that the optimizer keeps the same
+    columns in both uses of the windowed frame; the two uses then share one
+    shuffle of the input instead of scanning it twice, and the aggregate
+    runs on the window's sorted output with no shuffle of its own.
+    """
+    return F.struct(*[F.col(c) for c in df.columns])
+
+
+def keys_not_nullable(df: DataFrame, keys: Sequence[str]) -> bool:
+    fields = {f.name: f for f in df.schema.fields}
+    return all(not fields[k].nullable for k in keys)
 
 
 def previous_value(
@@ -43,33 +89,20 @@ def previous_value(
     day of ``ts`` when ordering by ``(ts, id)``). The first row of a key gets
     null. Order keys are assumed unique within a key.
     """
-    keys, order = list(keys), list(order)
-    staged = df.withColumn(_B, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(*order)
+    order = list(order)
+    staged, kcols = _encode_keys(df.withColumn(_B, bucket), keys)
+    w = Window.partitionBy(*kcols, _B).orderBy(*order)
     local = staged.withColumn("_seq_prev", F.lag(value).over(w)).withColumn("_seq_rn", F.row_number().over(w))
-
-    summary = staged.groupBy(*keys, _B).agg(F.max_by(F.col(value), _order_struct(order)).alias("_seq_last"))
-    sw = Window.partitionBy(*keys).orderBy(_B)
-    carry = summary.select(*keys, _B, F.lag("_seq_last").over(sw).alias("_seq_carry"))
-
-    joined = local.join(carry, [*keys, _B], "left") if keys_not_nullable(df, keys) else _join_null_safe(
-        local, carry, [*keys, _B]
+    summary = local.groupBy(*kcols, _B).agg(F.max_by(_whole_row(local), F.col("_seq_rn")).alias("_seq_r")) \
+        .select(*kcols, _B, F.col(f"_seq_r.{value}").alias("_seq_last"))
+    carry = summary.select(
+        *kcols, _B, F.lag("_seq_last").over(Window.partitionBy(*kcols).orderBy(_B)).alias("_seq_carry")
     )
-    return joined.withColumn(
+    joined = local.join(carry, [*kcols, _B], "left")
+    res = joined.withColumn(
         out, F.when(F.col("_seq_rn") == 1, F.col("_seq_carry")).otherwise(F.col("_seq_prev"))
     ).drop("_seq_prev", "_seq_rn", "_seq_carry", _B)
-
-
-def keys_not_nullable(df: DataFrame, keys: Sequence[str]) -> bool:
-    """True when the caller has filtered out null keys (checked from the plan's nullability)."""
-    fields = {f.name: f for f in df.schema.fields}
-    return all(not fields[k].nullable for k in keys)
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols])
-    return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in cols])
+    return _drop_encoded(res, kcols, keys)
 
 
 def forward_fill(
@@ -79,15 +112,18 @@ def forward_fill(
     partition_by: Sequence[str] = (),
     bucket: Column | None = None,
     nan_as_missing: bool = True,
+    exclusive: bool = False,
 ) -> DataFrame:
     """Replace each missing value with the nearest earlier non-missing one of the same partition.
 
     Values with no earlier non-missing value stay null. With no
-    ``partition_by`` the whole table is one sequence. ``bucket`` must be
+    ``partition_by`` the whole table is one sequence. With ``exclusive`` every
+    row gets the nearest non-missing value strictly before it, its own value
+    ignored (the previous non-null value of each column). ``bucket`` must be
     monotone in ``order`` (by default: blocks of 2^18 values of the first order
-    column, which suits dense row numbers).
+    column, which suits dense row numbers). Order keys are assumed unique.
     """
-    keys, order, columns = list(partition_by), list(order), list(columns)
+    order, columns = list(order), list(columns)
     if bucket is None:
         bucket = F.floor(F.col(order[0]) / F.lit(1 << 18))
     staged = df
@@ -95,27 +131,32 @@ def forward_fill(
         staged = staged.select(
             *[
                 F.when(F.isnan(F.col(c)), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
-                if c in columns
-                else F.col(c)
+                if c in columns else F.col(c)
                 for c in df.columns
             ]
         )
-    staged = staged.withColumn(_B, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged, kcols = _encode_keys(staged.withColumn(_B, bucket), partition_by)
+    spec = Window.partitionBy(*kcols, _B).orderBy(*order)
+    upto = spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = spec.rowsBetween(Window.unboundedPreceding, -1)
     local = staged.select(
-        *[F.last(F.col(c), ignorenulls=True).over(w).alias(c) if c in columns else F.col(c) for c in staged.columns]
+        *staged.columns,
+        *[F.last(F.col(c), ignorenulls=True).over(upto).alias(f"_inc_{c}") for c in columns],
+        *([F.last(F.col(c), ignorenulls=True).over(before).alias(f"_exc_{c}") for c in columns] if exclusive else []),
+        F.row_number().over(spec).alias("_ff_rn"),
     )
-    ordering = _order_struct(order)
-    summary = staged.groupBy(*keys, _B).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"_last_{c}") for c in columns]
+    summary = local.groupBy(*kcols, _B).agg(F.max_by(_whole_row(local), F.col("_ff_rn")).alias("_ff_r")).select(
+        *kcols, _B, *[F.col(f"_ff_r._inc_{c}").alias(f"_last_{c}") for c in columns]
     )
-    sw = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    sw = Window.partitionBy(*kcols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *keys, _B, *[F.last(f"_last_{c}", ignorenulls=True).over(sw).alias(f"_carry_{c}") for c in columns]
+        *kcols, _B, *[F.last(f"_last_{c}", ignorenulls=True).over(sw).alias(f"_carry_{c}") for c in columns]
     )
-    joined = _join_null_safe(local, carry, [*keys, _B])
+    joined = local.join(carry, [*kcols, _B], "left")
+    pick = "_exc_" if exclusive else "_inc_"
     return joined.select(
-        *[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns]
+        *[F.coalesce(F.col(f"{pick}{c}"), F.col(f"_carry_{c}")).alias(c) if c in columns else F.col(c)
+          for c in df.columns]
     )
 
 
@@ -134,19 +175,18 @@ def bucketed_row_number(
     by the row count of the key's earlier buckets, taken from a per-bucket
     count table.
     """
-    keys = list(keys)
     bnames = [f"_rb{i}" for i in range(len(buckets))]
-    staged = df.select("*", *[b.alias(n) for b, n in zip(buckets, bnames)])
-    w = Window.partitionBy(*keys, *bnames).orderBy(*order)
+    staged, kcols = _encode_keys(df.select("*", *[b.alias(n) for b, n in zip(buckets, bnames)]), keys)
+    w = Window.partitionBy(*kcols, *bnames).orderBy(*order)
     local = staged.withColumn("_rb_rn", F.row_number().over(w))
-    counts = staged.groupBy(*keys, *bnames).agg(F.count(F.lit(1)).alias("_rb_n"))
-    cw = Window.partitionBy(*keys).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, *bnames, F.coalesce(F.sum("_rb_n").over(cw), F.lit(0)).alias("_rb_off"))
-    if keys_not_nullable(staged, keys):
-        joined = local.join(offsets, [*keys, *bnames], "left")
-    else:
-        joined = _join_null_safe(local, offsets, [*keys, *bnames])
-    return joined.withColumn(out, (F.col("_rb_rn") + F.col("_rb_off")).cast("int")).drop("_rb_rn", "_rb_off", *bnames)
+    counts = local.groupBy(*kcols, *bnames).agg(F.max_by(_whole_row(local), F.col("_rb_rn")).alias("_rb_r")).select(
+        *kcols, *bnames, F.col("_rb_r._rb_rn").alias("_rb_n")
+    )
+    cw = Window.partitionBy(*kcols).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*kcols, *bnames, F.coalesce(F.sum("_rb_n").over(cw), F.lit(0)).alias("_rb_off"))
+    joined = local.join(offsets, [*kcols, *bnames], "left")
+    res = joined.withColumn(out, (F.col("_rb_rn") + F.col("_rb_off")).cast("int")).drop("_rb_rn", "_rb_off", *bnames)
+    return _drop_encoded(res, kcols, keys)
 
 
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, out: str = "rank") -> DataFrame:
