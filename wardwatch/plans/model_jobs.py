@@ -107,7 +107,14 @@ def _metric_row(name: str, ens: Ensemble) -> tuple:
 
 
 def train_sepsis_model(spark: SparkSession, base: str) -> DataFrame:
+    """Train (or load) the sepsis ensemble and report its hold-out quality; the report is also saved as JSON."""
     ens = _sepsis(spark, base)
+    tv, src = _training(spark, base)
+    report = spark.createDataFrame(
+        [_metric_row("Sepsis Ensemble", ens)],
+        "model string, n_train bigint, n_test bigint, accuracy double, precision double, recall double, f1 double",
+    )
+    report.coalesce(1).write.mode("overwrite").json(T.default_store(spark, src, PARAMS).path("sepsis_metrics"))
     return spark.createDataFrame(
         [_metric_row("Sepsis Ensemble", ens)],
         "model string, n_train bigint, n_test bigint, accuracy double, precision double, recall double, f1 double",
@@ -126,10 +133,12 @@ def train_disease_models(spark: SparkSession, base: str) -> DataFrame:
         n = int(counts["n"])
         rows.append((disease, n, int(counts[lbl] or 0), math.ceil(n * 0.2 - 1e-9),
                      m["accuracy"], m["precision"], m["recall"], m["f1"]))
-    return spark.createDataFrame(
+    report = spark.createDataFrame(
         rows, "disease string, n_rows bigint, n_positive bigint, n_test bigint, accuracy double, "
               "precision double, recall double, f1 double",
     )
+    write_metrics_report(report, T.default_store(spark, src, PARAMS).path("disease_metrics"))
+    return report
 
 
 def write_metrics_report(report: DataFrame, path: str) -> None:
@@ -146,8 +155,14 @@ def metrics_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_vitals_file(spark: SparkSession, base: str) -> DataFrame:
+    """Score every row of the vitals file, write it partitioned by source file, and read it back."""
+    from wardwatch.plans.logs import write_scored_file
+
     tv, _ = _training(spark, base)
-    return T.score_file(_sepsis(spark, base), tv)
+    scored = T.score_file(_sepsis(spark, base), tv)
+    path = fresh_dir(spark, "scored-file")
+    write_scored_file(scored, path)
+    return spark.read.parquet(path).select(*scored.columns)
 
 
 def score_diseases(spark: SparkSession, base: str) -> DataFrame:
