@@ -24,6 +24,9 @@ DISEASE_LABELS = (
 
 _CACHE: dict[str, Ensemble] = {}
 
+# Bumped whenever training changes, so bundles saved by older code are not reused.
+MODEL_FORMAT = 1
+
 
 class ModelStore:
     """Model bundles under one shared folder; a bundle is trained only when none is saved."""
@@ -55,8 +58,8 @@ class ModelStore:
 
 def default_store(spark: SparkSession, source: str, params: EnsembleParams) -> ModelStore:
     """The store for models trained on ``source`` with ``params``, under the shared folder."""
-    digest = hashlib.sha1(f"{os.path.abspath(source)}|{params}".encode()).hexdigest()[:16]
-    return ModelStore(shared_dir(spark, "models", digest))
+    digest = hashlib.sha1(f"{os.path.abspath(source)}|{params}|{MODEL_FORMAT}".encode()).hexdigest()[:16]
+    return ModelStore(shared_dir(spark, "wardwatch-models", digest))
 
 
 def require_label(df: DataFrame, label: str) -> None:

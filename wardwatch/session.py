@@ -27,28 +27,37 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir`` of the session. Only a local
-    session may fall back to a fresh temporary folder when it is unset; on a
-    cluster a machine-local folder would not be visible to executors.
+def shared_root(spark: SparkSession) -> str:
+    """The folder shared by the cluster, as named by ``spark.checkpoint.dir``.
+
+    When the setting is unset, an explicitly set checkpoint folder's parent is
+    used. Only a local session may fall back to a fixed folder under the
+    machine's temporary folder; on a cluster a machine-local folder would not
+    be visible to executors. The session's checkpoint folder is set when it
+    is missing, so ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if base is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if base is None:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if root is None and current is not None:
+        root = os.path.dirname(current.rstrip("/"))
+    if root is None:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="wardwatch-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, *parts) if parts else base
+        root = os.path.join(tempfile.gettempdir(), "wardwatch-shared")
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    if current is None:
+        sc.setCheckpointDir(root)
+    return root
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder under the shared root (see ``shared_root``)."""
+    root = shared_root(spark)
+    return os.path.join(root, *parts) if parts else root
 
 
 def fresh_dir(spark: SparkSession, kind: str) -> str:
-    """A new, unused folder under the shared folder, for one run's outputs."""
-    return shared_dir(spark, f"{kind}-{uuid.uuid4().hex[:12]}")
+    """A new, unused folder under the shared root, for one run's outputs."""
+    return shared_dir(spark, "wardwatch-runs", f"{kind}-{uuid.uuid4().hex[:12]}")
