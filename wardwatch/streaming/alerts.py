@@ -1,10 +1,11 @@
 """Streaming tiered and smart alerts with the previous risk per patient and disease as state.
 
 ``lag`` is not available on streams, so the previous risk comes from a state
-function keyed by (tenant, patient, disease). Readings arrive in id order
-within a micro-batch. A reading older, in ``(ts, id)`` order, than one that
-arrived before it is late: it gets no previous risk and no alerts and leaves
-the state alone. The alert rules are the batch Column rules.
+function keyed by (tenant, patient) that keeps, for each disease, the latest
+on-time reading. Readings arrive in id order within a micro-batch. A reading
+older, in ``(ts, id)`` order, than one of its key that arrived before it is
+late: it gets no previous risk and no alerts and leaves the state alone. The
+alert rules are the batch Column rules.
 """
 
 from __future__ import annotations
@@ -16,53 +17,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from wardwatch.config import DISEASES, RISK_COLUMNS
 from wardwatch.functions import rules
 from wardwatch.operators.alerts import route_staff
-from wardwatch.operators.reshape import unpivot_risks
 from wardwatch.streaming.common import run_available, stream_table
 
-STATE_SCHEMA = "last_us long, last_id long, last_risk double"
+# Per disease: arrival-order watermark of the latest on-time reading and its risk.
+STATE_SCHEMA = ", ".join(f"{c}_us long, {c}_id long, {c}_risk double" for c in RISK_COLUMNS)
 STEP_SCHEMA = (
     "reading_id long, disease_type string, user_id long, patient_id long, ts timestamp, risk_score double, "
     "late boolean, previous_risk double"
 )
 
 
+def _micros(ts: pd.Series) -> pd.Series:
+    values = ts.astype("int64")
+    return values // 1000 if str(ts.dtype).startswith("datetime64[ns") else values
+
+
 def _advance(key, batches, state):
-    """Previous risk of each new reading of one key, vectorised over the key's rows in the batch."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("reading_id", kind="stable")
-    micros = rows["ts"].astype("int64") // 1000 if str(rows["ts"].dtype).startswith("datetime64[ns") else \
-        rows["ts"].astype("int64")
-    risk = rows["risk_score"].astype("float64")
-    if state.exists:
-        last_us, last_id, last_risk = state.get
-    else:
-        last_us, last_id, last_risk = None, None, None
-    running = micros.cummax().shift(1)
-    if last_us is not None:
-        running = running.fillna(last_us).clip(lower=last_us)
-    late = (micros < running).fillna(False).astype(bool)
-    on_time = risk.where(~late)
-    previous = on_time.shift(1).ffill()
-    if last_risk is not None:
-        previous = previous.fillna(last_risk)
-    previous = previous.where(~late)
-    if (~late).any():
-        last = rows[~late].iloc[-1]
-        idx = rows.index[~late][-1]
-        state.update((int(micros.loc[idx]), int(last["reading_id"]), float(last["risk_score"])))
-    out = rows[["reading_id", "disease_type", "user_id", "patient_id", "ts", "risk_score"]].copy()
-    out["late"] = late.values
-    out["previous_risk"] = previous.values
-    yield out
+    """Previous risk of each new reading of one (tenant, patient), per disease, vectorised.
+
+    Rows are taken in arrival (id) order. A reading is late for a disease when
+    an earlier-arrived reading with that disease's risk is later in
+    ``(ts, id)``; otherwise its previous risk is that of the latest on-time
+    reading before it.
+    """
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable").reset_index(drop=True)
+    micros = _micros(rows["ts"])
+    saved = list(state.get) if state.exists else [None] * (3 * len(RISK_COLUMNS))
+    outs = []
+    for i, (name, col) in enumerate(DISEASES):
+        last_us, last_id, last_risk = saved[3 * i: 3 * i + 3]
+        has = rows[col].notna()
+        if not has.any():
+            continue
+        sub, us = rows[has], micros[has]
+        risk = sub[col].astype("float64")
+        running = us.cummax().shift(1)
+        if last_us is not None:
+            running = running.fillna(last_us).clip(lower=last_us)
+        late = (us < running).fillna(False).astype(bool)
+        previous = risk.where(~late).shift(1).ffill()
+        if last_risk is not None:
+            previous = previous.fillna(last_risk)
+        previous = previous.where(~late)
+        if (~late).any():
+            idx = sub.index[~late][-1]
+            saved[3 * i: 3 * i + 3] = [int(us.loc[idx]), int(sub.loc[idx, "id"]), float(risk.loc[idx])]
+        outs.append(pd.DataFrame({
+            "reading_id": sub["id"].values, "disease_type": name, "user_id": sub["user_id"].values,
+            "patient_id": sub["patient_id"].values, "ts": sub["ts"].values, "risk_score": risk.values,
+            "late": late.values, "previous_risk": previous.values,
+        }))
+    state.update(tuple(saved))
+    if outs:
+        yield pd.concat(outs, ignore_index=True)
 
 
 def previous_risk_stream(readings: DataFrame) -> DataFrame:
-    """Per reading and disease: ``late`` and ``previous_risk`` from the key's state."""
-    long = unpivot_risks(readings.where(F.col("user_id").isNotNull()), keep_nulls=False).select(
-        "reading_id", "disease_type", "user_id", "patient_id", "ts", "risk_score"
+    """Per reading and disease: ``late`` and ``previous_risk`` from the state of its (tenant, patient)."""
+    wide = readings.where(F.col("user_id").isNotNull() & F.col("patient_id").isNotNull()).select(
+        "id", "user_id", "patient_id", "ts", *RISK_COLUMNS
     )
-    return long.groupBy("user_id", "patient_id", "disease_type").applyInPandasWithState(
+    return wide.groupBy("user_id", "patient_id").applyInPandasWithState(
         _advance, STEP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
