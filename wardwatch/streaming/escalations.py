@@ -1,35 +1,46 @@
 """Streaming escalation of smart alerts that get no acknowledgement within two minutes.
 
-Input is the smart-alert stream (the output of the alert stream) and the
-acknowledgement stream. Each micro-batch stores its alerts and
-acknowledgements, advances an event-time clock to the latest time seen, and
-escalates the alerts whose deadline (ts + 120 s) has passed the clock with
-no counting acknowledgement in [ts, ts + 120 s]. Escalations are appended
-keyed by (reading, disease), so none repeats, also after a restart. When the
-input is quiet, ``flush`` with a later clock plays the role of a heartbeat.
+Input is the reading stream and the acknowledgement stream, merged into one
+query. Each micro-batch stores its readings and acknowledgements, recomputes
+the smart alerts of the patients it touched from their stored, time-ordered
+readings (so a reading that arrives late still takes its place in the
+history), records the current alert list, advances an event-time clock to
+the latest time seen, and escalates every alert whose deadline (ts + 120 s)
+has passed the clock with no counting acknowledgement in [ts, ts + 120 s].
+Escalations are appended keyed by (reading, disease), so none repeats, also
+after a restart. When the input is quiet, ``escalate_due`` with a later clock
+plays the role of a heartbeat.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.config import ESCALATION_SECONDS
-from wardwatch.operators.alerts import closing_acks, counting_acks
+from wardwatch.config import ESCALATION_SECONDS, RISK_COLUMNS
+from wardwatch.operators.alerts import closing_acks, counting_acks, smart_alerts
 from wardwatch.sources.sinks import append_new, path_exists
 from wardwatch.streaming.common import run_available
 
 ALERT_COLS = ("reading_id", "disease_type", "user_id", "patient_id", "alert_level", "ts")
+READING_COLS = ("id", "patient_id", "user_id", *RISK_COLUMNS, "ts")
+
+
+def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest recorded version of each smart alert, withdrawn ones removed."""
+    versions = spark.read.parquet(os.path.join(out_dir, "alerts"))
+    w = Window.partitionBy("reading_id", "disease_type").orderBy(F.col("batch_id").desc())
+    latest = versions.withColumn("_r", F.row_number().over(w)).where((F.col("_r") == 1) & ~F.col("withdrawn"))
+    return latest.select(*ALERT_COLS)
 
 
 def escalate_due(spark: SparkSession, out_dir: str, patients: DataFrame, clock) -> int:
-    """Escalate every stored alert whose deadline is at or before ``clock`` (a timestamp Column or None for all)."""
-    alerts_path, acks_path, readings_path = (os.path.join(out_dir, n) for n in ("alerts", "acks", "readings"))
-    if not path_exists(spark, alerts_path):
+    """Escalate every current alert whose deadline is at or before ``clock`` (a Column, or None for all)."""
+    if not path_exists(spark, os.path.join(out_dir, "alerts")):
         return 0
-    alerts = spark.read.parquet(alerts_path)
+    alerts = current_alerts(spark, out_dir)
     done = os.path.join(out_dir, "escalations")
     if path_exists(spark, done):
         alerts = alerts.join(spark.read.parquet(done).select("reading_id", "disease_type"),
@@ -39,75 +50,94 @@ def escalate_due(spark: SparkSession, out_dir: str, patients: DataFrame, clock)
         alerts = alerts.where(deadline <= clock)
     registered = patients.where(F.col("id").isNotNull()).select(F.col("id").alias("patient_id")).distinct()
     alerts = alerts.join(registered, "patient_id", "left_semi")
-    if path_exists(spark, acks_path) and path_exists(spark, readings_path):
-        acks = counting_acks(spark.read.parquet(acks_path), spark.read.parquet(readings_path))
-        first = closing_acks(alerts.select(*ALERT_COLS), acks)
+    acks_path = os.path.join(out_dir, "acks")
+    if path_exists(spark, acks_path):
+        acks = counting_acks(spark.read.parquet(acks_path), spark.read.parquet(os.path.join(out_dir, "readings")))
+        first = closing_acks(alerts, acks)
         answered = F.col("acknowledged_at").isNotNull() & (F.col("acknowledged_at") <= deadline)
         due = first.where(~answered).select(*ALERT_COLS)
     else:
-        due = alerts.select(*ALERT_COLS)
-    due = due.withColumn("escalate_at", deadline)
-    return append_new(due, done, ["reading_id", "disease_type"]).count()
+        due = alerts
+    return append_new(due.withColumn("escalate_at", deadline), done, ["reading_id", "disease_type"]).count()
+
+
+def _record_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, batch_id: int) -> None:
+    """Recompute the smart alerts of the touched patients and record what changed."""
+    readings = spark.read.parquet(os.path.join(out_dir, "readings")).join(
+        touched, ["user_id", "patient_id"], "left_semi"
+    )
+    fresh = smart_alerts(readings).select(*ALERT_COLS)
+    alerts_path = os.path.join(out_dir, "alerts")
+    if path_exists(spark, alerts_path):
+        known = current_alerts(spark, out_dir).join(touched, ["user_id", "patient_id"], "left_semi")
+        changed = fresh.join(known, list(ALERT_COLS), "left_anti").withColumn("withdrawn", F.lit(False))
+        gone = known.join(fresh.select("reading_id", "disease_type"), ["reading_id", "disease_type"],
+                          "left_anti").withColumn("withdrawn", F.lit(True))
+        entries = changed.unionByName(gone)
+    else:
+        entries = fresh.withColumn("withdrawn", F.lit(False))
+    (entries.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_path))
 
 
-def start_escalation_stream(alert_steps: DataFrame, acks: DataFrame, patients: DataFrame, out_dir: str,
+def start_escalation_stream(readings: DataFrame, acks: DataFrame, patients: DataFrame, out_dir: str,
                             checkpoint: str):
-    """Merge the alert stream and the acknowledgement stream and escalate in each micro-batch."""
-    spark = alert_steps.sparkSession
-    a = alert_steps.select(
-        F.lit("reading").alias("kind"), "reading_id", "disease_type", "user_id", "patient_id", "ts",
-        F.col("smart_level").alias("alert_level"), F.lit(None).cast("long").alias("ack_id"),
-        F.lit(None).cast("long").alias("alert_ref"), F.lit(None).cast("string").alias("staff_name"),
+    """Merge the reading and acknowledgement streams and escalate in each micro-batch."""
+    spark = readings.sparkSession
+    r = readings.select(
+        F.lit("reading").alias("kind"), *READING_COLS,
+        F.lit(None).cast("long").alias("alert_ref"), F.lit(None).cast("string").alias("disease_type"),
+        F.lit(None).cast("string").alias("staff_name"),
     )
     k = acks.select(
-        F.lit("ack").alias("kind"), F.lit(None).cast("long").alias("reading_id"),
-        F.col("disease_type"), "user_id", F.lit(None).cast("long").alias("patient_id"), "ts",
-        F.lit(None).cast("string").alias("alert_level"), F.col("id").alias("ack_id"), "alert_ref", "staff_name",
+        F.lit("ack").alias("kind"), "id", F.lit(None).cast("long").alias("patient_id"), "user_id",
+        *[F.lit(None).cast("double").alias(c) for c in RISK_COLUMNS], "ts", "alert_ref", "disease_type",
+        "staff_name",
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        readings = batch.where(F.col("kind") == "reading")
-        append_new(readings.select(F.col("reading_id").alias("id"), "user_id", "patient_id").distinct(),
-                   os.path.join(out_dir, "readings"), ["id"])
-        append_new(readings.where(F.col("alert_level").isNotNull()).select(*ALERT_COLS),
-                   os.path.join(out_dir, "alerts"), ["reading_id", "disease_type"])
-        append_new(batch.where(F.col("kind") == "ack").select(F.col("ack_id").alias("id"), "alert_ref",
-                                                               "disease_type", "user_id", "staff_name", "ts"),
+        new_readings = batch.where(F.col("kind") == "reading").select(*READING_COLS)
+        append_new(new_readings, os.path.join(out_dir, "readings"), ["id"])
+        append_new(batch.where(F.col("kind") == "ack").select("id", "alert_ref", "disease_type", "user_id",
+                                                              "staff_name", "ts"),
                    os.path.join(out_dir, "acks"), ["id"])
-        clock_row = batch.agg(F.max("ts").alias("m")).first()
-        stored_clock = os.path.join(out_dir, "clock")
-        latest = clock_row["m"]
-        if path_exists(spark, stored_clock):
-            prev = spark.read.parquet(stored_clock).agg(F.max("clock")).first()[0]
+        touched = new_readings.where(F.col("user_id").isNotNull()).select("user_id", "patient_id").distinct()
+        if not touched.isEmpty():
+            _record_alerts(spark, out_dir, touched, batch_id)
+        latest = batch.agg(F.max("ts")).first()[0]
+        clock_path = os.path.join(out_dir, "clock")
+        if path_exists(spark, clock_path):
+            prev = spark.read.parquet(clock_path).agg(F.max("clock")).first()[0]
             latest = max(x for x in (latest, prev) if x is not None) if (latest or prev) else None
         if latest is not None:
-            spark.createDataFrame([(batch_id, latest)], "batch_id long, clock timestamp").write.mode(
-                "append").parquet(stored_clock)
+            (spark.createDataFrame([(batch_id, latest)], "batch_id long, clock timestamp").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(clock_path))
             escalate_due(spark, out_dir, patients, F.lit(latest))
         batch.unpersist()
 
     return (
-        a.unionByName(k).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        r.unionByName(k).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
 
 
 def stream_escalations(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Run the alert and escalation streams to the end of the input, flush, and read the escalations."""
+    """Run the escalation stream to the end of the input, then escalate every complete window."""
     from wardwatch.session import fresh_dir
     from wardwatch.sources.tables import Tables
-    from wardwatch.streaming.alerts import stream_alerts
     from wardwatch.streaming.common import stream_table
 
     out_dir = out_dir or fresh_dir(spark, "stream-escalations")
-    stream_alerts(spark, base, os.path.join(out_dir, "alert-stream"))
-    steps = spark.readStream.schema(spark.read.parquet(os.path.join(out_dir, "alert-stream", "alerts")).schema) \
-        .parquet(os.path.join(out_dir, "alert-stream", "alerts"))
     t = Tables(spark, base)
-    q = start_escalation_stream(steps, stream_table(spark, base, "acknowledgements"), t.patients, out_dir,
+    q = start_escalation_stream(stream_table(spark, base, "risk_scores"),
+                                stream_table(spark, base, "acknowledgements"), t.patients, out_dir,
                                 os.path.join(out_dir, "_checkpoint"))
     run_available(q)
     # All input is processed: no acknowledgement can still arrive, so every open window is complete.
     escalate_due(spark, out_dir, t.patients, None)
-    return spark.read.parquet(os.path.join(out_dir, "escalations"))
+    path = os.path.join(out_dir, "escalations")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "reading_id long, disease_type string, user_id long, patient_id long, "
+                                         "alert_level string, ts timestamp, escalate_at timestamp")
+    return spark.read.parquet(path)
