@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.config import DEFAULT_WARD, VALID_RANGES, VITALS
-from wardwatch.functions.parsing import number_kind, parse_number, strip_ws
+from wardwatch.functions.parsing import normalize_number_text, number_kind, parse_number, strip_ws
 from wardwatch.operators import sequence
 from wardwatch.operators.reshape import align_features as align_features_frame
 
@@ -35,12 +35,22 @@ def parse_assessments(requests: DataFrame) -> DataFrame:
     return out.withColumn("numeric_ok", ok)
 
 
-def vital_errors(ranges: dict[str, tuple[float, float]] = VALID_RANGES) -> F.Column:
-    """Array of ``field:kind`` for every failing vital, in field order."""
+def with_normalized_vitals(requests: DataFrame, ranges: dict[str, tuple[float, float]] = VALID_RANGES) -> DataFrame:
+    """Add ``_n_<vital>``: each vital's text trimmed and with ASCII digits, computed once per row."""
+    return requests.select("*", *[normalize_number_text(F.col(v)).alias(f"_n_{v}") for v in ranges])
+
+
+def vital_errors(ranges: dict[str, tuple[float, float]] = VALID_RANGES, normalized: bool = False) -> F.Column:
+    """Array of ``field:kind`` for every failing vital, in field order.
+
+    With ``normalized`` the frame must carry ``_n_<vital>`` columns from
+    ``with_normalized_vitals``, so the text is cleaned once per field.
+    """
     checks = []
     for v, (lo, hi) in ranges.items():
-        kind = number_kind(F.col(v))
-        value = parse_number(F.col(v))
+        text = F.col(f"_n_{v}") if normalized else F.col(v)
+        kind = number_kind(text, normalized)
+        value = parse_number(text, normalized)
         err = (
             F.when(kind == "missing", F.lit(f"{v}:missing"))
             .when(kind == "not_numeric", F.lit(f"{v}:not_numeric"))
@@ -52,7 +62,8 @@ def vital_errors(ranges: dict[str, tuple[float, float]] = VALID_RANGES) -> F.Col
 
 def validate_vitals(requests: DataFrame) -> DataFrame:
     """Per distinct request: the list of vital errors and whether it is valid."""
-    return distinct_requests(requests).select("id", "user_id", vital_errors().alias("errors")).withColumn(
+    staged = with_normalized_vitals(distinct_requests(requests))
+    return staged.select("id", "user_id", vital_errors(normalized=True).alias("errors")).withColumn(
         "valid", F.size("errors") == 0
     )
 
@@ -74,11 +85,12 @@ def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     present, numeric and in range.
     """
     uid = strip_ws(F.col("patient_uid"))
-    errs = vital_errors()
+    errs = vital_errors(normalized=True)
     uid_err = F.when(F.coalesce(uid == "", F.lit(True)), F.array(F.lit("patient_uid:missing"))).otherwise(
         F.array().cast("array<string>")
     )
-    checked = distinct_requests(requests).withColumn("errors", F.concat(uid_err, errs))
+    normed = with_normalized_vitals(distinct_requests(requests))
+    checked = normed.withColumn("errors", F.concat(uid_err, errs)).drop(*[f"_n_{v}" for v in VALID_RANGES])
     valid = checked.where(F.size("errors") == 0).drop("errors")
     quarantined = checked.where(F.size("errors") > 0)
     return valid, quarantined
