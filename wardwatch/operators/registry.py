@@ -181,7 +181,8 @@ def upsert_patients(patients: DataFrame, requests: DataFrame) -> DataFrame:
     top = patients.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     numbered = bucketed_row_number(
         fresh.withColumn("_all", F.lit(0)), ["_all"],
-        [F.col("user_id").asc(), F.col("patient_uid").asc()], [F.col("user_id")], out="_n",
+        [F.col("user_id").asc(), F.col("patient_uid").asc()],
+        [F.col("user_id"), F.substring("patient_uid", 1, 3)], out="_n",
     )
     new_rows = numbered.crossJoin(F.broadcast(top)).select(
         (F.col("_top") + F.col("_n")).cast("bigint").alias("id"), "patient_uid",
