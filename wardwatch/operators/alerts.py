@@ -325,3 +325,21 @@ def notification_outbox(smart: DataFrame, patients: DataFrame) -> DataFrame:
                  F.lit(". Immediate medical evaluation required.")).alias("body"),
         F.lit("Pending").alias("delivery_status"),
     )
+
+
+def alert_response_times(tiered: DataFrame, acknowledged: DataFrame) -> DataFrame:
+    """Per tenant and alert level: alerts, acknowledged alerts, and median and longest minutes to acknowledgement.
+
+    The median is Spark's exact ``percentile``; response minutes take few
+    distinct values per level, so its value-count buffer stays small.
+    """
+    joined = tiered.select("reading_id", "disease_type", "user_id", "alert_level").join(
+        acknowledged.select("reading_id", "disease_type", "ts", "acknowledged_at"), ["reading_id", "disease_type"]
+    )
+    minutes = (F.unix_micros("acknowledged_at") - F.unix_micros("ts")) / F.lit(60_000_000.0)
+    return joined.groupBy("user_id", "alert_level").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count("acknowledged_at").alias("acknowledged"),
+        F.percentile(minutes, 0.5).alias("median_minutes"),
+        F.max(minutes).alias("max_minutes"),
+    )

@@ -275,3 +275,16 @@ def epidemic_report(daily: DataFrame, wards: DataFrame, recent: DataFrame, accou
         .join(recent_list, "user_id", "left")
         .select("user_id", "series", "wards", F.coalesce("recent", empty_recent).alias("recent"))
     )
+
+
+def ward_census(risks: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per tenant, current ward and UTC day: patients with readings, patients with a case, and readings.
+
+    Bed planning by ward; readings are attributed like every surveillance job.
+    """
+    owned = owned_readings(risks, patients)
+    return owned.groupBy(F.col("owner").alias("user_id"), "ward", utc_date("ts").alias("day")).agg(
+        F.count_distinct("patient_id").alias("patients"),
+        F.count_distinct(F.when(any_case(), F.col("patient_id"))).alias("critical_patients"),
+        F.count(F.lit(1)).alias("readings"),
+    )

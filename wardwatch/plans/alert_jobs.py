@@ -80,6 +80,14 @@ def notification_outbox(spark: SparkSession, base: str) -> DataFrame:
     return alerts.notification_outbox(alerts.smart_alerts(t.risk_scores), t.patients)
 
 
+def alert_response_times(spark: SparkSession, base: str) -> DataFrame:
+    """How quickly each tenant's tiered alerts are acknowledged, per alert level."""
+    t = Tables(spark, base)
+    risks = t.risk_scores
+    tiered = alerts.tiered_alerts(risks, t.staff_roster)
+    return alerts.alert_response_times(tiered, alerts.acknowledge_alerts(tiered, t.acknowledgements, risks))
+
+
 def history(spark: SparkSession, base: str) -> DataFrame:
     return disease_history(Tables(spark, base).risk_scores)
 
@@ -266,3 +274,14 @@ SELECT sha256(concat_ws('|', CAST(reading_id AS VARCHAR), disease_type, channel)
        'Pending' AS delivery_status
 FROM c
 """
+
+ALERT_RESPONSE_TIMES_SQL = f"""
+WITH t AS ({TIERED_ALERTS_SQL}),
+a AS ({ACKNOWLEDGE_ALERTS_SQL}),
+j AS (SELECT t.user_id, t.alert_level, a.acknowledged_at,
+             (epoch_us(a.acknowledged_at) - epoch_us(a.ts)) / 60000000.0 AS m
+      FROM t JOIN a USING (reading_id, disease_type))
+SELECT user_id, alert_level, count(*) AS alerts, count(acknowledged_at) AS acknowledged,
+       quantile_cont(m, 0.5) AS median_minutes, max(m) AS max_minutes
+FROM j GROUP BY user_id, alert_level
+"""

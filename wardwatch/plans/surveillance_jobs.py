@@ -224,3 +224,16 @@ SELECT user_id, disease_type, day AS alert_date, CAST(today_cases AS INTEGER) AS
        CAST(yesterday_cases AS INTEGER) AS yesterday_cases, target_ward, notification_status
 FROM ({DEDUPE_OUTBREAKS_SQL}) d WHERE day = DATE '2026-03-28'
 """
+
+
+def ward_census(spark: SparkSession, base: str) -> DataFrame:
+    """Patients, critical patients and readings per tenant, current ward and day."""
+    t = Tables(spark, base)
+    return S.ward_census(t.risk_scores, t.patients)
+
+
+WARD_CENSUS_SQL = f"""
+SELECT owner AS user_id, ward, {_DAY} AS day, count(DISTINCT patient_id) AS patients,
+       count(DISTINCT CASE WHEN {_ANY_CASE} THEN patient_id END) AS critical_patients, count(*) AS readings
+FROM ({OWNED_SQL}) r GROUP BY ALL
+"""
