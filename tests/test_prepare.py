@@ -99,3 +99,21 @@ def test_forward_fill_matches_pandas_across_buckets(spark):
 
     assert same(as_list(whole), exp_whole)
     assert same(as_list(grouped), exp_group)
+
+
+def test_running_sum_and_ranks_across_buckets(spark):
+    import random
+
+    from wardwatch.operators.sequence import bucketed_row_number, running_sum
+
+    rng = random.Random(11)
+    rows = [(i, f"k{i % 3}", rng.randint(0, 2)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "pos bigint, key string, v int")
+    # Buckets of 37 positions force the offsets between buckets to do the work.
+    got = running_sum(df, ["key"], ["pos"], "v", bucket=F.floor(F.col("pos") / 37), out="s")
+    ranked = bucketed_row_number(df, ["key"], [F.col("pos").asc()], [F.floor(F.col("pos") / 37)], out="r")
+    pdf = pd.DataFrame(rows, columns=["pos", "key", "v"])
+    expected_sum = dict(zip(pdf["pos"], pdf.groupby("key")["v"].cumsum()))
+    expected_rank = dict(zip(pdf["pos"], pdf.groupby("key").cumcount() + 1))
+    assert {r.pos: r.s for r in got.collect()} == expected_sum
+    assert {r.pos: r.r for r in ranked.collect()} == expected_rank

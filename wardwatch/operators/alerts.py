@@ -343,3 +343,25 @@ def alert_response_times(tiered: DataFrame, acknowledged: DataFrame) -> DataFram
         F.percentile(minutes, 0.5).alias("median_minutes"),
         F.max(minutes).alias("max_minutes"),
     )
+
+
+def risk_episodes(risks: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive case readings (risk above 80) per tenant, patient and disease.
+
+    Each case reading's run is identified by the number of non-case readings
+    before it in the disease's history, a running count computed per day
+    bucket, so a long history never sits in one task. One row per run with
+    its first reading, start and end time, length and peak risk.
+    """
+    from wardwatch.operators.sequence import running_sum
+
+    h = disease_history(risks).withColumn("_calm", (~rules.is_case("risk_score")).cast("int"))
+    runs = running_sum(h, HISTORY_KEYS, ("ts", "reading_id"), "_calm", bucket=utc_date("ts"), out="_run")
+    cases = runs.where(rules.is_case("risk_score"))
+    return cases.groupBy("user_id", "patient_id", "disease_type", "_run").agg(
+        F.min_by("reading_id", F.struct("ts", "reading_id")).alias("start_reading_id"),
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max("risk_score").alias("peak_risk"),
+    ).drop("_run")

@@ -197,3 +197,26 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, o
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= k)
+
+
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column, out: str = "running"
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over each key's rows up to and including this row, in ``order``.
+
+    Sums run inside each ``(keys, bucket)`` group and are shifted by the
+    totals of the key's earlier buckets; ``bucket`` must be monotone in
+    ``order``.
+    """
+    staged, kcols = _encode_keys(df.withColumn(_B, bucket), keys)
+    spec = Window.partitionBy(*kcols, _B).orderBy(*order)
+    local = staged.withColumn("_rs_local", F.sum(value).over(spec.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_rs_rn", F.row_number().over(spec))
+    totals = local.groupBy(*kcols, _B).agg(F.max_by(_whole_row(local), F.col("_rs_rn")).alias("_rs_r")).select(
+        *kcols, _B, F.col("_rs_r._rs_local").alias("_rs_total")
+    )
+    cw = Window.partitionBy(*kcols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*kcols, _B, F.coalesce(F.sum("_rs_total").over(cw), F.lit(0)).alias("_rs_off"))
+    joined = local.join(offsets, [*kcols, _B], "left")
+    res = joined.withColumn(out, F.col("_rs_local") + F.col("_rs_off")).drop("_rs_local", "_rs_rn", "_rs_off", _B)
+    return _drop_encoded(res, kcols, keys)

@@ -88,6 +88,11 @@ def alert_response_times(spark: SparkSession, base: str) -> DataFrame:
     return alerts.alert_response_times(tiered, alerts.acknowledge_alerts(tiered, t.acknowledgements, risks))
 
 
+def risk_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """How long patients stay critical: runs of consecutive case readings per patient and disease."""
+    return alerts.risk_episodes(Tables(spark, base).risk_scores)
+
+
 def history(spark: SparkSession, base: str) -> DataFrame:
     return disease_history(Tables(spark, base).risk_scores)
 
@@ -285,3 +290,14 @@ SELECT user_id, alert_level, count(*) AS alerts, count(acknowledged_at) AS ackno
        quantile_cont(m, 0.5) AS median_minutes, max(m) AS max_minutes
 FROM j GROUP BY user_id, alert_level
 """
+
+RISK_EPISODES_SQL = f"""
+WITH h AS ({HISTORY_SQL}),
+f AS (SELECT *, sum(CASE WHEN risk_score > 80 THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY user_id, patient_id, disease_type ORDER BY ts, reading_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+      FROM h)
+SELECT user_id, patient_id, disease_type, arg_min(reading_id, (ts, reading_id)) AS start_reading_id,
+       min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings, max(risk_score) AS peak_risk
+FROM f WHERE risk_score > 80 GROUP BY user_id, patient_id, disease_type, run
+"""
