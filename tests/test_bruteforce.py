@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions on collected test rows."""
+"""Jobs without a SQL statement, checked against plain-Python versions on collected test rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import math
 import re
 import unicodedata
 
-import pytest
 from pyspark.sql import functions as F
 
 from wardwatch.config import VALID_RANGES, VITALS
@@ -167,8 +166,7 @@ def test_epidemic_report_agrees_with_parts(spark, sf001):
         assert len(r.series) == 7 and len(r.recent) <= 5
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
-def test_score_diseases_laws(spark, scale, sf0001):
+def test_score_diseases_laws(spark, sf0001):
     from wardwatch.plans import model_jobs
 
     out = model_jobs.score_diseases(spark, sf0001)

@@ -77,7 +77,7 @@ TREATMENT_PROTOCOLS: dict[str, tuple[str, tuple[str, ...]]] = {
 # Seconds an unacknowledged smart alert waits before it escalates.
 ESCALATION_SECONDS = 120
 
-# Default reference times of the surveillance jobs (UTC).
+# Default times of the surveillance jobs (UTC).
 DEFAULT_AS_OF = "2026-03-29 00:00:00"
 DEFAULT_TODAY = "2026-03-28"
 DEFAULT_FIRST_DAY = "2026-03-02"

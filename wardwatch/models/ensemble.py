@@ -31,7 +31,7 @@ PROB_COLS = {"logistic": "p_logistic", "forest": "p_forest", "boosted": "p_boost
 
 @dataclasses.dataclass(frozen=True)
 class EnsembleParams:
-    """Classifier settings. Defaults follow the reference ensemble: L2 C=1, 100 deep trees, 100 boosting rounds."""
+    """Classifier settings. Defaults: logistic regression with L2 C=1, 100 deep trees, 100 boosting rounds of depth 6."""
 
     forest_trees: int = 100
     forest_max_depth: int = 30

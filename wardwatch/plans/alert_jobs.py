@@ -97,7 +97,7 @@ def history(spark: SparkSession, base: str) -> DataFrame:
     return disease_history(Tables(spark, base).risk_scores)
 
 
-# Reference SQL (DuckDB) for the alert jobs, over tables registered as views under their names.
+# SQL (DuckDB dialect) stating what each alert job computes, over tables registered as views under their names.
 
 LONG_RISKS_SQL = """
 SELECT id AS reading_id, user_id, patient_id, ts, 'Sepsis' AS disease_type, sepsis_risk AS risk_score

@@ -197,7 +197,7 @@ def assess_patients(spark: SparkSession, base: str) -> DataFrame:
     return assess(t.assessments, t.patients, sepsis, diseases, t.staff_roster, t.risk_scores).scored
 
 
-# Reference SQL (DuckDB) for the deterministic model-preparation jobs.
+# SQL (DuckDB dialect) stating what each deterministic model-preparation job computes.
 
 def _clean(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"

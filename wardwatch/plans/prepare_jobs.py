@@ -20,7 +20,7 @@ def validate_uid(spark: SparkSession, base: str) -> DataFrame:
     return prepare.validate_uid(Tables(spark, base).assessments)
 
 
-# Reference SQL (DuckDB) for the uid check. White space as Python's str.strip() sees it.
+# SQL (DuckDB dialect) stating what the uid check computes. White space as Python's str.strip() sees it.
 _WS = r"[\t\n\x0b\x0c\r\x1c-\x1f\x85\p{Z}]"
 
 VALIDATE_UID_SQL = f"""

@@ -116,7 +116,7 @@ def answer_lookups(spark: SparkSession, base: str) -> DataFrame:
     return intents.answer_lookups(t.transcripts, t.patients, risks, worklist)
 
 
-# Reference SQL (DuckDB) for the registry jobs, over tables registered as views under their names.
+# SQL (DuckDB dialect) stating what each registry job computes, over tables registered as views under their names.
 
 UTC_DAY = "(DATE '1970-01-01' + CAST(epoch_us({}) // 86400000000 AS INTEGER))"
 

@@ -92,7 +92,7 @@ def epidemic_surveillance(spark: SparkSession, base: str, today: str = DEFAULT_T
     )
 
 
-# Reference SQL (DuckDB) for the surveillance jobs with their default parameters.
+# SQL (DuckDB dialect) stating what each surveillance job computes with its default parameters.
 
 _DAY = "(DATE '1970-01-01' + CAST(epoch_us(r.ts) // 86400000000 AS INTEGER))"
 _AS_OF = "TIMESTAMPTZ '2026-03-29 00:00:00+00'"
