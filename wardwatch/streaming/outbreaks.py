@@ -26,10 +26,14 @@ from wardwatch.streaming.common import run_available
 LOG_KEYS = ("user_id", "alert_date", "disease_type")
 
 
-def _merged_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "day_counts")).groupBy(
-        "user_id", "disease_type", "day", "ward"
-    ).agg(F.sum("cases").alias("cases"))
+def _merged_counts(spark: SparkSession, out_dir: str, days: list) -> DataFrame:
+    """Merged case counts of the given days; the day partitions are pruned at the scan."""
+    return (
+        spark.read.parquet(os.path.join(out_dir, "day_counts"))
+        .where(F.col("day").isin(days))
+        .groupBy("user_id", "disease_type", "day", "ward")
+        .agg(F.sum("cases").alias("cases"))
+    )
 
 
 def current_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -49,8 +53,10 @@ def start_outbreak_stream(readings: DataFrame, patients: DataFrame, logged: Data
         deltas = S._long_cases(S.owned_readings(batch.where(S.any_case()), patients)).groupBy(
             "user_id", "disease_type", "day", "ward"
         ).agg(F.count(F.lit(1)).alias("cases")).withColumn("batch_id", F.lit(batch_id)).persist()
+        # Partitioned by day, then batch: a replayed batch overwrites only its own deltas, and later
+        # batches read only the days they touch.
         (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(os.path.join(out_dir, "day_counts")))
+         .partitionBy("day", "batch_id").parquet(os.path.join(out_dir, "day_counts")))
         touched = deltas.select("user_id", "disease_type", "day").union(
             deltas.select("user_id", "disease_type", F.date_add("day", 1).alias("day"))
         ).distinct()
@@ -61,13 +67,11 @@ def start_outbreak_stream(readings: DataFrame, patients: DataFrame, logged: Data
         if touched.isEmpty():
             deltas.unpersist()
             return
-        counts = _merged_counts(spark, out_dir)
-        relevant = counts.join(
-            touched.union(touched.select("user_id", "disease_type", F.date_sub("day", 1).alias("day"))).distinct(),
-            ["user_id", "disease_type", "day"], "left_semi",
-        )
-        days = touched.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-        spikes = S.outbreak_detection(relevant, days["lo"], days["hi"]).join(
+        needed = touched.union(touched.select("user_id", "disease_type", F.date_sub("day", 1).alias("day"))).distinct()
+        # The days a batch touches span its readings' dates, a short list.
+        days = sorted({r.day for r in needed.select("day").distinct().collect()})
+        relevant = _merged_counts(spark, out_dir, days).join(needed, ["user_id", "disease_type", "day"], "left_semi")
+        spikes = S.outbreak_detection(relevant, days[0], days[-1]).join(
             touched, ["user_id", "disease_type", "day"], "left_semi"
         )
         fresh = S.dedupe_outbreaks(spikes, logged)
