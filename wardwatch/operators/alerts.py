@@ -8,14 +8,13 @@ so the same rules run in batch and in streaming.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.config import DISEASES, ESCALATION_SECONDS, RISK_COLUMNS, ROLE_FALLBACKS
 from wardwatch.functions import rules
 from wardwatch.functions.times import ts_lit, utc_date
-from wardwatch.operators.reshape import unpivot_risks
-from wardwatch.operators.sequence import bucketed_row_number, forward_fill, previous_value, top_k
+from wardwatch.operators.sequence import bucketed_row_number, forward_fill, running_sum, top_k
 
 HISTORY_KEYS = ("user_id", "patient_id", "disease_type")
 
@@ -353,8 +352,6 @@ def risk_episodes(risks: DataFrame) -> DataFrame:
     bucket, so a long history never sits in one task. One row per run with
     its first reading, start and end time, length and peak risk.
     """
-    from wardwatch.operators.sequence import running_sum
-
     h = disease_history(risks).withColumn("_calm", (~rules.is_case("risk_score")).cast("int"))
     runs = running_sum(h, HISTORY_KEYS, ("ts", "reading_id"), "_calm", bucket=utc_date("ts"), out="_run")
     cases = runs.where(rules.is_case("risk_score"))

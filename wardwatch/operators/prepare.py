@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardwatch.config import DEFAULT_WARD, VALID_RANGES, VITALS
 from wardwatch.functions.parsing import normalize_number_text, number_kind, parse_number, strip_ws
 from wardwatch.operators import sequence
-from wardwatch.operators.reshape import align_features as align_features_frame
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.config import DEFAULT_WARDS, DISEASES, UNKNOWN_WARD
 from wardwatch.functions import rules
-from wardwatch.functions.times import date_lit, to_date_value, ts_lit, utc_date
+from wardwatch.functions.times import to_date_value, ts_lit, utc_date
 from wardwatch.operators.sequence import top_k
 
 

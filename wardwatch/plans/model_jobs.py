@@ -20,7 +20,10 @@ from wardwatch.models.ensemble import Ensemble, EnsembleParams
 from wardwatch.models.metrics import classification_metrics as metrics_of
 from wardwatch.models.scaling import fit_scaler, scale_columns
 from wardwatch.models.split import stratified_split as split_rows
-from wardwatch.operators.prepare import align_features_frame, forward_fill as ffill, impute_vitals as impute
+from wardwatch.operators.prepare import forward_fill as ffill, impute_vitals as impute
+from wardwatch.operators.reshape import align_features as align_features_frame
+from wardwatch.plans.assess import assess
+from wardwatch.plans.logs import write_scored_file
 from wardwatch.session import fresh_dir
 from wardwatch.sources.tables import Tables, table_path
 
@@ -156,8 +159,6 @@ def metrics_export(spark: SparkSession, base: str) -> DataFrame:
 
 def score_vitals_file(spark: SparkSession, base: str) -> DataFrame:
     """Score every row of the vitals file, write it partitioned by source file, and read it back."""
-    from wardwatch.plans.logs import write_scored_file
-
     tv, _ = _training(spark, base)
     scored = T.score_file(_sepsis(spark, base), tv)
     path = fresh_dir(spark, "scored-file")
@@ -188,8 +189,6 @@ def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 def assess_patients(spark: SparkSession, base: str) -> DataFrame:
     """Validated, scored assessments of every distinct valid request."""
-    from wardwatch.plans.assess import assess
-
     t = Tables(spark, base)
     tv, src = _training(spark, base)
     sepsis = _sepsis(spark, base)

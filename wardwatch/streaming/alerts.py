@@ -20,6 +20,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from wardwatch.config import DISEASES, RISK_COLUMNS
 from wardwatch.functions import rules
 from wardwatch.operators.alerts import route_staff
+from wardwatch.session import fresh_dir
+from wardwatch.sources.tables import Tables
 from wardwatch.streaming.common import run_available, stream_table
 
 # Per disease: arrival-order watermark of the latest on-time reading and its risk.
@@ -120,14 +122,9 @@ def start_alert_stream(readings: DataFrame, roster: DataFrame, sink: str, checkp
 
 def stream_alerts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run the alert stream over ``risk_scores`` to the end of the available input and read the result."""
-    from wardwatch.session import fresh_dir
-
     out_dir = out_dir or fresh_dir(spark, "stream-alerts")
     sink, ckpt = os.path.join(out_dir, "alerts"), os.path.join(out_dir, "_checkpoint")
     readings = stream_table(spark, base, "risk_scores")
-    roster = spark.read.schema("role string, staff_name string").parquet(
-        os.path.join(base, "staff_roster.parquet") if os.path.exists(os.path.join(base, "staff_roster.parquet"))
-        else os.path.join(base, "staff_roster")
-    )
+    roster = Tables(spark, base).staff_roster
     run_available(start_alert_stream(readings, roster, sink, ckpt))
     return spark.read.parquet(sink)
