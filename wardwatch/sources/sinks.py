@@ -20,17 +20,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
+               stored_filter=None) -> DataFrame:
     """Append the rows whose key is not stored at ``path`` yet; return the rows that were added.
 
-    Reruns on the same input add nothing. The new rows are materialised
+    Reruns on the same input add nothing. ``stored_filter`` narrows the
+    stored rows compared against (for example to the partitions the new rows
+    can fall in), so the check need not read the whole table. The new rows are materialised
     before the write so that the anti join never reads a folder while it is
     being appended to.
     """
     spark = df.sparkSession
     fresh = df
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys).distinct()
+        stored = spark.read.parquet(path)
+        if stored_filter is not None:
+            stored = stored.where(stored_filter)
+        stored = stored.select(*keys).distinct()
         fresh = df.join(stored, list(keys), "left_anti")
     fresh = fresh.checkpoint()
     writer = fresh.write.mode("append")

@@ -14,12 +14,14 @@ plays the role of a heartbeat.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.config import ESCALATION_SECONDS, RISK_COLUMNS
+from wardwatch.functions.times import utc_date
 from wardwatch.operators.alerts import closing_acks, counting_acks, smart_alerts
 from wardwatch.sources.sinks import append_new, path_exists
 from wardwatch.session import fresh_dir
@@ -30,22 +32,30 @@ ALERT_COLS = ("reading_id", "disease_type", "user_id", "patient_id", "alert_leve
 READING_COLS = ("id", "patient_id", "user_id", *RISK_COLUMNS, "ts")
 
 
-def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest recorded version of each smart alert, withdrawn ones removed."""
-    versions = spark.read.parquet(os.path.join(out_dir, "alerts"))
+def _days(df: DataFrame, days) -> DataFrame:
+    return df if days is None else df.where(F.col("day").isin(list(days)))
+
+
+def current_alerts(spark: SparkSession, out_dir: str, days=None) -> DataFrame:
+    """The latest recorded version of each smart alert, withdrawn ones removed (only ``days`` when given)."""
+    versions = _days(spark.read.parquet(os.path.join(out_dir, "alerts")), days)
     w = Window.partitionBy("reading_id", "disease_type").orderBy(F.col("batch_id").desc())
     latest = versions.withColumn("_r", F.row_number().over(w)).where((F.col("_r") == 1) & ~F.col("withdrawn"))
     return latest.select(*ALERT_COLS)
 
 
-def escalate_due(spark: SparkSession, out_dir: str, patients: DataFrame, clock) -> int:
-    """Escalate every current alert whose deadline is at or before ``clock`` (a Column, or None for all)."""
+def escalate_due(spark: SparkSession, out_dir: str, patients: DataFrame, clock, days=None) -> int:
+    """Escalate every current alert whose deadline is at or before ``clock`` (a Column, or None for all).
+
+    With ``days`` only alerts of those UTC days are checked; the stored
+    tables are partitioned by day, so only those partitions are read.
+    """
     if not path_exists(spark, os.path.join(out_dir, "alerts")):
         return 0
-    alerts = current_alerts(spark, out_dir)
+    alerts = current_alerts(spark, out_dir, days)
     done = os.path.join(out_dir, "escalations")
     if path_exists(spark, done):
-        alerts = alerts.join(spark.read.parquet(done).select("reading_id", "disease_type"),
+        alerts = alerts.join(_days(spark.read.parquet(done), days).select("reading_id", "disease_type"),
                              ["reading_id", "disease_type"], "left_anti")
     deadline = F.col("ts") + F.expr(f"INTERVAL {ESCALATION_SECONDS} SECONDS")
     if clock is not None:
@@ -54,17 +64,22 @@ def escalate_due(spark: SparkSession, out_dir: str, patients: DataFrame, clock)
     alerts = alerts.join(registered, "patient_id", "left_semi")
     acks_path = os.path.join(out_dir, "acks")
     if path_exists(spark, acks_path):
-        acks = counting_acks(spark.read.parquet(acks_path), spark.read.parquet(os.path.join(out_dir, "readings")))
+        # An acknowledgement within 120 s of an alert falls on the alert's day or the next one.
+        ack_days = None if days is None else sorted(set(days) | {d + dt.timedelta(days=1) for d in days})
+        acks = counting_acks(_days(spark.read.parquet(acks_path), ack_days).drop("day"),
+                             spark.read.parquet(os.path.join(out_dir, "readings")))
         first = closing_acks(alerts, acks)
         answered = F.col("acknowledged_at").isNotNull() & (F.col("acknowledged_at") <= deadline)
         due = first.where(~answered).select(*ALERT_COLS)
     else:
         due = alerts
-    return append_new(due.withColumn("escalate_at", deadline), done, ["reading_id", "disease_type"]).count()
+    due = due.withColumn("escalate_at", deadline).withColumn("day", utc_date("ts"))
+    stored = None if days is None else F.col("day").isin(list(days))
+    return append_new(due, done, ["reading_id", "disease_type"], ["day"], stored_filter=stored).count()
 
 
-def _record_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, batch_id: int) -> None:
-    """Recompute the smart alerts of the touched patients and record what changed."""
+def _record_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, batch_id: int) -> list:
+    """Recompute the smart alerts of the touched patients, record what changed, and return the changed days."""
     readings = spark.read.parquet(os.path.join(out_dir, "readings")).join(
         touched, ["user_id", "patient_id"], "left_semi"
     )
@@ -78,8 +93,11 @@ def _record_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, batch_
         entries = changed.unionByName(gone)
     else:
         entries = fresh.withColumn("withdrawn", F.lit(False))
-    (entries.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_path))
+    entries = entries.withColumn("day", utc_date("ts")).withColumn("batch_id", F.lit(batch_id)).checkpoint()
+    (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(alerts_path))
+    # The days a batch changes span its readings' dates, a short list.
+    return [r.day for r in entries.select("day").distinct().collect()]
 
 
 def start_escalation_stream(readings: DataFrame, acks: DataFrame, patients: DataFrame, out_dir: str,
@@ -101,21 +119,28 @@ def start_escalation_stream(readings: DataFrame, acks: DataFrame, patients: Data
         batch = batch.persist()
         new_readings = batch.where(F.col("kind") == "reading").select(*READING_COLS)
         append_new(new_readings, os.path.join(out_dir, "readings"), ["id"])
-        append_new(batch.where(F.col("kind") == "ack").select("id", "alert_ref", "disease_type", "user_id",
-                                                              "staff_name", "ts"),
-                   os.path.join(out_dir, "acks"), ["id"])
+        new_acks = batch.where(F.col("kind") == "ack").select("id", "alert_ref", "disease_type", "user_id",
+                                                               "staff_name", "ts")
+        append_new(new_acks.withColumn("day", utc_date("ts")), os.path.join(out_dir, "acks"), ["id"], ["day"])
         touched = new_readings.where(F.col("user_id").isNotNull()).select("user_id", "patient_id").distinct()
-        if not touched.isEmpty():
-            _record_alerts(spark, out_dir, touched, batch_id)
+        changed_days = _record_alerts(spark, out_dir, touched, batch_id) if not touched.isEmpty() else []
         latest = batch.agg(F.max("ts")).first()[0]
         clock_path = os.path.join(out_dir, "clock")
+        prev = None
         if path_exists(spark, clock_path):
-            prev = spark.read.parquet(clock_path).agg(F.max("clock")).first()[0]
+            prev = spark.read.parquet(clock_path).where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0]
             latest = max(x for x in (latest, prev) if x is not None) if (latest or prev) else None
         if latest is not None:
             (spark.createDataFrame([(batch_id, latest)], "batch_id long, clock timestamp").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(clock_path))
-            escalate_due(spark, out_dir, patients, F.lit(latest))
+            if prev is None:
+                days = None
+            else:
+                # Deadlines that passed since the last clock belong to alerts of these days.
+                first = (prev - dt.timedelta(seconds=ESCALATION_SECONDS)).date()
+                span = [first + dt.timedelta(days=i) for i in range((latest.date() - first).days + 1)]
+                days = sorted(set(span) | set(changed_days))
+            escalate_due(spark, out_dir, patients, F.lit(latest), days)
         batch.unpersist()
 
     return (
@@ -138,4 +163,4 @@ def stream_escalations(spark: SparkSession, base: str, out_dir: str | None = Non
     if not path_exists(spark, path):
         return spark.createDataFrame([], "reading_id long, disease_type string, user_id long, patient_id long, "
                                          "alert_level string, ts timestamp, escalate_at timestamp")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("day")
