@@ -216,16 +216,25 @@ def acknowledge_alerts(tiered: DataFrame, acks: DataFrame, risks: DataFrame) ->
     )
 
 
-def alert_worklist(tiered: DataFrame, acks: DataFrame, risks: DataFrame, patients: DataFrame) -> DataFrame:
-    """Open tiered alerts of registered patients, ranked per tenant by priority, then newest first."""
+def open_alerts(tiered: DataFrame, acks: DataFrame, risks: DataFrame, patients: DataFrame) -> DataFrame:
+    """Tiered alerts of registered patients that no counting acknowledgement has closed, with the uid.
+
+    Whether an alert is open depends only on its own patient's
+    acknowledgements, so callers may filter ``tiered`` first.
+    """
     closed = closing_acks(tiered, counting_acks(acks, risks)).where(F.col("ack_id").isNull())
     registered = patients.where(F.col("id").isNotNull()).select(F.col("id").alias("patient_id"), "patient_uid")
-    open_alerts = closed.join(registered, "patient_id", "inner")
+    return closed.join(registered, "patient_id", "inner")
+
+
+def alert_worklist(tiered: DataFrame, acks: DataFrame, risks: DataFrame, patients: DataFrame) -> DataFrame:
+    """Open tiered alerts of registered patients, ranked per tenant by priority, then newest first."""
+    opened = open_alerts(tiered, acks, risks, patients)
     order = [
         F.col("alert_priority").asc(), F.col("ts").desc(), F.col("reading_id").desc(), F.col("disease_type").asc()
     ]
     ranked = bucketed_row_number(
-        open_alerts, ["user_id"], order, [F.col("alert_priority"), -F.unix_date(utc_date("ts"))]
+        opened, ["user_id"], order, [F.col("alert_priority"), -F.unix_date(utc_date("ts"))]
     )
     return ranked.select(
         "user_id", "rank", "reading_id", "disease_type", "patient_id", "patient_uid", "risk_score", "alert_level",

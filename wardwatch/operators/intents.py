@@ -63,14 +63,14 @@ def uid_substring_index(patients: DataFrame, max_len: DataFrame) -> DataFrame:
 
 
 def answer_lookups(
-    transcripts: DataFrame, patients: DataFrame, risks: DataFrame, worklist: DataFrame
+    transcripts: DataFrame, patients: DataFrame, risks: DataFrame, open_alerts: DataFrame
 ) -> DataFrame:
     """Classify each transcript and answer it from the tables.
 
     History requests find the lowest-id patient of the tenant whose uid
     contains the fragment (ASCII case ignored) and report its latest sepsis
     and heart-failure risks; alert requests count the tenant's patients with
-    an open alert of priority 1 or 2.
+    an open alert of priority 1 or 2 (``open_alerts`` holds the open alerts of registered patients).
     """
     intents = classify_intent(transcripts)
     asks = intents.where((F.col("intent") == "show_history") & (F.col("uid_fragment") != ""))
@@ -87,7 +87,7 @@ def answer_lookups(
                 F.col("r.heart_failure_risk").alias("heart_failure_risk"), F.lit(True).alias("_has"))
     )
     critical = (
-        worklist.where(F.col("alert_priority") <= 2)
+        open_alerts.where(F.col("alert_priority") <= 2)
         .groupBy("user_id")
         .agg(F.count_distinct("patient_id").alias("open_critical_patients"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardwatch.config import DEFAULT_AS_OF
 from wardwatch.operators import alerts
@@ -70,9 +71,11 @@ def alert_analytics(spark: SparkSession, base: str) -> DataFrame:
 def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     risks = t.risk_scores
-    tiered = alerts.tiered_alerts(risks, t.staff_roster)
-    acked = alerts.acknowledge_alerts(tiered, t.acknowledgements, risks)
-    return alerts.dashboard_kpis(t.vital_logs, acked, tiered, t.accounts)
+    # Only rapidly escalating alerts count, and an alert's acknowledgement depends on nothing else.
+    escalating = alerts.tiered_alerts(risks, t.staff_roster).where(F.col("trend_status").startswith(
+        "Rapidly Escalating"))
+    acked = alerts.acknowledge_alerts(escalating, t.acknowledgements, risks)
+    return alerts.dashboard_kpis(t.vital_logs, acked, escalating, t.accounts)
 
 
 def notification_outbox(spark: SparkSession, base: str) -> DataFrame:

@@ -109,9 +109,9 @@ def classify_intent(spark: SparkSession, base: str) -> DataFrame:
 def answer_lookups(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     risks = t.risk_scores
-    worklist = alerts.alert_worklist(alerts.tiered_alerts(risks, t.staff_roster), t.acknowledgements, risks,
-                                     t.patients)
-    return intents.answer_lookups(t.transcripts, t.patients, risks, worklist)
+    urgent = alerts.tiered_alerts(risks, t.staff_roster).where(F.col("alert_priority") <= 2)
+    opened = alerts.open_alerts(urgent, t.acknowledgements, risks, t.patients)
+    return intents.answer_lookups(t.transcripts, t.patients, risks, opened)
 
 
 # SQL (DuckDB dialect) stating what each registry job computes, over tables registered as views under their names.
