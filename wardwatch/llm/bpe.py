@@ -24,7 +24,7 @@ from wardwatch.llm.flat import binaries, gather, slices
 #: The split pattern of byte-level vocabularies: English endings, letters, digits, other signs, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A worker forgets the pieces it has encoded beyond this many, which bounds its memory; results do not change.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 150_000
 _NONE = np.iinfo(np.int64).max
 
 

@@ -1,6 +1,6 @@
 """Texts of an Arrow batch as flat numpy arrays: bytes, words and hashes of word runs.
 
-A batch is handled in slices of a few megabytes, so a task's memory depends on its longest text and not on its number
+A batch is handled in slices of about half a megabyte, so a task's memory depends on its longest text and not on its number
 of rows. A null text counts as empty. Hashes have 64 bits, are the same in every process, and stand for the texts
 themselves: two different runs of words get the same hash with a probability of about 1 in 10^19.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
