@@ -98,13 +98,15 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Votes of all windows with a repeated anchor. ``marks`` are places of these; -1 marks a copy, which is settled."""
-    for part, texts in slices(batches):
+    for part, texts in slices(batch.filter(batch["marks"].is_valid()) for batch in batches):
         words, first = texts.words()
         marks, docs = part["marks"], _ids(part)
         row = np.repeat(np.arange(len(docs)), marks.value_lengths().to_numpy())
         at = marks.flatten().to_numpy()
         copies = np.zeros(len(docs), bool)
         copies[row[at < 0]] = True
+        copy = docs[copies]
+        yield _rows(mix(copy), copy, np.full(len(copy), -1), np.full(len(copy), SETTLED))
         row, at = row[~copies[row]], at[~copies[row]]
         edge = np.zeros(len(words) + 1, np.int64)  # +1 where windows with the anchor begin to start, -1 after the last
         np.add.at(edge, first[row] + np.maximum(0, at - PERIOD + 1), 1)
@@ -164,13 +166,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     as one document, and rows without an id keep all their words. Other columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    named = docs.where(F.col("doc_id").isNotNull())
-    marks = _by_hash(named.mapInArrow(_anchors, _ROWS), _repeated_anchors, "marks")
-    windows = docs.join(marks, "doc_id").mapInArrow(_windows, _ROWS)
-    copies = marks.where(F.array_contains("marks", -1)).select("doc_id", F.array(F.lit(-1)).alias("copy"))
-    cuts = _by_hash(windows, _repeated_windows, "cuts")
-    both = cuts.join(copies, "doc_id", "full").select("doc_id", F.coalesce("copy", "cuts").alias("cuts"))
-    return docs.join(both, "doc_id", "left").mapInArrow(_cut, "doc_id long, kept_text string, n_words long, n_removed long")
+    anchors = docs.where(F.col("doc_id").isNotNull()).mapInArrow(_anchors, _ROWS)
+    # Both joins are left joins, so that the texts are shuffled once and used twice.
+    marked = docs.join(_by_hash(anchors, _repeated_anchors, "marks"), "doc_id", "left")
+    cuts = _by_hash(marked.mapInArrow(_windows, _ROWS), _repeated_windows, "cuts")
+    return docs.join(cuts, "doc_id", "left").mapInArrow(_cut, "doc_id long, kept_text string, n_words long, n_removed long")
 
 
 def repeated_text_removed(spark: SparkSession, tables: str) -> DataFrame:
