@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm.flat import binaries, gather, slices
+from wardwatch.llm.flat import SLICE_BYTES, binaries, cut, gather, slices
 
 #: The split pattern of byte-level vocabularies: English endings, letters, digits, other signs, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -151,7 +152,8 @@ def _encode(batches: Iterator[pa.RecordBatch], text: str, name: str, vocabulary:
 
 
 def _decode(batches: Iterator[pa.RecordBatch], text: str, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    parts = (part for batch in batches for part in cut(batch, pc.list_value_length(batch["ids"]), SLICE_BYTES // 4))
+    for batch in parts:
         lists = batch["ids"]
         ids, cuts = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         sizes = vocabulary.token_sizes[ids]

@@ -94,16 +94,20 @@ class Texts:
         return run_hashes(_BYTE_CODES[LOWER[self.data] if lower else self.data], starts, ends), texts
 
 
+def cut(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose sizes add up to about ``most``, or one larger row."""
+    group = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(batch)]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches into runs of rows with about ``SLICE_BYTES`` of text, or one longer text."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(sizes)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if b > a:
-                part = batch.slice(a, b - a)
-                yield part, Texts(part[text])
+        for part in cut(batch, pc.binary_length(batch[text]), SLICE_BYTES):
+            yield part, Texts(part[text])
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
