@@ -41,6 +41,8 @@ def test_equals_plain_scan(spark):
     rng.shuffle(rows)
     rows += rows[:3] + [(None, "la " * 40, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, marks string").repartition(5)
+    for r in remove_repeats(docs.where("doc_id > 7"), layout=True).join(docs, "doc_id").collect():
+        assert r.n_removed or r.kept_text == r.text
     want, got = plain_scan(texts), remove_repeats(docs).collect()
     assert len(got) == len(rows)
     for r in got:

@@ -250,6 +250,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = stored(dealt.mapInArrow(_within, _LINKS), "links")
     edges = links.select("a", "b").union(whole.select("doc_id", "block"))
     if links.where("open").limit(1).count():
+        members = members.where("parts > 1")
         asking = links.where("open").select(F.col("a").alias("doc_id"), "block").distinct()
         asking = members.join(asking, ["doc_id", "block"], "left_semi").withColumn("turn", F.col("part"))
         everywhere = asking.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))

@@ -12,6 +12,7 @@ documents share gives a row per task and not per document.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -125,8 +126,9 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield _found(docs[found], at[found])
 
 
-def _kept(texts: Texts, cuts: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts without the cut windows, words joined by one space; numbers of words and of removed ones."""
+def _kept(texts: Texts, cuts: pa.ListArray, layout: bool) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts without the cut windows; numbers of words and of removed ones. With ``layout``, words keep the white space
+    after them, and else one space joins them."""
     starts, ends, first = texts.split()
     sizes = np.diff(first)
     row = np.repeat(np.arange(len(sizes)), cuts.value_lengths().fill_null(0).to_numpy())
@@ -136,6 +138,14 @@ def _kept(texts: Texts, cuts: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.nd
     np.add.at(edge, np.where(at < 0, first[row + 1], first[row] + at + WINDOW), -1)
     stays = np.cumsum(edge)[:-1] == 0
     left = np.concatenate([[0], np.cumsum(stays)])[first]
+    if layout:
+        full = np.diff(first) > 0
+        until = np.append(starts[1:], len(texts.data))
+        until[first[1:][full] - 1] = texts.offsets[1:][full]
+        starts[first[:-1][full]] = texts.offsets[:-1][full]
+        data = gather(texts.data, starts[stays], (until - starts)[stays])
+        bounds = np.concatenate([[0], np.cumsum((until - starts)[stays])])[left]
+        return binaries(data, np.diff(bounds), pa.string()), sizes, sizes - np.diff(left)
     lengths = (ends - starts)[stays] + 1
     data = gather(np.append(texts.data, np.uint8(32)), starts[stays], lengths)
     stops = np.cumsum(lengths)
@@ -147,9 +157,9 @@ def _kept(texts: Texts, cuts: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.nd
     return binaries(data[solid], np.diff(bounds) - full, pa.string()), sizes, sizes - np.diff(left)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], layout: bool) -> Iterator[pa.RecordBatch]:
     for part, texts in slices(batches):
-        text, n_words, n_removed = _kept(texts, part["cuts"])
+        text, n_words, n_removed = _kept(texts, part["cuts"], layout)
         yield pa.record_batch([part["doc_id"], text, pa.array(n_words), pa.array(n_removed)], names=["doc_id", "kept_text", "n_words", "n_removed"])
 
 
@@ -159,9 +169,11 @@ def _by_hash(rows: DataFrame, find: Callable, name: str) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("at").alias(name))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, layout: bool = False) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``kept_text``, ``n_words`` and ``n_removed``.
 
+    Kept words are joined by one space, or keep the white space after them with ``layout``.
+
     Words end at ASCII white space and are compared as they are. A null text has no words. Rows with the same id count
     as one document, and rows without an id keep all their words. Other columns are left out.
     """
@@ -170,7 +182,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Both joins are left joins, so that the texts are shuffled once and used twice.
     marked = docs.join(_by_hash(anchors, _repeated_anchors, "marks"), "doc_id", "left")
     cuts = _by_hash(marked.mapInArrow(_windows, _ROWS), _repeated_windows, "cuts")
-    return docs.join(cuts, "doc_id", "left").mapInArrow(_cut, "doc_id long, kept_text string, n_words long, n_removed long")
+    return docs.join(cuts, "doc_id", "left").mapInArrow(partial(_cut, layout=layout), "doc_id long, kept_text string, n_words long, n_removed long")
 
 
 def repeated_text_removed(spark: SparkSession, tables: str) -> DataFrame:

@@ -174,8 +174,8 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 40) -> ToxicityM
     start[BUCKETS] = -4
     x = _descend(gradient, start, steps, 0.3)
     model = ToxicityModel(x[:BUCKETS].astype(np.float32), float(x[BUCKETS]), x[BUCKETS + 1 :].reshape(2, 2), np.zeros(3))
-    facts = _facts(model.marginals(chains), chains.texts)
-    model.document = _descend(lambda d: facts.T @ (_sigmoid(facts @ d) - bad) / len(bad) + 1e-3 * d, np.array([-3.0, 3, 1]), 400, 0.1)
+    facts, start = _facts(model.marginals(chains), chains.texts), np.array([-3.0, 3, 1])
+    model.document = _descend(lambda d: facts.T @ (_sigmoid(facts @ d) - bad) / max(1, len(bad)) + 1e-3 * (d - start), start, 400, 0.1)
     return model
 
 
