@@ -125,17 +125,10 @@ def tiered_alerts(risks: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def alert_message(level: Column, disease: Column, risk: Column, previous: Column) -> Column:
-    shown = F.format_string("%.1f%%", risk)
-    before = F.format_string("%.1f%%", previous)
-    return (
-        F.when(level == "Early Warning", F.concat(F.lit("Rapid rise in "), disease, F.lit(" risk from "), before,
-                                                   F.lit(" to "), shown, F.lit("; monitor closely.")))
-        .when(level == "Critical Emergency", F.concat(disease, F.lit(" risk is critical at "), shown,
-                                                       F.lit("; immediate intervention needed.")))
-        .when(level == "High Risk", F.concat(disease, F.lit(" risk is high at "), shown,
-                                              F.lit("; medical review required.")))
-        .otherwise(F.concat(disease, F.lit(" risk is "), shown, F.lit("; continue monitoring.")))
-    )
+    """Disease, risk and level in one line; a rise also names where it started."""
+    now = F.format_string("%s at %.1f%%", disease, risk)
+    rise = F.format_string(", up %.1f points from %.1f%%", risk - previous, previous)
+    return F.concat(now, F.when(level == "Early Warning", rise).otherwise(F.lit("")), F.lit(" ["), level, F.lit("]"))
 
 
 def smart_from_history(history: DataFrame) -> DataFrame:
@@ -326,11 +319,9 @@ def notification_outbox(smart: DataFrame, patients: DataFrame) -> DataFrame:
         ),
         "reading_id", "disease_type", "channel", "user_id", "patient_uid", "alert_level",
         label.alias("risk_label"),
-        F.concat(F.lit("AI Hospital Alert - "), F.col("alert_level"), F.lit(": "), F.col("disease_type"),
-                 F.lit(" Risk")).alias("subject"),
-        F.concat(F.lit("Patient "), F.coalesce("patient_uid", F.lit("")), F.lit(": "), F.col("disease_type"),
-                 F.lit(" risk "), label, F.lit(", alert level "), F.col("alert_level"),
-                 F.lit(". Immediate medical evaluation required.")).alias("body"),
+        F.concat_ws(" | ", "alert_level", "disease_type", "patient_uid").alias("subject"),
+        F.concat_ws("\n", F.concat(F.lit("Patient: "), "patient_uid"), F.concat(F.lit("Disease: "), "disease_type"),
+                    F.concat(F.lit("Risk: "), label), F.concat(F.lit("Level: "), "alert_level")).alias("body"),
         F.lit("Pending").alias("delivery_status"),
     )
 

@@ -116,7 +116,7 @@ def answer_lookups(
             F.col("sepsis_risk"), F.col("heart_failure_risk")))
         .when(F.col("intent") == "latest_alerts", F.format_string(
             "%d patients have open critical alerts.", open_crit))
-        .when(F.col("intent") == "predict_risk", F.lit("Enter the vitals on the assessment form to predict risk."))
+        .when(F.col("intent") == "predict_risk", F.lit("New scores need the nine vitals; please submit an assessment."))
         .when(F.col("intent") == "explain_prediction",
               F.lit("Predictions weigh heart rate, oxygen, temperature, pressure, respiration, white cells and lactate."))
         .otherwise(F.lit("Sorry, I did not understand the request."))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.config import DEFAULT_WARD, VITALS
+from wardwatch.config import DEFAULT_WARD, RISK_COLUMNS, VITALS
 from wardwatch.functions import rules
 from wardwatch.functions.times import clock_label, utc_date
 from wardwatch.operators.reshape import unpivot_risks
@@ -105,7 +105,7 @@ def patient_history(
     p = p.select(F.col("id").alias("patient_id"), "user_id", "patient_uid")
     r = risks.where(F.col("user_id").isNotNull()).join(p, ["patient_id", "user_id"], "inner")
     order = [F.col("ts").asc(), F.col("id").asc()]
-    seq = bucketed_row_number(r, ["user_id", "patient_uid"], order, [F.unix_date(utc_date("ts"))], out="seq")
+    seq = bucketed_row_number(r, ["patient_id"], order, [F.unix_date(utc_date("ts"))], out="seq")
     v = vitals.select("id", *VITALS)
     return seq.join(v, "id", "left").select(
         "user_id", "patient_uid", "seq", F.col("id").alias("reading_id"), "ts",
@@ -126,10 +126,11 @@ def long_predictions(risks: DataFrame, patients: DataFrame) -> DataFrame:
 def active_monitoring(risks: DataFrame, patients: DataFrame) -> DataFrame:
     """Every patient's long predictions at its latest assessment time, ties included.
 
-    The latest time per (tenant, patient) is a partial aggregate joined back,
+    Readings without any risk are no assessments. The latest time per (tenant, patient) is a partial aggregate joined back,
     rather than a window that would hold a whole patient in one task.
     """
     p = _registered(patients).select(F.col("id").alias("patient_id"), "patient_uid", "ward")
+    risks = risks.where(F.coalesce(*RISK_COLUMNS).isNotNull())
     latest = risks.groupBy("user_id", "patient_id").agg(F.max("ts").alias("ts"))
     at_latest = risks.join(latest, [risks.user_id.eqNullSafe(latest.user_id),
                                     risks.patient_id == latest.patient_id, risks.ts == latest.ts], "left_semi")

@@ -172,15 +172,10 @@ SMART_ALERTS_SQL = f"""
 SELECT reading_id, disease_type, user_id, patient_id, risk_score, previous_risk, alert_level,
        CASE alert_level WHEN 'Critical Emergency' THEN ['Dashboard', 'Email', 'SMS']
                         WHEN 'Warning' THEN ['Dashboard'] ELSE ['Dashboard', 'Email'] END AS channels,
-       CASE alert_level
-         WHEN 'Early Warning' THEN 'Rapid rise in ' || disease_type || ' risk from ' || printf('%.1f%%', previous_risk)
-                                   || ' to ' || printf('%.1f%%', risk_score) || '; monitor closely.'
-         WHEN 'Critical Emergency' THEN disease_type || ' risk is critical at ' || printf('%.1f%%', risk_score)
-                                        || '; immediate intervention needed.'
-         WHEN 'High Risk' THEN disease_type || ' risk is high at ' || printf('%.1f%%', risk_score)
-                               || '; medical review required.'
-         ELSE disease_type || ' risk is ' || printf('%.1f%%', risk_score) || '; continue monitoring.'
-       END AS alert_message, ts
+       disease_type || ' at ' || printf('%.1f%%', risk_score)
+       || CASE WHEN alert_level = 'Early Warning'
+               THEN printf(', up %.1f points from %.1f%%', risk_score - previous_risk, previous_risk) ELSE '' END
+       || ' [' || alert_level || ']' AS alert_message, ts
 FROM ({SMART_LEVELS_SQL}) s WHERE alert_level IS NOT NULL
 """
 
@@ -276,9 +271,9 @@ c AS (SELECT s.*, unnest(list_filter(channels, lambda c: c <> 'Dashboard')) AS c
 SELECT sha256(concat_ws('|', CAST(reading_id AS VARCHAR), disease_type, channel)) AS message_id,
        reading_id, disease_type, channel, user_id, patient_uid, alert_level,
        printf('%.1f%%', risk_score) AS risk_label,
-       'AI Hospital Alert - ' || alert_level || ': ' || disease_type || ' Risk' AS subject,
-       'Patient ' || coalesce(patient_uid, '') || ': ' || disease_type || ' risk ' || printf('%.1f%%', risk_score)
-       || ', alert level ' || alert_level || '. Immediate medical evaluation required.' AS body,
+       concat_ws(' | ', alert_level, disease_type, patient_uid) AS subject,
+       concat_ws(chr(10), 'Patient: ' || patient_uid, 'Disease: ' || disease_type,
+                 'Risk: ' || printf('%.1f%%', risk_score), 'Level: ' || alert_level) AS body,
        'Pending' AS delivery_status
 FROM c
 """

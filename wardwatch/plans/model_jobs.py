@@ -239,13 +239,12 @@ c AS (SELECT count(*) FILTER (WHERE t.sepsis_label = 1 AND l.label = 1) AS tp,
              count(*) FILTER (WHERE t.sepsis_label <> 1 AND l.label = 1) AS fp,
              count(*) FILTER (WHERE t.sepsis_label <> 1 AND l.label <> 1) AS tn,
              count(*) FILTER (WHERE t.sepsis_label = 1 AND l.label <> 1) AS fn
-      FROM training_vitals t JOIN l USING (row_no)),
-r AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS pr,
-             CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS rc FROM c)
+      FROM training_vitals t JOIN l USING (row_no))
 SELECT tp, fp, tn, fn, round(100.0 * (tp + tn) / (tp + fp + tn + fn), 1) AS accuracy,
-       round(100.0 * pr, 1) AS precision, round(100.0 * rc, 1) AS recall,
-       round(CASE WHEN pr + rc = 0 THEN 0.0 ELSE 100.0 * 2 * pr * rc / (pr + rc) END, 1) AS f1
-FROM r
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE round(100.0 * tp / (tp + fp), 1) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE round(100.0 * tp / (tp + fn), 1) END AS recall,
+       CASE WHEN tp + fp + fn = 0 THEN 0.0 ELSE round(200.0 * tp / (2 * tp + fp + fn), 1) END AS f1
+FROM c
 """
 
 _VITAL_NAMES = ("hr", "o2sat", "temp", "sbp", "map", "dbp", "resp", "wbc", "lactate")

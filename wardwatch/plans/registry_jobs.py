@@ -160,7 +160,7 @@ FROM r LEFT JOIN vital_logs v ON v.id = r.id WHERE rk = 1
 
 PATIENT_HISTORY_SQL = """
 SELECT p.user_id, p.patient_uid,
-       CAST(row_number() OVER (PARTITION BY p.user_id, p.patient_uid ORDER BY r.ts, r.id) AS INTEGER) AS seq,
+       CAST(row_number() OVER (PARTITION BY p.id ORDER BY r.ts, r.id) AS INTEGER) AS seq,
        r.id AS reading_id, r.ts, r.sepsis_risk, r.heart_failure_risk, r.kidney_failure_risk, r.pneumonia_risk,
        v.hr, v.o2sat, v.temp, v.sbp, v.map, v.dbp, v.resp, v.wbc, v.lactate
 FROM patients p JOIN risk_scores r ON r.patient_id = p.id AND r.user_id = p.user_id
@@ -187,7 +187,9 @@ WHERE u.risk_score IS NOT NULL
 
 ACTIVE_MONITORING_SQL = f"""
 WITH l AS (SELECT u.*, p.ward FROM ({LONG_PREDICTIONS_SQL}) u JOIN patients p ON p.id = u.patient_id),
-m AS (SELECT user_id, patient_id, max(ts) AS ts FROM risk_scores GROUP BY user_id, patient_id)
+m AS (SELECT user_id, patient_id, max(ts) AS ts FROM risk_scores
+      WHERE coalesce(sepsis_risk, heart_failure_risk, kidney_failure_risk, pneumonia_risk) IS NOT NULL
+      GROUP BY user_id, patient_id)
 SELECT l.reading_id, l.disease_type, l.user_id, l.patient_id, l.patient_uid, l.ward, l.risk_score, l.alert_level,
        l.ts
 FROM l JOIN m ON m.user_id IS NOT DISTINCT FROM l.user_id AND m.patient_id = l.patient_id AND m.ts = l.ts

@@ -15,9 +15,17 @@ from wardwatch.functions.times import utc_date
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether data files lie at ``path``; a partitioned write without rows leaves a folder that has none."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().startswith("part-"):
+            return True
+    return False
 
 
 def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
