@@ -80,22 +80,13 @@ def test_active_monitoring_keeps_ties(spark):
 
 
 def _outbreak_tables(spark):
-    """Six days of two sepsis cases in Ward A, then eleven in Ward B and three pneumonia cases today."""
+    """Made-up cases: pneumonia in Maternity doubles from four to nine in a day, and five sepsis cases are new."""
     today = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
-    risks, patients, pid, rid = [], [], 100, 1
-    for d in range(1, 7):
-        for _ in range(2):
-            patients.append((pid, f"NB-{pid}", "Ward A", 1))
-            risks.append((rid, pid, 1, 85.0, 10.0, 10.0, 10.0, today - dt.timedelta(days=d) + dt.timedelta(hours=12)))
-            pid, rid = pid + 1, rid + 1
-    for _ in range(11):
-        patients.append((pid, f"NB-{pid}", "Ward B", 1))
-        risks.append((rid, pid, 1, 95.0, 10.0, 10.0, 10.0, today + dt.timedelta(hours=14)))
-        pid, rid = pid + 1, rid + 1
-    for _ in range(3):
-        patients.append((pid, f"NB-{pid}", "General Ward", 1))
-        risks.append((rid, pid, 1, 10.0, 10.0, 10.0, 92.0, today + dt.timedelta(hours=14)))
-        pid, rid = pid + 1, rid + 1
+    groups = [("Maternity", 4, -15, (0.0, 88.0)), ("Maternity", 9, 7, (0.0, 88.0)), ("Step-Down 3", 5, 9, (83.0, 0.0))]
+    cases = [(ward, hours, risk) for ward, n, hours, risk in groups for _ in range(n)]
+    patients = [(i, f"NB-{i}", ward, 1) for i, (ward, _, _) in enumerate(cases, 1)]
+    risks = [(1000 + i, i, 1, sepsis, 20.0, 20.0, pneumonia, today + dt.timedelta(hours=hours))
+             for i, (_, hours, (sepsis, pneumonia)) in enumerate(cases, 1)]
     return (_risks(spark, risks),
             spark.createDataFrame(patients, "id bigint, patient_uid string, ward string, user_id bigint"),
             spark.createDataFrame([(1,)], "id bigint"), today)
@@ -108,9 +99,10 @@ def test_outbreak_fixture(spark):
     ward_days = surveillance.ward_day_cases(risks, patients, day - dt.timedelta(days=7), day)
     found = {(r.disease_type, r.target_ward, r.today_cases, r.yesterday_cases)
              for r in surveillance.outbreak_detection(ward_days, day, day).collect()}
-    assert found == {("Sepsis", "Ward B", 11, 2), ("Pneumonia", "General Ward", 3, 0)}
+    assert found == {("Pneumonia", "Maternity", 9, 4), ("Sepsis", "Step-Down 3", 5, 0)}
     wards = {r.ward: (r.cases, r.risk_level) for r in surveillance.ward_risk(risks, patients, accounts, as_of).collect()}
-    assert wards == {"Ward A": (12, "High"), "Ward B": (11, "High"), "General Ward": (3, "Low"), "ICU": (0, "Low")}
+    assert wards == {"Maternity": (13, "High"), "Step-Down 3": (5, "Moderate"),
+                     **dict.fromkeys(("Ward A", "Ward B", "General Ward", "ICU"), (0, "Low"))}
     census = surveillance.critical_census(risks, patients, accounts, as_of)
     normal = surveillance.icu_forecast(census, "Normal").first()
     assert (normal.expected_patients, normal.icu_beds_required, normal.ventilators_required, normal.staff_required,
