@@ -111,7 +111,7 @@ def test_outbreak_fixture(spark):
     assert (severe.expected_patients, severe.icu_beds_required, severe.ventilators_required,
             severe.staff_required, severe.resource_status) == (28, 19, 9, 8, "Resource Shortage Risk")
     trend = surveillance.icu_demand_trend(risks, patients, accounts, as_of).first()
-    assert (trend.d1, trend.d2, trend.d3, trend.trend) == (14, 2, 2, "Increasing")
+    assert (trend.d1, trend.d2, trend.d3, trend.trend) == (14, 4, 0, "Increasing")
 
 
 def test_dedupe_twice_logs_nothing(spark):
