@@ -34,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257))
+BYTE_CODES = mix(np.arange(1, 257))
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ class Texts:
     def words(self, lower: bool = False, ends_word: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every word, and each text's first word (one more entry for the end)."""
         starts, ends, texts = self.split(ends_word)
-        return run_hashes(_BYTE_CODES[LOWER[self.data] if lower else self.data], starts, ends), texts
+        return run_hashes(BYTE_CODES[LOWER[self.data] if lower else self.data], starts, ends), texts
 
 
 def cut(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:

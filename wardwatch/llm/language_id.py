@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.bpe import Vocabulary
-from wardwatch.llm.flat import _BYTE_CODES, LOWER, Texts, gather, run_hashes, slices
+from wardwatch.llm.flat import BYTE_CODES, LOWER, Texts, gather, run_hashes, slices
 from wardwatch.llm.toxicity import NOT_LETTERS
 
 #: Longer pieces of the vocabulary are not used; words are cut at ``LONGEST_WORD`` bytes, the rest being further words.
@@ -51,7 +51,7 @@ class LanguageModel:
         bytes_ = gather(np.concatenate([[np.uint8(32)], LOWER[data]]), starts, sizes + 1)  # one byte more in front
         first = np.cumsum(sizes + 1) - sizes - 1
         bytes_[first] = 32
-        codes, place = _BYTE_CODES[bytes_], np.arange(len(bytes_)) - np.repeat(first, sizes + 1)
+        codes, place = BYTE_CODES[bytes_], np.arange(len(bytes_)) - np.repeat(first, sizes + 1)
         left = np.repeat(sizes + 1, sizes + 1) - place
         found = []
         for n in range(1, LONGEST_PIECE + 1):
@@ -83,7 +83,7 @@ class LanguageModel:
         """Logarithm of each word's probability in each language."""
         if not self.known:
             self.known = {"hashes": np.zeros(SLOTS, np.uint64), "scores": np.zeros((SLOTS, len(self.languages)), np.float32)}
-        hashes = run_hashes(_BYTE_CODES[LOWER[texts.data]], starts, ends)
+        hashes = run_hashes(BYTE_CODES[LOWER[texts.data]], starts, ends)
         slots = (hashes >> np.uint64(40)) % np.uint64(SLOTS)
         scores = self.known["scores"][slots]
         new = np.flatnonzero(self.known["hashes"][slots] != hashes)
@@ -111,12 +111,12 @@ def fit(texts: list[str], languages: list[str], vocabulary: Vocabulary, rounds:
     names = sorted(set(languages))
     use = np.flatnonzero((vocabulary.token_sizes > 0) & (vocabulary.token_sizes <= LONGEST_PIECE))
     starts = vocabulary.token_starts[use]
-    pieces = np.unique(run_hashes(_BYTE_CODES[vocabulary.token_bytes], starts, starts + vocabulary.token_sizes[use]))
+    pieces = np.unique(run_hashes(BYTE_CODES[vocabulary.token_bytes], starts, starts + vocabulary.token_sizes[use]))
     model = LanguageModel(names, pieces, np.full((len(pieces), len(names)), 1 / len(pieces)))
     data = Texts(pa.array(texts, pa.string()))
     starts, ends, first = _words(data)
     language = np.repeat(np.array([names.index(x) for x in languages], np.int64), np.diff(first))
-    _, one, word = np.unique(run_hashes(_BYTE_CODES[LOWER[data.data]], starts, ends), return_index=True, return_inverse=True)
+    _, one, word = np.unique(run_hashes(BYTE_CODES[LOWER[data.data]], starts, ends), return_index=True, return_inverse=True)
     seen = np.bincount(word * len(names) + language, minlength=len(one) * len(names)).reshape(-1, len(names))
     lattice = model.lattice(data.data, starts[one], (ends - starts)[one])
     for _ in range(rounds if len(one) else 0):

@@ -4,14 +4,11 @@ A window of ``WINDOW`` words goes when the same words also start earlier: in a d
 in the same one. Only places whose word number modulo ``PERIOD`` is in ``COVER`` are hashed. Every two numbers have a
 common shift below ``PERIOD`` that brings both into the cover, so equal windows always share an equal anchor at the same
 offset. Windows around anchors that occur once need no further look; the others are compared as a whole.
-
-Tasks first settle what repeats within their own texts and send one vote for each hash, so a passage that very many
-documents share gives a row per task and not per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,46 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.flat import Texts, binaries, gather, mix, run_hashes, slices
+from wardwatch.llm.repeats import (
+    PLACES, SETTLED, VOTES, WHOLE, by_hash, doc_ids, found_places, later, places, read_places, repeated_anchors, votes_of_anchors,
+)
 
 WINDOW = 20
 PERIOD, COVER = 13, (0, 1, 3, 9)
 #: The longest anchor that lies within a window after any shift.
 ANCHOR = WINDOW - PERIOD + 1
-#: A row's flags: its hash takes part in the comparison; it is settled already; it stands for a whole document.
-VOTES, SETTLED, WHOLE = 1, 2, 4
-_ROWS = "route long, doc_id long, place long"
-
-
-def _ids(part: pa.RecordBatch) -> np.ndarray:
-    return part["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-def _rows(keys: np.ndarray, docs: np.ndarray, at: np.ndarray, flags: np.ndarray) -> pa.RecordBatch:
-    """Rows that go to a task by hash if they vote, and anywhere if not."""
-    route = np.where(flags & VOTES, keys, mix(keys + mix(docs * 31 + at)))
-    return pa.record_batch([pa.array(route.view(np.int64)), pa.array(docs), pa.array(at * 8 + flags)], names=["route", "doc_id", "place"])
-
-
-def _later(keys: np.ndarray, docs: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Which entries have an equal key at an earlier place."""
-    order = np.lexsort((at, docs, keys))
-    k, d, a = keys[order], docs[order], at[order]
-    head = np.maximum.accumulate(np.where(np.diff(k, prepend=~k[:1]) != 0, np.arange(len(k)), 0))
-    later = np.empty(len(k), bool)
-    later[order] = (d != d[head]) | (a != a[head])
-    return later
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in slices(batches):
         words, first = texts.words()
-        docs, sizes = _ids(part), np.diff(first)
+        docs, sizes = doc_ids(part), np.diff(first)
         long = np.flatnonzero(sizes >= WINDOW)
         if not len(long):
             continue
         whole, none = run_hashes(words, first[long], first[long + 1]), np.zeros(len(long), np.int64)
-        copy = _later(whole, docs[long], none)
-        yield _rows(whole, docs[long], none, WHOLE + np.where(copy, SETTLED, VOTES))
+        copy = later(whole, docs[long], none)
+        yield places(whole, docs[long], none, WHOLE + np.where(copy, SETTLED, VOTES))
         long = long[~copy]
         row = np.repeat(long, sizes[long])
         start = gather(np.arange(len(words)), first[long], sizes[long])
@@ -67,47 +44,20 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fits = np.isin(at % PERIOD, COVER) & (at + ANCHOR <= sizes[row])
         row, start, at = row[fits], start[fits], at[fits]
         keys = run_hashes(words, start, start + ANCHOR)
-        _, sender, group, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        flags = np.where(count[group] > 1, SETTLED, 0)
-        flags[sender] |= VOTES
-        yield _rows(keys, docs[row], at, flags)
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    rows = pa.Table.from_batches(batches, pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())]))
-    route, docs, place = (rows[c].to_numpy() for c in rows.column_names)
-    return route, docs, place >> 3, place & 7
-
-
-def _found(docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(docs), pa.array(at.astype(np.int32))], names=["doc_id", "at"])
-
-
-def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of anchors that occur more than once; -1 for a document that equals an earlier one."""
-    keys, docs, at, flags = _read(batches)
-    found = flags & SETTLED > 0
-    for kind in (0, WHOLE):
-        votes = np.flatnonzero(flags & (VOTES | WHOLE) == VOTES | kind)
-        if kind:
-            found[votes[_later(keys[votes], docs[votes], at[votes])]] = True
-        else:
-            _, group, count = np.unique(keys[votes], return_inverse=True, return_counts=True)
-            found[votes[count[group] > 1]] = True
-    yield _found(docs[found], np.where(flags[found] & WHOLE, -1, at[found]))
+        yield votes_of_anchors(keys, docs[row], at)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Votes of all windows with a repeated anchor. ``marks`` are places of these; -1 marks a copy, which is settled."""
     for part, texts in slices(batch.filter(batch["marks"].is_valid()) for batch in batches):
         words, first = texts.words()
-        marks, docs = part["marks"], _ids(part)
+        marks, docs = part["marks"], doc_ids(part)
         row = np.repeat(np.arange(len(docs)), marks.value_lengths().to_numpy())
         at = marks.flatten().to_numpy()
         copies = np.zeros(len(docs), bool)
         copies[row[at < 0]] = True
         copy = docs[copies]
-        yield _rows(mix(copy), copy, np.full(len(copy), -1), np.full(len(copy), SETTLED))
+        yield places(mix(copy), copy, np.full(len(copy), -1), np.full(len(copy), SETTLED))
         row, at = row[~copies[row]], at[~copies[row]]
         edge = np.zeros(len(words) + 1, np.int64)  # +1 where windows with the anchor begin to start, -1 after the last
         np.add.at(edge, first[row] + np.maximum(0, at - PERIOD + 1), 1)
@@ -116,14 +66,14 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = np.searchsorted(first, start, side="right") - 1
         start, row = (x[start + WINDOW <= first[row + 1]] for x in (start, row))
         keys, docs, at = run_hashes(words, start, start + WINDOW), docs[row], start - first[row]
-        yield _rows(keys, docs, at, np.where(_later(keys, docs, at), SETTLED, VOTES))
+        yield places(keys, docs, at, np.where(later(keys, docs, at), SETTLED, VOTES))
 
 
 def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, docs, at, flags = _read(batches)
+    keys, docs, at, flags = read_places(batches)
     found, votes = flags & SETTLED > 0, np.flatnonzero(flags & VOTES)
-    found[votes[_later(keys[votes], docs[votes], at[votes])]] = True
-    yield _found(docs[found], at[found])
+    found[votes[later(keys[votes], docs[votes], at[votes])]] = True
+    yield found_places(docs[found], at[found])
 
 
 def _kept(texts: Texts, cuts: pa.ListArray, layout: bool) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -163,12 +113,6 @@ def _cut(batches: Iterator[pa.RecordBatch], layout: bool) -> Iterator[pa.RecordB
         yield pa.record_batch([part["doc_id"], text, pa.array(n_words), pa.array(n_removed)], names=["doc_id", "kept_text", "n_words", "n_removed"])
 
 
-def _by_hash(rows: DataFrame, find: Callable, name: str) -> DataFrame:
-    """Bring equal hashes together, keep the places that ``find`` picks, and list them by document."""
-    found = rows.repartition("route").mapInArrow(find, "doc_id long, at int")
-    return found.groupBy("doc_id").agg(F.collect_list("at").alias(name))
-
-
 def remove_repeats(docs: DataFrame, layout: bool = False) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``kept_text``, ``n_words`` and ``n_removed``.
 
@@ -178,10 +122,10 @@ def remove_repeats(docs: DataFrame, layout: bool = False) -> DataFrame:
     as one document, and rows without an id keep all their words. Other columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    anchors = docs.where(F.col("doc_id").isNotNull()).mapInArrow(_anchors, _ROWS)
+    anchors = docs.where(F.col("doc_id").isNotNull()).mapInArrow(_anchors, PLACES)
     # Both joins are left joins, so that the texts are shuffled once and used twice.
-    marked = docs.join(_by_hash(anchors, _repeated_anchors, "marks"), "doc_id", "left")
-    cuts = _by_hash(marked.mapInArrow(_windows, _ROWS), _repeated_windows, "cuts")
+    marked = docs.join(by_hash(anchors, repeated_anchors, "marks"), "doc_id", "left")
+    cuts = by_hash(marked.mapInArrow(_windows, PLACES), _repeated_windows, "cuts")
     return docs.join(cuts, "doc_id", "left").mapInArrow(partial(_cut, layout=layout), "doc_id long, kept_text string, n_words long, n_removed long")
 
 

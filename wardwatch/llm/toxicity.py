@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm.flat import _BYTE_CODES, LOWER, Texts, run_hashes, slices
+from wardwatch.llm.flat import BYTE_CODES, LOWER, Texts, run_hashes, slices
 
 #: Feature weights: a fixed table, so the model's size does not depend on the data.
 BUCKETS = 1 << 18
@@ -45,7 +45,7 @@ class Chains:
 
 def _chains(texts: Texts) -> Chains:
     starts, ends, first = texts.split(NOT_LETTERS)
-    codes = _BYTE_CODES[LOWER[texts.data]]
+    codes = BYTE_CODES[LOWER[texts.data]]
     cuts = [ends, *(np.minimum(ends, starts + n) for n in BEGINNINGS)]
     features = np.stack([run_hashes(codes, starts, c) + np.uint64(i) for i, c in enumerate(cuts)], axis=1)
     n = len(starts)
