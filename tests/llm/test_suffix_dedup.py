@@ -27,13 +27,13 @@ def plain_scan(texts: dict[int, str | None]) -> dict[int, tuple[bytes, int, int,
 
 def test_common_prefixes_of_a_transform():
     rng = np.random.default_rng(2)
-    for n, letters, least in ((5, 2, 4), (300, 2, 9), (400, 3, 6), (300, 1, 7)):
+    for n, letters, least in ((5, 2, 8), (300, 2, 12), (400, 3, 20), (300, 1, 40)):
         symbols = np.append(rng.integers(1, letters + 1, n), 0).astype(np.int16)
         symbols[n // 2 : n // 2 + n // 4] = symbols[: n // 4]
-        order, last, fours = transform(symbols, least)
+        order, last, seeds = transform(symbols, least)
         rotations = [tuple(np.roll(symbols, -i)[:least]) for i in order]
         assert rotations == sorted(rotations)
-        assert parted(last, fours, 4, least).tolist() == [i == 0 or rotations[i] != rotations[i - 1] for i in range(n + 1)]
+        assert parted(last, seeds, least).tolist() == [i == 0 or rotations[i] != rotations[i - 1] for i in range(n + 1)]
 
 
 def test_equals_plain_scan(spark, monkeypatch):

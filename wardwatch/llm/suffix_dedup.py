@@ -27,9 +27,11 @@ from wardwatch.llm.repeats import PLACES, SETTLED, VOTES, WHOLE, by_hash, doc_id
 WINDOW = 100
 ANCHOR = 32
 #: Strings whose anchor lies up to so many bytes further in share a fragment; more, shorter parts spread common lines better.
-PART = 23
+PART = 35
+#: The search for common prefixes starts with all strings of so many bytes, which sorting has told apart by then.
+SEED = 8
 #: Fragments of so many bytes share a transform, or those of one route if they are more.
-TRANSFORM_BYTES = 1_000_000
+TRANSFORM_BYTES = 300_000
 _FRAGMENTS = "route long, doc_id long, at int, n int, bytes binary"
 _RUNS = "doc_id long, at int, n int"
 
@@ -48,37 +50,40 @@ def _order(high: np.ndarray, low: np.ndarray, bits: int) -> tuple[np.ndarray, np
 
 def transform(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of the rotations of ``symbols`` (0 to 256) sorted by at least ``depth`` symbols, the symbol before each, and
-    where a new string of four symbols begins."""
+    where a new string of ``SEED`` symbols begins."""
     n = len(symbols)
     pairs = symbols.astype(np.int64) << 9 | np.roll(symbols, -1)
     order, new = _order(pairs, np.roll(pairs, -2), 18)
-    fours, length, bits = new, 4, max(1, n.bit_length())
-    while length < depth and not new.all():
+    seeds, length, bits = new, 4, max(1, n.bit_length())
+    while length < max(depth, SEED) and not new.all():
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(new)
         order, new = _order(rank, np.roll(rank, -length), bits)
         length *= 2
-    return order, symbols[order - 1], fours
+        if length == SEED:
+            seeds = new
+    return order, symbols[order - 1], seeds
 
 
-def parted(last: np.ndarray, known: np.ndarray, length: int, least: int) -> np.ndarray:
+def parted(last: np.ndarray, known: np.ndarray, least: int) -> np.ndarray:
     """Which rows of a transform share fewer than ``least`` symbols with the row before.
 
-    ``last`` is the transform, ``known`` marks the rows that begin a new string of ``length`` symbols.
+    ``last`` is the transform, ``known`` marks the rows that begin a new string of ``SEED`` symbols.
     """
     n = len(last)
-    source = np.argsort(last, kind="stable")
-    target = np.empty(n, np.int64)  # the row of the suffix that is one symbol longer
-    target[source] = np.arange(n)
+    source = np.argsort(last, kind="stable").astype(np.int32)
+    target = np.empty(n, np.int32)  # the row of the suffix that is one symbol longer
+    target[source] = np.arange(n, dtype=np.int32)
     same = last[source[1:]] == last[source[:-1]]
-    before, after = np.full(n, -1), np.full(n, n)  # the neighbouring rows with the same symbol
+    before, after = np.full(n, -1, np.int32), np.full(n, n, np.int32)  # the neighbouring rows with the same symbol
     before[source[1:][same]] = source[:-1][same]
     after[source[:-1][same]] = source[1:][same]
     found = known.copy()
-    start = np.flatnonzero(found)
-    size = np.diff(start, append=n)
-    for _ in range(length, least):
-        rows = np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
+    start = np.flatnonzero(found).astype(np.int32)
+    size = np.diff(start, append=np.int32(n))
+    for _ in range(SEED, least):
+        ends = np.cumsum(size, dtype=np.int32)
+        rows = np.arange(ends[-1], dtype=np.int32) + np.repeat(start - (ends - size), size)
         first = np.sort(target[rows[before[rows] < np.repeat(start, size)]])
         end = np.sort(target[rows[after[rows] >= np.repeat(start + size, size)]]) + 1
         new = ~found[first]
@@ -152,6 +157,10 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         route = run_hashes(codes, core, core + WINDOW - PART + 1)
         size = n + WINDOW - 1
         copy = later(run_hashes(codes, start, start + size), docs[row], start - texts.offsets[row])
+        joined = copy[1:] & copy[:-1] & (start[1:] == start[:-1] + n[:-1]) & (row[1:] == row[:-1])
+        head = np.flatnonzero(np.append(True, ~joined)[: len(start)])  # settled neighbours make one row
+        n = np.add.reduceat(n, head) if len(head) else n
+        start, row, route, size, copy = (x[head] for x in (start, row, route, size, copy))
         sizes = np.where(copy, 0, size)
         whole = np.flatnonzero(copies)
         sent = binaries(gather(texts.data, start, sizes), sizes, kind)
@@ -200,8 +209,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settled = rows["bytes"].is_null()
         done = rows.filter(settled)
         yield _runs(*(done[c].to_numpy() for c in ("doc_id", "at", "n")))
-        rows = rows.filter(pc.invert(settled)).combine_chunks()
-        if len(rows) < 2:
+        rows = rows.filter(pc.invert(settled))
+        route = rows["route"].to_numpy()
+        new = np.diff(route, prepend=~route[:1], append=~route[-1:]) != 0
+        rows = rows.filter(pa.array(~(new[:-1] & new[1:]))).combine_chunks()  # a fragment alone on its route is unique
+        if not len(rows):
             continue
         docs, at, n = (rows[c].to_numpy().astype(np.int64) for c in ("doc_id", "at", "n"))
         texts = Texts(rows["bytes"].chunk(0))
@@ -209,9 +221,9 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols = np.zeros(len(texts.data) + len(rows), np.int16)
         symbols[np.arange(len(texts.data)) + np.repeat(np.arange(len(rows)), np.diff(texts.offsets))] = texts.data.astype(np.int16) + 1
 
-        order, last, fours = transform(symbols, WINDOW)
+        order, last, seeds = transform(symbols, WINDOW)
         string = np.empty(len(symbols), np.int64)
-        string[order] = np.cumsum(parted(last, fours, 4, WINDOW))
+        string[order] = np.cumsum(parted(last, seeds, WINDOW))
         row = np.repeat(np.arange(len(rows)), n)
         place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         again = np.flatnonzero(later(string[first[row] + place], docs[row], at[row] + place))
