@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from wardwatch.llm.decontamination import _in_order, find_leaks
+from wardwatch.llm.decontamination import _in_order, _places, find_leaks
 
 import numpy as np
 
@@ -16,7 +16,9 @@ def test_longest_common_subsequence():
         a, b = ([rng.randrange(4) for _ in range(rng.randint(1, 8))] for _ in range(2))
         parts = {c for n in range(len(b) + 1) for c in itertools.combinations(b, n)}
         want = max(n for n in range(len(a) + 1) for c in itertools.combinations(a, n) if c in parts)
-        assert _in_order(np.array(a), np.array(b)) == want
+        for least in (0, 0.6):
+            found = _in_order(_places(np.array(a)), len(a), list(b), least)
+            assert found == want or (found == 0 and want < least * len(a))
 
 
 def test_finds_planted_items(spark):

@@ -95,19 +95,29 @@ def _sketch(batches: Iterator[pa.RecordBatch], space: Space, weights: np.ndarray
     yield pa.record_batch([pa.array(np.arange(n)), *(pa.array(c.astype(float)) for c in total[:-1].T)], names=["word", *(f"c{i}" for i in range(DIMENSIONS))])
 
 
-def _in_order(item: np.ndarray, text: np.ndarray) -> int:
-    """Length of the longest common subsequence, all of an item's words at once as the bits of a number."""
+def _places(item: np.ndarray) -> dict[int, int]:
+    """Where each word stands in an item, as the bits of a number."""
     places: dict[int, int] = {}
     for i, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << i
-    full = free = (1 << len(item)) - 1
-    for word in text.tolist():
-        if hit := free & places.get(word, 0):
+    return places
+
+
+def _in_order(places: dict[int, int], size: int, text: list[int], least: float) -> int:
+    """Length of the longest common subsequence of a text and an item of ``size`` words, all of these at once as bits; 0
+    where so few words are the item's that the length is below ``least`` of its size."""
+    hits = [places[word] for word in text if word in places]
+    if len(hits) / max(size, 1) < least:
+        return 0
+    full = free = (1 << size) - 1
+    for places_of_word in hits:
+        if hit := free & places_of_word:
             free = ((free + hit) | (free - hit)) & full
-    return len(item) - free.bit_count()
+    return size - free.bit_count()
 
 
 def _search(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[pa.RecordBatch]:
+    places = [_places(item) for item in space.words]
     for part, texts in slices(batches):
         words, first, start, text = _blocks(texts, space)
         near = _passages(space.look_up(words), space.vectors, start, text)
@@ -116,11 +126,11 @@ def _search(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[pa.Reco
         for block, item in zip(*np.nonzero(near @ space.items.T >= NEAR), strict=True):
             wanted, row = space.words[item], text[block]
             a = max(first[row], start[block] - len(wanted))
-            region = words[a : min(first[row + 1], start[block] + 2 * BLOCK + len(wanted))]
-            found = _in_order(wanted, region) / len(wanted)
+            region = words[a : min(first[row + 1], start[block] + 2 * BLOCK + len(wanted))].tolist()
+            found = _in_order(places[item], len(wanted), region, WITH_END) / len(wanted)
             if found >= WITH_END:
                 end = wanted[-max(1, len(wanted) // 4) :]
-                if found >= WITHOUT_END or _in_order(end, region) >= 0.75 * len(end):
+                if found >= WITHOUT_END or _in_order(_places(end), len(end), region, 0) >= 0.75 * len(end):
                     new = (found, float(near[block] @ space.items[item]), int(a - first[row]))
                     best[row, item] = max(best.get((row, item), new), new)
         rows, items = (np.array([k[i] for k in best], np.int64) for i in (0, 1))
