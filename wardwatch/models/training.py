@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +58,13 @@ class ModelStore:
 
 
 def default_store(spark: SparkSession, source: str, params: EnsembleParams) -> ModelStore:
-    """The store for models trained on ``source`` with ``params``, under the shared folder."""
-    digest = hashlib.sha1(f"{os.path.abspath(source)}|{params}|{MODEL_FORMAT}".encode()).hexdigest()[:16]
+    """The store for models trained on ``source`` with ``params``, under the shared folder.
+
+    Its name covers the path, size and modification time of each file, so a replaced training file gets new models.
+    """
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    files = spark.read.format("binaryFile").load(source).agg(F.count("*"), F.sum(file)).first()
+    digest = hashlib.sha1(f"{files[0]} {files[1]}|{params}|{MODEL_FORMAT}".encode()).hexdigest()[:16]
     return ModelStore(shared_dir(spark, "wardwatch-models", digest))
 
 
