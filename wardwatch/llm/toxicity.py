@@ -8,7 +8,7 @@ logistic function of the marginals' maximum and sum gives the document's score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,7 +43,8 @@ class Chains:
     sizes: np.ndarray
 
 
-def _chains(texts: Texts) -> Chains:
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's start, end and features, each text's first word, and the words that begin a chain."""
     starts, ends, first = texts.split(NOT_LETTERS)
     codes = BYTE_CODES[LOWER[texts.data]]
     cuts = [ends, *(np.minimum(ends, starts + n) for n in BEGINNINGS)]
@@ -56,7 +57,17 @@ def _chains(texts: Texts) -> Chains:
         begins[1:] |= stops[starts[1:]] > stops[ends[:-1]]
         place = np.arange(n) - np.maximum.accumulate(np.where(begins, np.arange(n), 0))
         begins |= place % LONGEST_CHAIN == 0
-    heads = np.flatnonzero(begins)
+    return starts, ends, features, first, np.flatnonzero(begins)
+
+
+def _chains(parts: Iterable[Texts]) -> Chains:
+    """Chains of texts that come in parts; only the words' facts of all parts are held together, not the texts'."""
+    found = [_words(texts) for texts in parts]
+    at = np.cumsum([0, *(len(starts) for starts, *_ in found)])
+    starts, ends, features = (np.concatenate([part[i] for part in found]) for i in range(3))
+    first = np.concatenate([*(part[3][:-1] + a for part, a in zip(found, at, strict=False)), at[-1:]])
+    heads = np.concatenate([part[4] + a for part, a in zip(found, at, strict=False)])
+    n = len(starts)
     lengths = np.diff(heads, append=n)
     longest = np.argsort(-lengths, kind="stable")
     sizes = len(heads) - np.searchsorted(np.sort(lengths), np.arange(1, lengths.max(initial=0) + 1))
@@ -148,9 +159,10 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 40) -> ToxicityM
     """Train on labelled texts; copies among them count once. Without toxic texts, every score is near 0."""
     rows = dict(zip(texts, toxic, strict=True))
     bad = np.array(list(rows.values()), bool)
-    chains = _chains(Texts(pa.array(list(rows), pa.string())))
+    column = pa.record_batch([pa.array(list(rows), pa.string())], names=["text"])
+    chains = _chains([texts for _, texts in slices([column])] or [Texts(column["text"])])
     labels = _word_labels(chains, bad)[chains.order]
-    buckets = (chains.features[chains.order] % BUCKETS).astype(np.int64)
+    buckets = [(feature[chains.order] % BUCKETS).astype(np.int32) for feature in chains.features.T]
     at = np.concatenate([[0], np.cumsum(chains.sizes)]).astype(np.int64)
     later = np.concatenate([np.arange(a, a + n) for a, n in zip(at[1:], chains.sizes[1:], strict=False)] or [at[:0]])
     earlier = later - np.repeat(chains.sizes[:-1], chains.sizes[1:])
@@ -160,14 +172,16 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 40) -> ToxicityM
 
     def gradient(x: np.ndarray) -> np.ndarray:
         moves = x[BUCKETS + 1 :].reshape(2, 2)
-        unary = x[buckets].sum(axis=1) + x[BUCKETS]
+        unary = sum(x[b] for b in buckets) + x[BUCKETS]
         left, right = _forward_backward(unary, moves, chains.sizes)
         over = _sigmoid(left + right) - labels
-        out = np.bincount(buckets.ravel(), np.repeat(over, buckets.shape[1]), BUCKETS) * scale
+        out = sum(np.bincount(b, over, BUCKETS) for b in buckets) * scale
         ahead = unary[later] + right[later]
         joint = np.stack([np.full(len(later), moves[0, 0]), moves[0, 1] + ahead, left[earlier] + moves[1, 0], left[earlier] + moves[1, 1] + ahead])
-        joint = np.exp(joint - joint.max(axis=0, initial=-np.inf))
-        expected = (joint / joint.sum(axis=0)).sum(axis=1)
+        joint -= joint.max(axis=0, initial=-np.inf)
+        np.exp(joint, out=joint)
+        joint /= joint.sum(axis=0)
+        expected = joint.sum(axis=1)
         return np.concatenate([out, [over.sum() * scale], (expected - seen.ravel()) * scale]) + 1e-4 * x
 
     start = np.zeros(BUCKETS + 5)
@@ -181,7 +195,7 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 40) -> ToxicityM
 
 def _tag(batches: Iterator[pa.RecordBatch], text: str, model: ToxicityModel, spans: bool) -> Iterator[pa.RecordBatch]:
     for part, texts in slices(batches, text):
-        chains = _chains(texts)
+        chains = _chains([texts])
         marginals = model.marginals(chains)
         columns = [*part.columns, pa.array(model.scores(_facts(marginals, chains.texts)))]
         if spans:
