@@ -11,6 +11,8 @@ from wardwatch.config import DEFAULT_WARD, VALID_RANGES, VITALS
 from wardwatch.functions.parsing import normalize_number_text, number_kind, parse_number, strip_ws
 from wardwatch.operators import sequence
 
+UID_MISSING = "patient_uid:missing"
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request id; resent requests are exact copies.
@@ -77,19 +79,24 @@ def validate_uid(requests: DataFrame) -> DataFrame:
     )
 
 
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Distinct requests with their ``errors``: a missing uid (``UID_MISSING``) first, then those of the vitals."""
+    uid = strip_ws(F.col("patient_uid"))
+    errs = vital_errors(normalized=True)
+    uid_err = F.when(F.coalesce(uid == "", F.lit(True)), F.array(F.lit(UID_MISSING))).otherwise(
+        F.array().cast("array<string>")
+    )
+    normed = with_normalized_vitals(distinct_requests(requests))
+    return normed.withColumn("errors", F.concat(uid_err, errs)).drop(*[f"_n_{v}" for v in VALID_RANGES])
+
+
 def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid and quarantined distinct requests; the quarantined ones carry their ``errors``.
 
     A request is valid when its trimmed uid is non-empty and every vital is
     present, numeric and in range.
     """
-    uid = strip_ws(F.col("patient_uid"))
-    errs = vital_errors(normalized=True)
-    uid_err = F.when(F.coalesce(uid == "", F.lit(True)), F.array(F.lit("patient_uid:missing"))).otherwise(
-        F.array().cast("array<string>")
-    )
-    normed = with_normalized_vitals(distinct_requests(requests))
-    checked = normed.withColumn("errors", F.concat(uid_err, errs)).drop(*[f"_n_{v}" for v in VALID_RANGES])
+    checked = check_requests(requests)
     valid = checked.where(F.size("errors") == 0).drop("errors")
     quarantined = checked.where(F.size("errors") > 0)
     return valid, quarantined

@@ -180,10 +180,11 @@ def upsert_patients(patients: DataFrame, requests: DataFrame) -> DataFrame:
         ["patient_uid", "user_id"], "left_anti",
     )
     top = patients.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    # Uids share prefixes and tenants differ in size; a hash deals new patients evenly over 4096 buckets.
     numbered = bucketed_row_number(
-        fresh.withColumn("_all", F.lit(0)), ["_all"],
-        [F.col("user_id").asc(), F.col("patient_uid").asc()],
-        [F.col("user_id"), F.substring("patient_uid", 1, 3)], out="_n",
+        fresh.withColumn("_all", F.lit(0)).withColumn("_h", F.xxhash64("user_id", "patient_uid")), ["_all"],
+        [F.col("_h").asc(), F.col("user_id").asc(), F.col("patient_uid").asc()],
+        [F.shiftright("_h", 52)], out="_n",
     )
     new_rows = numbered.crossJoin(F.broadcast(top)).select(
         (F.col("_top") + F.col("_n")).cast("bigint").alias("id"), "patient_uid",

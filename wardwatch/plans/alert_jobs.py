@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.config import DEFAULT_AS_OF
 from wardwatch.operators import alerts
-from wardwatch.operators.alerts import disease_history
 from wardwatch.operators.reshape import unpivot_risks
+from wardwatch.plans.logs import job_folder, log_smart_alerts, log_tiered_alerts, record_escalations
 from wardwatch.sources.tables import Tables
 
 
-def tiered_alerts(spark: SparkSession, base: str) -> DataFrame:
+def tiered_alerts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """All tiered alerts; those not logged yet are appended to ``tiered_alerts`` under ``out_dir``."""
     t = Tables(spark, base)
-    return alerts.tiered_alerts(t.risk_scores, t.staff_roster)
+    out_dir = job_folder(spark, out_dir, "tiered-alerts")
+    found = alerts.tiered_alerts(t.risk_scores, t.staff_roster).checkpoint()
+    log_tiered_alerts(found, os.path.join(out_dir, "tiered_alerts"))
+    return found
 
 
-def smart_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.smart_alerts(Tables(spark, base).risk_scores)
+def smart_alerts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """All smart alerts; new ones are appended to ``smart_alerts`` and their messages to ``outbox`` under ``out_dir``."""
+    t = Tables(spark, base)
+    out_dir = job_folder(spark, out_dir, "smart-alerts")
+    found = alerts.smart_alerts(t.risk_scores).checkpoint()
+    log_smart_alerts(found, alerts.notification_outbox(found, t.patients), os.path.join(out_dir, "smart_alerts"),
+                     os.path.join(out_dir, "outbox"))
+    return found
 
 
 def risk_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -52,10 +64,16 @@ def alert_worklist(spark: SparkSession, base: str) -> DataFrame:
     return alerts.alert_worklist(tiered, t.acknowledgements, risks, t.patients)
 
 
-def escalate_alerts(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def escalate_alerts(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """Which smart alerts waited too long; each is recorded once in ``escalations`` under ``out_dir``."""
     t = Tables(spark, base)
     risks = t.risk_scores
-    return alerts.escalate_alerts(alerts.smart_alerts(risks), t.patients, t.acknowledgements, risks, as_of)
+    out_dir = job_folder(spark, out_dir, "escalations")
+    found = alerts.escalate_alerts(alerts.smart_alerts(risks), t.patients, t.acknowledgements, risks,
+                                   as_of).checkpoint()
+    record_escalations(found, os.path.join(out_dir, "escalations"))
+    return found
 
 
 def recent_smart_alerts(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
@@ -96,10 +114,6 @@ def risk_episodes(spark: SparkSession, base: str) -> DataFrame:
     return alerts.risk_episodes(Tables(spark, base).risk_scores)
 
 
-def history(spark: SparkSession, base: str) -> DataFrame:
-    return disease_history(Tables(spark, base).risk_scores)
-
-
 # SQL (DuckDB dialect) stating what each alert job computes, over tables registered as views under their names.
 
 LONG_RISKS_SQL = """

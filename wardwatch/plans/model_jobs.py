@@ -22,8 +22,8 @@ from wardwatch.models.scaling import fit_scaler, scale_columns
 from wardwatch.models.split import stratified_split as split_rows
 from wardwatch.operators.prepare import forward_fill as ffill, impute_vitals as impute
 from wardwatch.operators.reshape import align_features as align_features_frame
-from wardwatch.plans.assess import assess
-from wardwatch.plans.logs import write_scored_file
+from wardwatch.plans.assess import assess, write_assessment
+from wardwatch.plans.logs import job_folder, write_scored_file
 from wardwatch.session import fresh_dir
 from wardwatch.sources.tables import Tables, table_path
 
@@ -187,13 +187,19 @@ def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return before.join(after, "row_no", "inner")
 
 
-def assess_patients(spark: SparkSession, base: str) -> DataFrame:
-    """Validated, scored assessments of every distinct valid request."""
+def assess_patients(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Scored assessments of every distinct valid request.
+
+    Under ``out_dir`` go the quarantined requests, the updated registry, the four logs and both kinds of alert.
+    """
+    out_dir = job_folder(spark, out_dir, "assessments")
     t = Tables(spark, base)
     tv, src = _training(spark, base)
     sepsis = _sepsis(spark, base)
     diseases = T.disease_models(spark, tv, src, PARAMS)
-    return assess(t.assessments, t.patients, sepsis, diseases, t.staff_roster, t.risk_scores).scored
+    result = assess(t.assessments, t.patients, sepsis, diseases, t.staff_roster, t.risk_scores)
+    write_assessment(result, out_dir)
+    return result.scored
 
 
 # SQL (DuckDB dialect) stating what each deterministic model-preparation job computes.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardwatch.operators import prepare
+from wardwatch.plans.logs import job_folder, write_validation
 from wardwatch.sources.tables import Tables
 
 
@@ -12,8 +14,17 @@ def parse_assessments(spark: SparkSession, base: str) -> DataFrame:
     return prepare.parse_assessments(Tables(spark, base).assessments)
 
 
-def validate_vitals(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.validate_vitals(Tables(spark, base).assessments)
+def validate_vitals(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every request's vital errors; requests go to ``valid`` or, with their errors, ``quarantined`` under ``out_dir``.
+
+    A request without a patient uid is quarantined too, though its vitals may be valid.
+    """
+    out_dir = job_folder(spark, out_dir, "validation")
+    checked = prepare.check_requests(Tables(spark, base).assessments).checkpoint()
+    write_validation(checked.where(F.size("errors") == 0).drop("errors"), checked.where(F.size("errors") > 0), out_dir)
+    return checked.select("id", "user_id", F.array_remove("errors", prepare.UID_MISSING).alias("errors")).withColumn(
+        "valid", F.size("errors") == 0
+    )
 
 
 def validate_uid(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from wardwatch.operators import alerts, intents, quality, registry
 from wardwatch.operators.prepare import split_requests
 from wardwatch.operators.reshape import unpivot_risks as unpivot
 from wardwatch.operators.treatment import treatment_plan as plan
+from wardwatch.plans import logs
+from wardwatch.sources.sinks import write_next_snapshot
 from wardwatch.sources.tables import Tables, tenant_scan as scan_tenant
 
 
@@ -24,10 +28,11 @@ def orphan_records(spark: SparkSession, base: str) -> DataFrame:
     return registry.orphan_records({"risk_scores": t.risk_scores, "vital_logs": t.vital_logs}, t.patients)
 
 
-def purge_cohort(spark: SparkSession, base: str, ward: str = "Maternity") -> DataFrame:
+def purge_cohort(spark: SparkSession, base: str, ward: str = "Maternity", out_dir: str | None = None) -> DataFrame:
+    """The readings left once a ward's patients are removed; both tables are written as new snapshots under ``out_dir``."""
     t = Tables(spark, base)
-    _, remaining = registry.purge_cohort(t.patients, t.risk_scores, ward)
-    return remaining
+    kept, remaining = registry.purge_cohort(t.patients, t.risk_scores, ward)
+    return logs.write_purge(kept, remaining, logs.job_folder(spark, out_dir, "purge"))[1]
 
 
 def patients_per_tenant(spark: SparkSession, base: str) -> DataFrame:
@@ -49,9 +54,13 @@ def patient_history(spark: SparkSession, base: str, patient_uid: str | None = No
     return registry.patient_history(t.patients, t.risk_scores, t.vital_logs, patient_uid)
 
 
-def long_predictions(spark: SparkSession, base: str) -> DataFrame:
+def long_predictions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """All predictions in long form; new ones are appended to ``long_log`` under ``out_dir``, by UTC date."""
     t = Tables(spark, base)
-    return registry.long_predictions(t.risk_scores, t.patients)
+    out_dir = logs.job_folder(spark, out_dir, "long-predictions")
+    found = registry.long_predictions(t.risk_scores, t.patients).checkpoint()
+    logs.log_long_predictions(found, os.path.join(out_dir, "long_log"))
+    return found
 
 
 def active_monitoring(spark: SparkSession, base: str) -> DataFrame:
@@ -64,11 +73,13 @@ def live_feed(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     return registry.live_feed(registry.long_predictions(t.risk_scores, t.patients), k)
 
 
-def upsert_patients(spark: SparkSession, base: str) -> DataFrame:
+def upsert_patients(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The registry after all valid requests, written as a new snapshot in ``registry`` under ``out_dir``."""
     t = Tables(spark, base)
     valid, _ = split_requests(t.assessments)
     req = valid.select("id", "user_id", strip_ws(F.col("patient_uid")).alias("patient_uid"), "ward", "received_at")
-    return registry.upsert_patients(t.patients, req)
+    folder = os.path.join(logs.job_folder(spark, out_dir, "registry"), "registry")
+    return write_next_snapshot(registry.upsert_patients(t.patients, req), folder)
 
 
 def tenant_scan(spark: SparkSession, base: str, tenant: int | None = None) -> DataFrame:
@@ -91,8 +102,12 @@ def feed_level(spark: SparkSession, base: str) -> DataFrame:
     return long.select("reading_id", "disease_type", "risk_score", rules.feed_level("risk_score").alias("feed_level"))
 
 
-def treatment_plan(spark: SparkSession, base: str, scale: str = "percent") -> DataFrame:
-    return plan(Tables(spark, base).risk_scores, scale)
+def treatment_plan(spark: SparkSession, base: str, scale: str = "percent", out_dir: str | None = None) -> DataFrame:
+    """The treatment of every reading; new ones are appended to ``treatment_log`` under ``out_dir``."""
+    out_dir = logs.job_folder(spark, out_dir, "treatments")
+    found = plan(Tables(spark, base).risk_scores, scale).checkpoint()
+    logs.log_treatments(found, os.path.join(out_dir, "treatment_log"))
+    return found
 
 
 def integrity_report(spark: SparkSession, base: str) -> DataFrame:

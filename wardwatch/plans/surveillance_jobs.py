@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from wardwatch.config import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_TODAY
 from wardwatch.functions.times import to_date_value
 from wardwatch.operators import surveillance as S
+from wardwatch.plans.logs import job_folder, log_forecasts, log_outbreaks
 from wardwatch.sources.tables import Tables
 
 
@@ -24,10 +26,14 @@ def critical_census(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF)
 
 
 def icu_capacity_forecast(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
-                          scenario: str = "Normal") -> DataFrame:
+                          scenario: str = "Normal", out_dir: str | None = None) -> DataFrame:
+    """Each tenant's forecast; one not logged yet is appended to ``forecasts`` under ``out_dir``."""
     t = Tables(spark, base)
+    out_dir = job_folder(spark, out_dir, "forecasts")
     census = S.critical_census(t.risk_scores, t.patients, t.accounts, as_of)
-    return S.icu_forecast(census, scenario)
+    found = S.icu_forecast(census, scenario).checkpoint()
+    log_forecasts(found, os.path.join(out_dir, "forecasts"), as_of)
+    return found
 
 
 def icu_demand_trend(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -82,14 +88,21 @@ def epidemic_report(spark: SparkSession, base: str, today: str = DEFAULT_TODAY,
     return S.epidemic_report(daily, wards, recent, t.accounts)
 
 
-def epidemic_surveillance(spark: SparkSession, base: str, today: str = DEFAULT_TODAY) -> DataFrame:
-    """Today's new outbreak spikes per tenant and disease, not yet logged for that ward and day."""
+def epidemic_surveillance(spark: SparkSession, base: str, today: str = DEFAULT_TODAY,
+                          out_dir: str | None = None) -> DataFrame:
+    """Today's outbreak spikes per tenant and disease that the given alerts lack for that ward and day.
+
+    Under ``out_dir``, spikes are appended to ``outbreaks`` and notices to ``outbox``, once each.
+    """
     t = Tables(spark, base)
+    out_dir = job_folder(spark, out_dir, "outbreaks")
     found = S.dedupe_outbreaks(_detect(t, today, today), t.outbreak_alerts)
-    return found.select(
+    found = found.select(
         "user_id", "disease_type", F.col("day").alias("alert_date"), F.col("today_cases").cast("int"),
         F.col("yesterday_cases").cast("int"), "target_ward", "notification_status",
-    )
+    ).checkpoint()
+    log_outbreaks(found, os.path.join(out_dir, "outbreaks"), os.path.join(out_dir, "outbox"))
+    return found
 
 
 # SQL (DuckDB dialect) stating what each surveillance job computes with its default parameters.

@@ -59,6 +59,15 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_next_snapshot(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the next version (v1, v2, ...) under ``folder`` and return the stored rows."""
+    version = 1
+    while path_exists(df.sparkSession, f"{folder}/v{version}"):
+        version += 1
+    write_snapshot(df, f"{folder}/v{version}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/v{version}")
+
+
 def export(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` to ``path`` in Parquet, CSV or JSON, replacing what was there."""
     if fmt not in ("parquet", "csv", "json"):
