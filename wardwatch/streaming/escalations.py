@@ -4,11 +4,13 @@ Input is the reading stream and the acknowledgement stream, merged into one
 query. Each micro-batch stores its readings and acknowledgements, recomputes
 the smart alerts of the patients it touched from their stored, time-ordered
 readings (so a reading that arrives late still takes its place in the
-history), records the current alert list, advances an event-time clock to
-the latest time seen, and escalates every alert whose deadline (ts + 120 s)
-has passed the clock with no counting acknowledgement in [ts, ts + 120 s].
+history), records the current alert list, advances an event-time clock, and
+escalates every alert whose deadline (ts + 120 s) has passed the clock with no
+counting acknowledgement in [ts, ts + 120 s]. The clock is the newest time that
+both streams have reached, so an acknowledgement may trail its alert.
 Escalations are appended keyed by (reading, disease), so none repeats, also
-after a restart. When the input is quiet, ``escalate_due`` with a later clock
+after a restart; ``current_escalations`` leaves out those that a still later
+acknowledgement or reading made void. When the input is quiet, ``escalate_due`` with a later clock
 plays the role of a heartbeat.
 """
 
@@ -44,6 +46,32 @@ def current_alerts(spark: SparkSession, out_dir: str, days=None) -> DataFrame:
     return latest.select(*ALERT_COLS)
 
 
+def _unanswered(spark: SparkSession, out_dir: str, alerts: DataFrame, days=None) -> DataFrame:
+    """Alerts that no stored acknowledgement answers before their deadline."""
+    acks_path = os.path.join(out_dir, "acks")
+    if not path_exists(spark, acks_path):
+        return alerts
+    # An acknowledgement within 120 s of an alert falls on the alert's day or the next one.
+    ack_days = None if days is None else sorted(set(days) | {d + dt.timedelta(days=1) for d in days})
+    acks = counting_acks(_days(spark.read.parquet(acks_path), ack_days).drop("day"),
+                         spark.read.parquet(os.path.join(out_dir, "readings")))
+    answered = F.col("acknowledged_at") <= F.col("ts") + F.expr(f"INTERVAL {ESCALATION_SECONDS} SECONDS")
+    return closing_acks(alerts, acks).where(~F.coalesce(answered, F.lit(False))).select(*ALERT_COLS)
+
+
+def current_escalations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Recorded escalations whose alert still stands and is still unanswered, given all input stored so far."""
+    path = os.path.join(out_dir, "escalations")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "reading_id long, disease_type string, user_id long, patient_id long, "
+                                         "alert_level string, ts timestamp, escalate_at timestamp")
+    recorded = spark.read.parquet(path).select("reading_id", "disease_type")
+    alerts = current_alerts(spark, out_dir).join(recorded, ["reading_id", "disease_type"], "left_semi")
+    return _unanswered(spark, out_dir, alerts).select(
+        *ALERT_COLS, (F.col("ts") + F.expr(f"INTERVAL {ESCALATION_SECONDS} SECONDS")).alias("escalate_at")
+    )
+
+
 def escalate_due(spark: SparkSession, out_dir: str, patients: DataFrame, clock, days=None) -> int:
     """Escalate every current alert whose deadline is at or before ``clock`` (a Column, or None for all).
 
@@ -62,17 +90,7 @@ def escalate_due(spark: SparkSession, out_dir: str, patients: DataFrame, clock,
         alerts = alerts.where(deadline <= clock)
     registered = patients.where(F.col("id").isNotNull()).select(F.col("id").alias("patient_id")).distinct()
     alerts = alerts.join(registered, "patient_id", "left_semi")
-    acks_path = os.path.join(out_dir, "acks")
-    if path_exists(spark, acks_path):
-        # An acknowledgement within 120 s of an alert falls on the alert's day or the next one.
-        ack_days = None if days is None else sorted(set(days) | {d + dt.timedelta(days=1) for d in days})
-        acks = counting_acks(_days(spark.read.parquet(acks_path), ack_days).drop("day"),
-                             spark.read.parquet(os.path.join(out_dir, "readings")))
-        first = closing_acks(alerts, acks)
-        answered = F.col("acknowledged_at").isNotNull() & (F.col("acknowledged_at") <= deadline)
-        due = first.where(~answered).select(*ALERT_COLS)
-    else:
-        due = alerts
+    due = _unanswered(spark, out_dir, alerts, days)
     due = due.withColumn("escalate_at", deadline).withColumn("day", utc_date("ts"))
     stored = None if days is None else F.col("day").isin(list(days))
     return append_new(due, done, ["reading_id", "disease_type"], ["day"], stored_filter=stored).count()
@@ -100,6 +118,15 @@ def _record_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, batch_
     return [r.day for r in entries.select("day").distinct().collect()]
 
 
+def _clock(spark: SparkSession, path: str, batch_id: int) -> dt.datetime | None:
+    """The newest time that both streams had reached after a batch; None while one of them has brought nothing."""
+    if not path_exists(spark, path):
+        return None
+    seen = spark.read.parquet(path).where(F.col("batch_id") <= batch_id).groupBy("kind").agg(F.max("newest").alias("t"))
+    times = [r.t for r in seen.collect() if r.t is not None]
+    return min(times) if len(times) == 2 else None
+
+
 def start_escalation_stream(readings: DataFrame, acks: DataFrame, patients: DataFrame, out_dir: str,
                             checkpoint: str):
     """Merge the reading and acknowledgement streams and escalate in each micro-batch."""
@@ -124,15 +151,12 @@ def start_escalation_stream(readings: DataFrame, acks: DataFrame, patients: Data
         append_new(new_acks.withColumn("day", utc_date("ts")), os.path.join(out_dir, "acks"), ["id"], ["day"])
         touched = new_readings.where(F.col("user_id").isNotNull()).select("user_id", "patient_id").distinct()
         changed_days = _record_alerts(spark, out_dir, touched, batch_id) if not touched.isEmpty() else []
-        latest = batch.agg(F.max("ts")).first()[0]
         clock_path = os.path.join(out_dir, "clock")
-        prev = None
-        if path_exists(spark, clock_path):
-            prev = spark.read.parquet(clock_path).where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0]
-            latest = max(x for x in (latest, prev) if x is not None) if (latest or prev) else None
+        newest = batch.groupBy("kind").agg(F.max("ts").alias("newest")).withColumn("batch_id", F.lit(batch_id))
+        (newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(clock_path))
+        prev, latest = _clock(spark, clock_path, batch_id - 1), _clock(spark, clock_path, batch_id)
         if latest is not None:
-            (spark.createDataFrame([(batch_id, latest)], "batch_id long, clock timestamp").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(clock_path))
             if prev is None:
                 days = None
             else:
@@ -159,8 +183,4 @@ def stream_escalations(spark: SparkSession, base: str, out_dir: str | None = Non
     run_available(q)
     # All input is processed: no acknowledgement can still arrive, so every open window is complete.
     escalate_due(spark, out_dir, t.patients, None)
-    path = os.path.join(out_dir, "escalations")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "reading_id long, disease_type string, user_id long, patient_id long, "
-                                         "alert_level string, ts timestamp, escalate_at timestamp")
-    return spark.read.parquet(path).drop("day")
+    return current_escalations(spark, out_dir)
