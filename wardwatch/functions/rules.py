@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardwatch.config import CASE_THRESHOLD, ROLE_FALLBACKS, TREATMENT_PROTOCOLS
+from wardwatch.config import CASE_THRESHOLD, TREATMENT_PROTOCOLS
 
 
 def _c(col: Column | str) -> Column:
@@ -60,15 +60,6 @@ def alert_role(risk: Column | str) -> Column:
     )
 
 
-def staff_for_role(role: Column | str, roster: dict[str, str]) -> Column:
-    """Staff name for an alert role from a small roster mapping, with the standard fallbacks."""
-    r = _c(role)
-    expr = F.lit(None).cast("string")
-    for name in ROLE_FALLBACKS:
-        expr = F.when(r == name, F.lit(roster.get(name, ROLE_FALLBACKS[name]))).otherwise(expr)
-    return expr
-
-
 def is_case(risk: Column | str) -> Column:
     """A case is a risk strictly above 80; null is no case."""
     return F.coalesce(_c(risk) > CASE_THRESHOLD, F.lit(False))

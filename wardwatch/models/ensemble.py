@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import dataclasses
 import json
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -124,7 +123,3 @@ def fit_ensemble(
     ens.metrics = {k: float(m[k]) for k in ("accuracy", "precision", "recall", "f1")}
     ens.metrics.update({"n_train": float(n_train), "n_test": float(m["tp"] + m["fp"] + m["tn"] + m["fn"])})
     return ens, scored
-
-
-def ceil_test(n: int, fraction: float = 0.2) -> int:
-    return math.ceil(n * fraction - 1e-9)

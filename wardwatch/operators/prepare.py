@@ -137,8 +137,3 @@ def impute_vitals(
         *[F.coalesce(F.col(c), F.col(f"_mean_{c}"), *tail).alias(c) if c in columns else F.col(c)
           for c in filled.columns]
     )
-
-
-def column_means(df: DataFrame, columns: Sequence[str] = VITALS) -> DataFrame:
-    """One-row frame of column means (NaN excluded), to pass as fitted ``means``."""
-    return df.agg(*[F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in columns])

@@ -70,41 +70,6 @@ def _whole_row(df: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in df.columns])
 
 
-def keys_not_nullable(df: DataFrame, keys: Sequence[str]) -> bool:
-    fields = {f.name: f for f in df.schema.fields}
-    return all(not fields[k].nullable for k in keys)
-
-
-def previous_value(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    bucket: Column,
-    out: str = "previous",
-) -> DataFrame:
-    """Add ``out``: the ``value`` of the row just before each row of its key, in ``order``.
-
-    ``bucket`` must be monotone in ``order`` within a key (for example the UTC
-    day of ``ts`` when ordering by ``(ts, id)``). The first row of a key gets
-    null. Order keys are assumed unique within a key.
-    """
-    order = list(order)
-    staged, kcols = _encode_keys(df.withColumn(_B, bucket), keys)
-    w = Window.partitionBy(*kcols, _B).orderBy(*order)
-    local = staged.withColumn("_seq_prev", F.lag(value).over(w)).withColumn("_seq_rn", F.row_number().over(w))
-    summary = local.groupBy(*kcols, _B).agg(F.max_by(_whole_row(local), F.col("_seq_rn")).alias("_seq_r")) \
-        .select(*kcols, _B, F.col(f"_seq_r.{value}").alias("_seq_last"))
-    carry = summary.select(
-        *kcols, _B, F.lag("_seq_last").over(Window.partitionBy(*kcols).orderBy(_B)).alias("_seq_carry")
-    )
-    joined = local.join(carry, [*kcols, _B], "left")
-    res = joined.withColumn(
-        out, F.when(F.col("_seq_rn") == 1, F.col("_seq_carry")).otherwise(F.col("_seq_prev"))
-    ).drop("_seq_prev", "_seq_rn", "_seq_carry", _B)
-    return _drop_encoded(res, kcols, keys)
-
-
 def forward_fill(
     df: DataFrame,
     columns: Sequence[str],
