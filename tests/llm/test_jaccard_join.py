@@ -51,6 +51,15 @@ def test_equals_all_pairs(spark, part, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_links_the_parts_of_a_block_that_its_first_document_left(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART", 6)
+    article = [f"w{i}" for i in range(120)]
+    texts = {0: " ".join([*article, *(f"x{i}" for i in range(600))])}  # quotes the article, but is no near copy of it
+    texts |= {i: " ".join([*article, f"y{i}"]) for i in range(1, 61)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in near_copies(docs).collect()} == {0: 0} | {i: 1 for i in range(1, 61)}
+
+
 def test_tree_join_equals_all_pairs():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 2**63, rng.integers(1, 300)).astype(np.uint64)) for _ in range(60)]

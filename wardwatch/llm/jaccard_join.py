@@ -238,10 +238,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .withColumn("so_far", F.sum("shared").over(by_doc.orderBy("shared", "block").rowsBetween(Window.unboundedPreceding, 0)))
         .where((F.col("total") >= least) & (2 * F.col("so_far") > least - 1)).select("doc_id", "block")
     )
-    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / PART).alias("parts"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # The document that names a block may have left it, so the smallest one still there is its first.
+    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / PART).alias("parts"), F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
     place = F.struct("block", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "parts")
     # The block's first document joins every part.
-    place = F.when(F.col("doc_id") == F.col("block"), F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct("block", p.alias("part"), "parts"))).otherwise(F.array(place))
+    place = F.when(F.col("doc_id") == F.col("first"), F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct("block", p.alias("part"), "parts"))).otherwise(F.array(place))
     places = blocks.join(sizes, "block").groupBy("doc_id").agg(F.flatten(F.collect_list(place)).alias("places"))
     members = docs.join(places, "doc_id").mapInArrow(_members, "doc_id long, places array<struct<block:long, part:long, parts:long>>, hashes binary")
     members = stored(members.select("doc_id", F.inline("places"), "hashes"), "block-members")
