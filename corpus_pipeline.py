@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str, threshold: flo
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of documents whose word shingles nearly agree, keep the one with the smallest id."""
-    others = jaccard_join.near_copies(docs).where("doc_id <> component_id").select("doc_id")
+    """Of documents that share at least 80 % of their shingles of five words, keep the one with the smallest id."""
+    others = jaccard_join.near_copies(docs, shingle=5, share=80).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -18,3 +18,10 @@ def test_pipeline_on_the_smallest_tables(spark, sf0001):
     tokens = corpus_pipeline.run(spark, sf0001)
     assert tokens.where("exact").count() == tokens.count()
     assert 0.5 * docs.count() < tokens.count() < docs.count()
+
+
+def test_keeps_one_of_copies_with_an_added_footer(spark):
+    body = [f"w{i}" for i in range(104)]  # 100 shingles of five words; a footer of 22 words leaves 82 % in common
+    rows = [(1, " ".join(body)), (2, " ".join(body + [f"f{i}" for i in range(22)])), (3, " ".join(body + [f"g{i}" for i in range(30)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {1, 3}

@@ -13,24 +13,24 @@ from wardwatch.llm.components import components
 from wardwatch.llm.jaccard_join import link_groups, near_copies
 
 
-def plain_groups(sets: dict[int, frozenset]) -> dict[int, int]:
+def plain_groups(sets: dict[int, frozenset], share: int = 85) -> dict[int, int]:
     group = {d: d for d in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= share * len(sets[a] | sets[b]) and group[a] != group[b]:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {d: new if g == old else g for d, g in group.items()}
     return group
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, size: int = 4) -> frozenset:
     fold = (text or "").translate({c: c + 32 for c in range(65, 91)})
     words = re.findall(r"[^\x20\x09-\x0D]+", fold)
-    return frozenset(tuple(words[i : i + 4]) for i in range(max(len(words) - 3, bool(words))))
+    return frozenset(tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words))))
 
 
-@pytest.mark.parametrize("part", [500, 6])
-def test_equals_all_pairs(spark, part, monkeypatch):
+@pytest.mark.parametrize("part, size, share", [(500, 4, 85), (6, 4, 85), (6, 5, 80)])
+def test_equals_all_pairs(spark, part, size, share, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PART", part)
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdé", k=rng.randint(1, 6)))
@@ -45,8 +45,8 @@ def test_equals_all_pairs(spark, part, monkeypatch):
             words = [word() for _ in range(rng.randint(5, 120))] + passage * (i % 2)
         texts[i] = " ".join(words)
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()] + [(None, "a b", 1)], "doc_id long, text string, size int").repartition(4)
-    sets = {i: shingles(t) for i, t in texts.items()}
-    want, got = plain_groups(sets), near_copies(docs).collect()
+    sets = {i: shingles(t, size) for i, t in texts.items()}
+    want, got = plain_groups(sets, share), near_copies(docs, size, share).collect()
     assert len(got) == len(texts)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in sets.items()}
 

@@ -1,6 +1,6 @@
 """Groups of documents whose word shingles overlap, joined with signature trees.
 
-Two documents link when their sets of shingles have a Jaccard similarity of at least ``SHARE`` percent. No link is lost:
+Two documents link when their sets of shingles have a Jaccard similarity of at least ``share`` percent. No link is lost:
 
 1. Each document names the smallest hashes of its set, so many that two linked documents have several in common. One
    whose named hashes mostly occur nowhere else has no partner; this settles nearly all documents at once.
@@ -14,6 +14,7 @@ Two documents link when their sets of shingles have a Jaccard similarity of at l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from wardwatch.llm.components import components, stored
 from wardwatch.llm.flat import mix, run_hashes, slices
 
-SHINGLE = 4
-#: The least similarity in percent, and the part of a set by which its named hashes exceed what one common hash needs.
-SHARE, SPARE = 85, 15
+#: Words of a shingle and the least similarity in percent, unless a caller names others.
+SHINGLE, SHARE = 4, 85
+#: The part of a set, in percent, by which its named hashes exceed what one common hash needs.
+SPARE = 15
 #: Larger blocks are dealt out in parts of about this size.
 PART = 500
 _FAN = 8
@@ -36,13 +38,13 @@ def _part_of(n, percent: int):
     return (n * percent + 99) // 100 if isinstance(n, int | np.ndarray) else F.floor((n * percent + 99) / 100)
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Each row's distinct shingle hashes, sorted. Fewer than ``SHINGLE`` words make one shingle, none make none."""
+def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Each row's distinct shingle hashes, sorted. Fewer than ``shingle`` words make one shingle, none make none."""
     for part, texts in slices(batches):
         words, first = texts.words(lower=True)
         start = np.arange(len(words))
-        hashes = run_hashes(words, start, np.minimum(start + SHINGLE, np.repeat(first[1:], np.diff(first))))
-        counts = np.maximum(np.diff(first) - SHINGLE + 1, np.diff(first) > 0)
+        hashes = run_hashes(words, start, np.minimum(start + shingle, np.repeat(first[1:], np.diff(first))))
+        counts = np.maximum(np.diff(first) - shingle + 1, np.diff(first) > 0)
         yield part, [np.unique(hashes[a : a + n]) for a, n in zip(first[:-1], counts, strict=True)]
 
 
@@ -54,10 +56,10 @@ def _columns(schema: str, *values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(np.asarray(v).astype(np.int64, copy=False)) for v in values], names=[f.split()[0] for f in schema.split(", ")])
 
 
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _named(batches: Iterator[pa.RecordBatch], shingle: int, share: int) -> Iterator[pa.RecordBatch]:
     """A row for each document with its size and a smaller document of the same task with an equal set, or itself; and,
     with a negative size, a row for each hash that a document without such a twin names."""
-    for part, sets in _sets(batches):
+    for part, sets in _sets(batches, shingle):
         docs = part["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
         sizes = np.array([len(s) for s in sets])
         twins: dict[bytes, int] = {}
@@ -66,7 +68,7 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 twins.setdefault(s.tobytes(), doc)
         twin = np.array([twins.get(s.tobytes(), d) for d, s in zip(docs.tolist(), sets, strict=True)], np.int64)
         yield _columns(_ROWS, mix(docs).view(np.int64), docs, sizes, twin)
-        named = np.where(twin == docs, sizes - _part_of(sizes, SHARE) + _part_of(sizes, SPARE), 0)
+        named = np.where(twin == docs, sizes - _part_of(sizes, share) + _part_of(sizes, SPARE), 0)
         hashes = np.concatenate([s[:n] for s, n in zip(sets, named, strict=True)])
         yield _columns(_ROWS, hashes.view(np.int64), np.repeat(docs, named), -np.repeat(sizes, named), np.zeros(len(hashes)))
 
@@ -90,9 +92,9 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _columns(_PAIRS, docs[heads], size[heads], block[heads], np.diff(heads, append=len(docs)))
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _members(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     """The sets of documents that belong to blocks, as bytes."""
-    for part, sets in _sets(batches):
+    for part, sets in _sets(batches, shingle):
         yield pa.record_batch([part["doc_id"], part["places"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "places", "hashes"])
 
 
@@ -114,18 +116,18 @@ class _Tree:
             self.levels.append((np.bitwise_or.reduceat(maps, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.maximum.reduceat(over, at)))
 
 
-def _candidates(x: _Tree, y: _Tree) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(x: _Tree, y: _Tree, share: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of leaves that may link, by a traversal of both trees from their roots."""
     a = b = np.zeros(1, np.int64)
     for level in range(max(len(x.levels), len(y.levels)) - 1, -1, -1):
         (ma, la, ha, oa), (mb, lb, hb, ob) = (t.levels[min(level, len(t.levels) - 1)] for t in (x, y))
-        keep = (100 * ha[a] >= SHARE * lb[b]) & (100 * hb[b] >= SHARE * la[a])
+        keep = (100 * ha[a] >= share * lb[b]) & (100 * hb[b] >= share * la[a])
         a, b = a[keep], b[keep]
         keep = np.empty(len(a), bool)
         for i in range(0, len(a), 20_000):
             p, q = a[i : i + 20_000], b[i : i + 20_000]
             most = np.bitwise_count(ma[p] & mb[q]).sum(axis=1, dtype=np.int64) + np.minimum(oa[p], ob[q])
-            keep[i : i + 20_000] = (100 + SHARE) * most >= SHARE * (la[p] + lb[q])
+            keep[i : i + 20_000] = (100 + share) * most >= share * (la[p] + lb[q])
         a, b = a[keep], b[keep]
         if level:
             fans = [_FAN if level < len(t.levels) else 1 for t in (x, y)]
@@ -138,12 +140,12 @@ def _candidates(x: _Tree, y: _Tree) -> tuple[np.ndarray, np.ndarray]:
     return x.order[a], y.order[b]
 
 
-def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+def _linked(a: np.ndarray, b: np.ndarray, share: int) -> bool:
     common = len(a) + len(b) - len(np.union1d(a, b))
-    return 100 * common >= SHARE * (len(a) + len(b) - common)
+    return 100 * common >= share * (len(a) + len(b) - common)
 
 
-def link_groups(sets: list[np.ndarray], others: list[np.ndarray] | None = None) -> np.ndarray:
+def link_groups(sets: list[np.ndarray], others: list[np.ndarray] | None = None, share: int = SHARE) -> np.ndarray:
     """A label for each set (then for each of ``others``): equal for all that links connect, the smallest index.
 
     With ``others``, only pairs of a set and another one are compared.
@@ -151,7 +153,7 @@ def link_groups(sets: list[np.ndarray], others: list[np.ndarray] | None = None)
     both = sets + (others or [])
     width = max(512, min(1 << 15, 1 << int(2 * np.median([len(s) for s in both])).bit_length()))
     x = _Tree(sets, width)
-    a, b = _candidates(x, _Tree(others, width) if others else x)
+    a, b = _candidates(x, _Tree(others, width) if others else x, share)
     if others:
         b = b + len(sets)
     a, b = np.minimum(a, b), np.maximum(a, b)
@@ -164,7 +166,7 @@ def link_groups(sets: list[np.ndarray], others: list[np.ndarray] | None = None)
         now = np.unique(b, return_index=True)[1]  # one pair for each later set: most copies link to the first they meet
         for i in now:
             p, q = label[a[i]], label[b[i]]
-            if p != q and _linked(both[a[i]], both[b[i]]):
+            if p != q and _linked(both[a[i]], both[b[i]], share):
                 label[label == max(p, q)] = min(p, q)
         later = np.ones(len(a), bool)
         later[now] = False
@@ -174,20 +176,20 @@ def link_groups(sets: list[np.ndarray], others: list[np.ndarray] | None = None)
 _LINKS = "a long, b long, open boolean, block long"
 
 
-def _within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _within(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
     """Links within each part of a block, the block's first document included. ``open`` marks documents outside that
     one's group if the block has more parts, as they may have links there."""
     for block, group in _groups(batches, ["block", "part"]):
         docs, sets = group["doc_id"].to_numpy(), [np.frombuffer(h, np.uint64) for h in group["hashes"].to_pylist()]
         if len(docs) > 1:
-            label = link_groups(sets)
+            label = link_groups(sets, share=share)
             apart = label != label[np.argmin(docs)]
             apart &= bool(group["parts"][0].as_py() > 1)
             some = apart | (label != np.arange(len(docs)))
             yield pa.record_batch([pa.array(docs[some]), pa.array(docs[label[some]]), pa.array(apart[some]), pa.array(np.full(some.sum(), block[0]))], names=["a", "b", "open", "block"])
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _across(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
     """Links between open documents of a block and one of its parts."""
     for _, group in _groups(batches, ["block", "part", "turn"]):
         docs, sets = group["doc_id"].to_numpy(), [np.frombuffer(h, np.uint64) for h in group["hashes"].to_pylist()]
@@ -195,7 +197,7 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if asks.any() and not asks.all():
             order = np.concatenate([np.flatnonzero(asks), np.flatnonzero(~asks)])
             sets, docs = [sets[i] for i in order], docs[order]
-            label = link_groups(sets[: asks.sum()], sets[asks.sum() :])
+            label = link_groups(sets[: asks.sum()], sets[asks.sum() :], share)
             yield pa.record_batch([pa.array(docs), pa.array(docs[label])], names=["a", "b"])
 
 
@@ -220,17 +222,18 @@ def _groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[tuple[
         yield name(waiting[0], 0), pa.Table.from_batches(waiting)
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, shingle: int = SHINGLE, share: int = SHARE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable by links) for each row of ``docs``.
 
+    Shingles have ``shingle`` words; documents link from a similarity of ``share`` percent.
     A-Z count as a-z, and words end at ASCII white space. Null and blank texts have no shingles and no links. Ids must be
     distinct; rows without one are left out, and so are other columns.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    pairs = stored(docs.mapInArrow(_named, _ROWS).repartition("route").mapInArrow(_shared, _PAIRS), "shared-shingles")
+    pairs = stored(docs.mapInArrow(partial(_named, shingle=shingle, share=share), _ROWS).repartition("route").mapInArrow(_shared, _PAIRS), "shared-shingles")
     whole = pairs.where("shared = 0")
 
-    least = _part_of(_part_of(F.col("size"), SHARE), SPARE)  # hashes that two linked documents have in common at least
+    least = _part_of(_part_of(F.col("size"), share), SPARE)  # hashes that two linked documents have in common at least
     by_doc = Window.partitionBy("doc_id")
     blocks = (
         pairs.where("shared > 0").groupBy("doc_id", "block").agg(F.max("size").alias("size"), F.sum("shared").alias("shared"))
@@ -244,11 +247,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     # The block's first document joins every part.
     place = F.when(F.col("doc_id") == F.col("first"), F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct("block", p.alias("part"), "parts"))).otherwise(F.array(place))
     places = blocks.join(sizes, "block").groupBy("doc_id").agg(F.flatten(F.collect_list(place)).alias("places"))
-    members = docs.join(places, "doc_id").mapInArrow(_members, "doc_id long, places array<struct<block:long, part:long, parts:long>>, hashes binary")
+    members = docs.join(places, "doc_id").mapInArrow(partial(_members, shingle=shingle), "doc_id long, places array<struct<block:long, part:long, parts:long>>, hashes binary")
     members = stored(members.select("doc_id", F.inline("places"), "hashes"), "block-members")
 
     dealt = members.repartition("block", "part").sortWithinPartitions("block", "part")
-    links = stored(dealt.mapInArrow(_within, _LINKS), "links")
+    links = stored(dealt.mapInArrow(partial(_within, share=share), _LINKS), "links")
     edges = links.select("a", "b").union(whole.select("doc_id", "block"))
     if links.where("open").limit(1).count():
         members = members.where("parts > 1")
@@ -258,7 +261,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         turns = asking.select("block", "turn").distinct()
         rows = everywhere.withColumn("asks", F.lit(True)).unionByName(members.join(turns, "block").withColumn("asks", F.lit(False)))
         rows = rows.repartition("block", "part", "turn").sortWithinPartitions("block", "part", "turn")
-        edges = edges.union(rows.mapInArrow(_across, "a long, b long"))
+        edges = edges.union(rows.mapInArrow(partial(_across, share=share), "a long, b long"))
     roots = components(edges)
     result = whole.join(roots, whole.doc_id == roots.node, "left")
     return result.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
