@@ -43,6 +43,16 @@ def test_finds_planted_items(spark):
     assert found <= want and len(found) >= 0.95 * len(want)
 
 
+def test_finds_an_item_that_a_third_of_the_documents_contain(spark):
+    rng = random.Random(6)
+    text = lambda n: ["".join(rng.choices("abdeimnorst", k=rng.randint(3, 7))) for _ in range(n)]
+    items = [text(25) for _ in range(10)]
+    docs = [(i, " ".join(text(40) + (items[0] if i % 3 == 0 else []) + text(40))) for i in range(300)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 0) for i in range(0, 300, 3)}
+
+
 def test_empty_tables(spark):
     docs, benchmark = (spark.createDataFrame([(1, "a b c d")], f"{i} long, text string") for i in ("doc_id", "item_id"))
     assert find_leaks(docs.limit(0), benchmark).count() == 0

@@ -23,7 +23,8 @@ from wardwatch.llm.toxicity import NOT_LETTERS
 #: Passages are two neighbouring blocks of so many words; each block but the outer ones lies in two passages.
 BLOCK = 16
 DIMENSIONS = 64
-#: Words that more than this part of the documents have say little and are left out.
+#: Words that more than this part of the documents have say little and weigh less. They still count, as copies of an item
+#: can make all its words common.
 COMMON = 0.05
 #: Least cosine of a candidate; least part of an item's words in order, with and without its end.
 NEAR, WITH_END, WITHOUT_END = 0.38, 0.6, 0.8
@@ -160,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for word, count in docs.mapInArrow(partial(_counts, space=space), "word long, n long").groupBy("word").agg(F.sum("n")).collect():
         counts[word] = count
     total = max(docs.count(), 1)
-    weights = np.where(counts <= max(COMMON * total, 10), np.log((total + 1) / (counts + 1)) + 1, 0).astype(np.float32)
+    weights = (np.log((total + 1) / (counts + 1)) + np.where(counts <= max(COMMON * total, 10), 1, 0.1)).astype(np.float32)
     weights[-1] = 0
 
     random = np.random.default_rng(0).normal(size=(n + 1, DIMENSIONS)).astype(np.float32)
