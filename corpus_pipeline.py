@@ -31,9 +31,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus, and drop documents of which nothing is left."""
-    kept = substring_dedup.remove_repeats(docs, layout=True).where("n_removed < n_words OR n_removed = 0")
-    rest = docs.drop("text", "n_chars").join(kept.select("doc_id", F.col("kept_text").alias("text")), "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    # The other columns travel with the text: a join by id would lose rows without one and multiply those with the same.
+    rows = docs.select("doc_id", "text", F.struct(*docs.drop("text", "n_chars").columns).alias("rest"))
+    kept = substring_dedup.remove_repeats(rows, layout=True, carry="rest").where("n_removed < n_words OR n_removed = 0")
+    return kept.select("rest.*", F.col("kept_text").alias("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -25,3 +25,13 @@ def test_keeps_one_of_copies_with_an_added_footer(spark):
     rows = [(1, " ".join(body)), (2, " ".join(body + [f"f{i}" for i in range(22)])), (3, " ".join(body + [f"g{i}" for i in range(30)]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
+def test_cutting_passages_keeps_rows_with_null_and_repeated_ids(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    rows = [(None, "no id", "a", 5), (None, passage, "b", 0), (1, passage, "c", 0), (2, "same id", "d", 7), (2, "same id", "e", 7), (2, "same id", "f", 7), (3, f"new {passage}", "g", 0), (4, passage, "h", 0)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, n_chars int")
+    got = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert got.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
+    want = [(d, "new " if s == "g" else t, s) for d, t, s, _ in rows if s != "h"]
+    assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[2]) == [(d, t, s, len(t)) for d, t, s in want]

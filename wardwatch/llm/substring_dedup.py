@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardwatch.llm.flat import Texts, binaries, gather, mix, run_hashes, slices
 from wardwatch.llm.repeats import (
@@ -110,23 +111,25 @@ def _kept(texts: Texts, cuts: pa.ListArray, layout: bool) -> tuple[pa.Array, np.
 def _cut(batches: Iterator[pa.RecordBatch], layout: bool) -> Iterator[pa.RecordBatch]:
     for part, texts in slices(batches):
         text, n_words, n_removed = _kept(texts, part["cuts"], layout)
-        yield pa.record_batch([part["doc_id"], text, pa.array(n_words), pa.array(n_removed)], names=["doc_id", "kept_text", "n_words", "n_removed"])
+        rest = part.drop_columns(["text", "cuts"])
+        yield pa.record_batch([*rest.columns, text, pa.array(n_words), pa.array(n_removed)], names=[*rest.schema.names, "kept_text", "n_words", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame, layout: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, layout: bool = False, carry: str | None = None) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``kept_text``, ``n_words`` and ``n_removed``.
 
     Kept words are joined by one space, or keep the white space after them with ``layout``.
 
     Words end at ASCII white space and are compared as they are. A null text has no words. Rows with the same id count
-    as one document, and rows without an id keep all their words. Other columns are left out.
+    as one document, and rows without an id keep all their words. Other columns are left out, but for ``carry``.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *([carry] if carry else []))
+    fields = StructType([f for f in docs.schema if f.name != "text"]).add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
     anchors = docs.where(F.col("doc_id").isNotNull()).mapInArrow(_anchors, PLACES)
     # Both joins are left joins, so that the texts are shuffled once and used twice.
     marked = docs.join(by_hash(anchors, repeated_anchors, "marks"), "doc_id", "left")
     cuts = by_hash(marked.mapInArrow(_windows, PLACES), _repeated_windows, "cuts")
-    return docs.join(cuts, "doc_id", "left").mapInArrow(partial(_cut, layout=layout), "doc_id long, kept_text string, n_words long, n_removed long")
+    return docs.join(cuts, "doc_id", "left").mapInArrow(partial(_cut, layout=layout), fields)
 
 
 def repeated_text_removed(spark: SparkSession, tables: str) -> DataFrame:
