@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -35,3 +36,29 @@ def test_cutting_passages_keeps_rows_with_null_and_repeated_ids(spark):
     assert got.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
     want = [(d, "new " if s == "g" else t, s) for d, t, s, _ in rows if s != "h"]
     assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[2]) == [(d, t, s, len(t)) for d, t, s in want]
+
+
+def test_copies_and_leaks_with_null_and_repeated_ids(spark, tmp_path):
+    copy, item = (" ".join(f"{name}{chr(97 + i)}" for i in range(25)) for name in ("copy", "item"))
+    rows = [(None, copy, "a"), (None, copy, "b"), (1, copy, "c"), (1, "another text", "d"), (2, f"some {item} words", "e"), (2, "clean", "f"), (None, item, "g"), (3, None, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.source for r in corpus_pipeline.keep_one_of_near_copies(spark, docs.where("source < 'e'"), "").collect()) == ["a", "d"]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(r.source for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == ["a", "b", "c", "d", "f", "h"]
+
+
+def test_toxic_documents_go_and_columns_stay(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("toxicity", F.lit("mine")).withColumn("toxic_spans", F.col("doc_id"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, sf001)
+    toxic = spark.read.parquet(f"{sf001}/labels.parquet").where("toxic = 1").select("doc_id")
+    assert kept.columns == docs.columns and kept.where("toxicity = 'mine' AND toxic_spans = doc_id").count() == kept.count()
+    assert kept.join(toxic, "doc_id").count() < 0.2 * toxic.count() and kept.count() > 0.8 * (docs.count() - toxic.count())
+
+
+def test_tokens_keep_other_columns(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = spark.createDataFrame([(1, "some text", 9, "x"), (None, None, 0, "y")], "doc_id long, text string, n_chars int, origin string")
+    tokens = corpus_pipeline.to_tokens(spark, docs, "")
+    assert tokens.columns == ["doc_id", "origin", "ids", "n_tokens", "exact"]
+    assert sorted((r.origin, r.n_tokens, r.exact) for r in tokens.collect()) == [("x", 2, True), ("y", 0, True)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,24 @@ from wardwatch.llm.toxicity import NOT_LETTERS
 #: Passages are two neighbouring blocks of so many words; each block but the outer ones lies in two passages.
 BLOCK = 16
 DIMENSIONS = 64
-#: Words that more than this part of the documents have say little and weigh less. They still count, as copies of an item
-#: can make all its words common.
-COMMON = 0.05
+#: Words that more than this part of the documents have are common and weigh a tenth, but for items of which they make up
+#: more than the second part.
+COMMON, MOSTLY = 0.05, 0.6
 #: Least cosine of a candidate; least part of an item's words in order, with and without its end.
-NEAR, WITH_END, WITHOUT_END = 0.38, 0.6, 0.8
-#: The benchmark travels with every task, so its size is checked.
+NEAR, WITH_END, WITHOUT_END = 0.3, 0.6, 0.8
+#: The benchmark travels with every task, so a larger one is searched for in parts.
 MOST_ITEM_BYTES = 50_000_000
+#: Items compared with a task's passages at once, and pairs of both whose words are counted at once.
+ITEMS, PAIRS = 2048, 50_000
+#: Words set one of so many bits, which bound how many words a text shares with an item.
+SIGNS = 1024
+
+
+def signatures(words: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """The bits of each row's words."""
+    bits, spot = np.zeros((rows, SIGNS // 64), np.uint64), words & np.uint64(SIGNS - 1)
+    np.bitwise_or.at(bits, (row, (spot >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (spot & np.uint64(63)))
+    return bits
 
 
 @dataclass
@@ -42,6 +53,12 @@ class Space:
     vectors: np.ndarray
     items: np.ndarray | None = None
 
+    def __post_init__(self):
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.signs = signatures(np.concatenate(self.words) if self.words else self.vocabulary[:0], np.repeat(np.arange(len(self.sizes)), self.sizes), len(self.sizes))
+        #: Words of an item beyond those that its bits tell apart.
+        self.spare = self.sizes - np.bitwise_count(self.signs).sum(axis=1)
+
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's row in the vocabulary; its length for other words."""
         if not len(self.vocabulary):
@@ -117,23 +134,52 @@ def _in_order(places: dict[int, int], size: int, text: list[int], least: float)
     return size - free.bit_count()
 
 
+def _shared_words(signs: np.ndarray, text: np.ndarray, block: np.ndarray, item: np.ndarray, space: Space) -> np.ndarray:
+    """At most so many of an item's words stand around a block, as far to both sides as the item is long."""
+    reach = -(-space.sizes[item] // BLOCK)
+    around = np.zeros((len(block), signs.shape[1]), np.uint64)
+    for step in range(-int(reach.max(initial=0)), int(reach.max(initial=0)) + 2):
+        at = block + step
+        rows = np.flatnonzero((-reach <= step) & (step <= reach + 1) & (at >= 0) & (at < len(text)))
+        rows = rows[text[at[rows]] == text[block[rows]]]
+        around[rows] |= signs[at[rows]]
+    return np.bitwise_count(around & space.signs[item]).sum(axis=1) + space.spare[item]
+
+
+def _near_items(near: np.ndarray, signs: np.ndarray, text: np.ndarray, space: Space) -> Iterator[tuple[int, int]]:
+    """Blocks and items that are close in the space and share enough words."""
+    for a in range(0, len(space.items), ITEMS):
+        blocks, items = np.nonzero(near @ space.items[a : a + ITEMS].T >= NEAR)
+        for b in range(0, len(blocks), PAIRS):
+            block, item = blocks[b : b + PAIRS], items[b : b + PAIRS] + a
+            enough = _shared_words(signs, text, block, item, space) >= WITH_END * space.sizes[item]
+            yield from zip(block[enough].tolist(), item[enough].tolist(), strict=True)
+
+
+def _leaks(texts: Texts, space: Space, places: list[dict[int, int]]) -> dict[tuple[int, int], tuple[float, float, int]]:
+    """For each text and item that it contains: the part of the item's words in order, the cosine, and where."""
+    words, first, start, text = _blocks(texts, space)
+    near = _passages(space.look_up(words), space.vectors, start, text)
+    near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-12)
+    signs = signatures(words, np.repeat(np.arange(len(start)), np.diff(start, append=len(words))), len(start))
+    best: dict[tuple[int, int], tuple[float, float, int]] = {}
+    for block, item in _near_items(near, signs, text, space):
+        wanted, row = space.words[item], int(text[block])
+        a = max(first[row], start[block] - len(wanted))
+        region = words[a : min(first[row + 1], start[block] + 2 * BLOCK + len(wanted))].tolist()
+        found = _in_order(places[item], len(wanted), region, WITH_END) / len(wanted)
+        if found >= WITH_END:
+            end = wanted[-max(1, len(wanted) // 4) :]
+            if found >= WITHOUT_END or _in_order(_places(end), len(end), region, 0) >= 0.75 * len(end):
+                new = (found, float(near[block] @ space.items[item]), int(a - first[row]))
+                best[row, item] = max(best.get((row, item), new), new)
+    return best
+
+
 def _search(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[pa.RecordBatch]:
     places = [_places(item) for item in space.words]
     for part, texts in slices(batches):
-        words, first, start, text = _blocks(texts, space)
-        near = _passages(space.look_up(words), space.vectors, start, text)
-        near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-12)
-        best: dict[tuple[int, int], tuple[float, float, int]] = {}
-        for block, item in zip(*np.nonzero(near @ space.items.T >= NEAR), strict=True):
-            wanted, row = space.words[item], text[block]
-            a = max(first[row], start[block] - len(wanted))
-            region = words[a : min(first[row + 1], start[block] + 2 * BLOCK + len(wanted))].tolist()
-            found = _in_order(places[item], len(wanted), region, WITH_END) / len(wanted)
-            if found >= WITH_END:
-                end = wanted[-max(1, len(wanted) // 4) :]
-                if found >= WITHOUT_END or _in_order(_places(end), len(end), region, 0) >= 0.75 * len(end):
-                    new = (found, float(near[block] @ space.items[item]), int(a - first[row]))
-                    best[row, item] = max(best.get((row, item), new), new)
+        best = _leaks(texts, space, places)
         rows, items = (np.array([k[i] for k in best], np.int64) for i in (0, 1))
         yield pa.record_batch(
             [part["doc_id"].take(pa.array(rows)), pa.array([space.ids[i] for i in items], pa.int64()), *(pa.array([v[i] for v in best.values()], t) for i, t in enumerate((pa.float64(), pa.float64(), pa.int64())))],
@@ -141,29 +187,48 @@ def _search(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[pa.Reco
         )
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of a document and a benchmark item that it contains, with the part of the item's words found in order.
+def _clean(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[pa.RecordBatch]:
+    places = [_places(item) for item in space.words]
+    for part, texts in slices(batches):
+        clean = np.ones(len(part), bool)
+        clean[[row for row, _ in _leaks(texts, space, places)]] = False
+        yield part.filter(pa.array(clean))
 
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Items without a letter are left
-    out, and null or empty texts contain none. Case and punctuation do not matter.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_ITEM_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search for it in parts of {MOST_ITEM_BYTES}")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).collect()
+
+def _parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark's items, in parts of about ``MOST_ITEM_BYTES``."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL")
+    n = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // MOST_ITEM_BYTES + 1
+    return [items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == i) for i in range(n)]
+
+
+def _spaces(docs: DataFrame, benchmark: DataFrame) -> list[Space]:
+    """The spaces in which passages of ``docs`` and items are compared: one for most items, and one for those that mainly
+    consist of words which are common in ``docs``. Many copies of an item make all its words common."""
+    items = benchmark.collect()
     words, first = Texts(pa.array([r.text for r in items], pa.string())).words(lower=True, ends_word=NOT_LETTERS)
     kept = [(r.item_id, words[a:b]) for r, a, b in zip(items, first[:-1], first[1:], strict=True) if b > a]
-    space = Space([k[0] for k in kept], [k[1] for k in kept], np.unique(words), np.zeros((0, DIMENSIONS)))
-    n = len(space.vocabulary)
-
-    counts = np.zeros(n + 1)
-    for word, count in docs.mapInArrow(partial(_counts, space=space), "word long, n long").groupBy("word").agg(F.sum("n")).collect():
+    every = Space([], [], np.unique(words), np.zeros((0, DIMENSIONS)))
+    counts = np.zeros(len(every.vocabulary) + 1)
+    for word, count in docs.mapInArrow(partial(_counts, space=every), "word long, n long").groupBy("word").agg(F.sum("n")).collect():
         counts[word] = count
     total = max(docs.count(), 1)
-    weights = (np.log((total + 1) / (counts + 1)) + np.where(counts <= max(COMMON * total, 10), 1, 0.1)).astype(np.float32)
-    weights[-1] = 0
+    common = counts > max(COMMON * total, 10)
+    plain = [common[every.look_up(item)].mean() > MOSTLY for _, item in kept]
+    spaces = []
+    for group in (False, True):
+        chosen = [item for item, is_plain in zip(kept, plain, strict=True) if is_plain == group]
+        if chosen:
+            vocabulary = np.unique(np.concatenate([item for _, item in chosen]))
+            at = every.look_up(vocabulary)
+            weights = (np.log((total + 1) / (counts[at] + 1)) + 1) * np.where(common[at] & (not group), 0.1, 1)
+            spaces.append(_fit(docs, Space([i for i, _ in chosen], [w for _, w in chosen], vocabulary, every.vectors), weights))
+    return spaces
 
+
+def _fit(docs: DataFrame, space: Space, weights: np.ndarray) -> Space:
+    """Give each word and item its place among the passages' main directions."""
+    n, weights = len(space.vocabulary), np.append(weights, 0).astype(np.float32)
     random = np.random.default_rng(0).normal(size=(n + 1, DIMENSIONS)).astype(np.float32)
     space.vectors = random * weights[:, None]
     names = [f"c{i}" for i in range(DIMENSIONS)]
@@ -177,9 +242,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     held = value > 1e-6 * max(value.max(), 1e-12)
     basis, _, _ = np.linalg.svd(sketch @ (vector[:, held] / np.sqrt(value[held])), full_matrices=False)
     space.vectors = np.ascontiguousarray(basis * weights[:, None], np.float32)
-    vectors = np.stack([space.vectors[space.look_up(w)].sum(axis=0) for w in space.words]) if kept else space.vectors[:0]
+    vectors = np.stack([space.vectors[space.look_up(w)].sum(axis=0) for w in space.words])
     space.items = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    return docs.mapInArrow(partial(_search, space=space), "doc_id long, item_id long, words_in_order double, cosine double, near_word long")
+    return space
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains, with the part of the item's words found in order.
+
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Items without a letter are left
+    out, and null or empty texts contain none. Case and punctuation do not matter.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    schema = "doc_id long, item_id long, words_in_order double, cosine double, near_word long"
+    found = (docs.mapInArrow(partial(_search, space=space), schema) for part in _parts(benchmark) for space in _spaces(docs, part))
+    return reduce(DataFrame.union, found, docs.sparkSession.createDataFrame([], schema))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text contains no benchmark item, with all their columns; ids do not matter."""
+    rows = docs
+    for space in (space for part in _parts(benchmark) for space in _spaces(docs.select("text"), part)):
+        rows = rows.mapInArrow(partial(_clean, space=space), docs.schema)
+    return rows
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
