@@ -20,13 +20,19 @@ from wardwatch.llm.components import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str, threshold: float = 0.7) -> DataFrame:
     """Drop documents that a model trained on the labelled ones scores as toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return toxicity.tag(docs, model, spans=False).where(F.col("toxicity") < threshold).drop("toxicity")
+    rows = docs.select("text", F.struct(*docs.drop("text").columns).alias("rest"))  # columns of any name travel in one
+    return toxicity.tag(rows, model, spans=False).where(F.col("toxicity") < threshold).select("rest.*", "text").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of documents that share at least 80 % of their shingles of five words, keep the one with the smallest id."""
-    others = jaccard_join.near_copies(docs, shingle=5, share=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that share at least 80 % of their shingles of five words, keep the one that is stored first.
+
+    Rows are told apart by their place in the stored files, so null and repeated ids do not matter.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    copies = jaccard_join.near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle=5, share=80)
+    others = copies.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(others, "row", "left_anti").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,17 +45,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return decontamination.without_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Encode the texts as token ids, and decode these again to record that nothing is lost (``exact``)."""
+    """Replace each text by its token ids, and decode these again to record that nothing is lost (``exact``).
+
+    Other columns stay, but for ``n_chars`` and earlier ones named like the new ones or ``digest``.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = bpe.Vocabulary(path)
     tokens = bpe.encode(docs.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit("")))), vocabulary, path)
     tokens = bpe.decode(tokens, vocabulary).withColumn("exact", F.xxhash64("text") == F.col("digest"))
-    return tokens.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), "exact")
+    kept = docs.drop("text", "n_chars", "ids", "n_tokens", "exact", "digest").columns
+    return tokens.select(*kept, "ids", F.size("ids").alias("n_tokens"), "exact")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
