@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from wardwatch.llm.bpe import Vocabulary
-from wardwatch.llm.flat import _BYTE_CODES, Texts, run_hashes
+from wardwatch.llm.flat import BYTE_CODES, Texts, run_hashes
 from wardwatch.llm.language_id import LONGEST_PIECE, _words, fit, identify, train
 
 SYLLABLES = {"xx": ["ka", "ro", "mi", "tu", "ne"], "yy": ["schl", "ung", "ä", "eit", "ve"]}
@@ -40,7 +40,7 @@ def test_word_scores_sum_all_segmentations(model):
             return np.ones(2)
         total = np.zeros(2)
         for n in range(1, min(LONGEST_PIECE, len(word)) + 1):
-            key = run_hashes(_BYTE_CODES[np.frombuffer(word[:n], np.uint8)], np.zeros(1, int), np.full(1, n))[0]
+            key = run_hashes(BYTE_CODES[np.frombuffer(word[:n], np.uint8)], np.zeros(1, int), np.full(1, n))[0]
             at = np.searchsorted(model.pieces, key)
             if at < len(model.pieces) and model.pieces[at] == key:
                 total += model.chances[at] * chance(word[n:])
