@@ -25,6 +25,45 @@ def test_csv_header_by_name_and_odd_cells(spark):
     assert rows[2].lactate is None and rows[2].wbc is None and rows[2].resp is None and rows[2].hr == 100.0
 
 
+def _write_uploads(folder: str, n: int) -> dict[tuple[str, int], tuple]:
+    """Two uploads with other column orders and cells, and what their rows hold."""
+    want = {}
+    for name, header in (("a b+c.csv", ["hr", "Note", "sepsis_label", "temp"]), ("late.csv", ["temp", "hr", "sepsis_label"])):
+        lines = ["\ufeff" + ",".join(header)] if name == "late.csv" else [",".join(header)]
+        for i in range(1, n + 1):
+            cells = {"hr": str(i), "Note": f'"x, ""{i}"""', "temp": "" if i % 7 == 0 else f'"{i}.5"', "sepsis_label": str(i % 2)}
+            lines += [",".join(cells[h] for h in header)] + [""] * (i % 50 == 0)
+            want[name, i] = (float(i), None if i % 7 == 0 else i + 0.5, i % 2, None)
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(("\r\n" if name == "late.csv" else "\n").join(lines))
+    return want
+
+
+def test_csv_split_into_blocks_equals_whole_files(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    want = _write_uploads(folder, 700)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    for size in (before, "1000"):
+        spark.conf.set(setting, size)
+        try:
+            read = read_vitals_csv(spark, folder)
+            blocks = spark.read.text(folder).select("_metadata.file_block_start").distinct().count()
+            got = {(r.source_file, r.line_no): (r.hr, r.temp, r.sepsis_label, r.lactate) for r in read.collect()}
+        finally:
+            spark.conf.set(setting, before)
+        assert got == want and read.count() == len(want)
+        assert (blocks > 10) == (size == "1000")
+
+
+def test_csv_files_without_rows(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    for name, text in (("empty.csv", ""), ("header.csv", "hr,temp\n"), ("blank.csv", "\n \n")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    assert read_vitals_csv(spark, folder).count() == 0
+
+
 def _xlsx(rows) -> bytes:
     def cell(j, i, v):
         ref = f"{chr(65 + j)}{i}"

@@ -1,9 +1,10 @@
 """Readers for uploaded vitals files: headed text files and spreadsheet workbooks.
 
-Both read a folder of files in parallel, one task per file, keep each row's
-position in its file, and match columns by header name. Values are typed on
-the JVM side with the same number parsing as assessment requests, so empty
-cells, ``nan`` and junk become null.
+Both keep each row's position in its file and match columns by header name.
+Text files are split, so one large file is read by many tasks; a workbook is
+read by one task, as its format demands. Values are typed on the JVM side with
+the same number parsing as assessment requests, so empty cells, ``nan`` and
+junk become null.
 """
 
 from __future__ import annotations
@@ -12,38 +13,34 @@ import io
 import os
 import re
 import zipfile
-from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.config import VITALS
 from wardwatch.functions.parsing import parse_number, strip_ws
+from wardwatch.session import fresh_dir
+from wardwatch.sources.sinks import write_snapshot
 
 FILE_COLUMNS = (*VITALS, "sepsis_label")
 _RAW_SCHEMA = "source_file string, line_no long, " + ", ".join(f"{c} string" for c in FILE_COLUMNS)
 
 
-def _source_name(path: str) -> str:
+def _source_name(uri: Column) -> Column:
     """A file's source name: the value of a ``source_file=...`` folder if there is one, else the file name."""
-    for part in reversed(path.split("/")[:-1]):
-        if part.startswith("source_file="):
-            return unquote(part[len("source_file="):])
-    return os.path.basename(path)
+    decoded = lambda c: F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
+    folder = F.regexp_extract(uri, "/source_file=([^/]*)/[^/]*$", 1)
+    return F.when(folder != "", decoded(decoded(folder))).otherwise(decoded(F.substring_index(uri, "/", -1)))
 
 
-def _csv_rows(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            text = io.StringIO(bytes(content).decode("utf-8-sig"))
-            table = pd.read_csv(text, dtype=str, keep_default_na=False, na_filter=False)
-            table.columns = [str(c).strip().lower() for c in table.columns]
-            out = pd.DataFrame({"source_file": _source_name(path), "line_no": range(1, len(table) + 1)})
-            for c in FILE_COLUMNS:
-                out[c] = table[c].values if c in table.columns else None
-            yield out
+def _cells(line: Column) -> Column:
+    """The cells of a line of comma-separated text; quoted ones may hold commas and doubled quotes."""
+    cells = F.when(line.contains('"'), F.split(line, ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)).otherwise(F.split(line, ",", -1))
+    return F.transform(cells, lambda c: F.when(
+        F.trim(c).rlike('^".*"$'), F.replace(F.regexp_replace(F.trim(c), '^"|"$', ""), F.lit('""'), F.lit('"'))
+    ).otherwise(c))
 
 
 def _typed(raw: DataFrame, key: str) -> DataFrame:
@@ -55,13 +52,39 @@ def _typed(raw: DataFrame, key: str) -> DataFrame:
 
 
 def read_vitals_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Rows of every headed CSV file under ``folder``: ``source_file, line_no``, nine vitals, ``sepsis_label``."""
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-        .load(folder).select("path", "content")
+    """Rows of every headed CSV file under ``folder``: ``source_file, line_no``, nine vitals, ``sepsis_label``.
+
+    Files may differ in their columns and the order of these. Blank lines do not count. A cell must not span lines.
+
+    Spark splits large files into blocks of lines. Their lines are stored once with block and order, so that later steps
+    cannot see other blocks; a line's number is then its place in the block plus the lines of the file's earlier blocks.
+    """
+    lines = (
+        spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(folder)
+        .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
+        .where(F.length(strip_ws(F.regexp_replace("value", "^\ufeff", ""))) > 0)
+        .withColumn("at", F.monotonically_increasing_id())
+    )
+    stored = fresh_dir(spark, "vitals-lines")
+    write_snapshot(lines, stored)
+    lines = spark.read.schema(lines.schema).parquet(stored)
+    in_file = Window.partitionBy("path").orderBy("block")
+    blocks = lines.groupBy("path", "block").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.min_by("value", "at").alias("top")
+    ).select(
+        "path", "block", "first",
+        F.coalesce(F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.first("top").over(in_file.rowsBetween(Window.unboundedPreceding, 0)).alias("header"),
     )
-    raw = files.mapInPandas(_csv_rows, _RAW_SCHEMA)
-    return _typed(raw, "source_file")
+    names = F.transform(_cells(F.regexp_replace("header", "^\ufeff", "")), lambda c: F.lower(strip_ws(c)))
+    blocks = blocks.select("path", "block", "first", "before", names.alias("names")).select(
+        "*", *[F.array_position("names", c).cast("int").alias(f"_at_{c}") for c in FILE_COLUMNS]
+    ).drop("names")
+    # No key of this join has more rows than one block has lines.
+    rows = lines.join(blocks, ["path", "block"]).withColumn("line_no", F.col("before") + F.col("at") - F.col("first"))
+    rows = rows.where(F.col("line_no") > 0).withColumn("cells", _cells(F.col("value")))
+    cell = lambda c: F.when(F.col(f"_at_{c}") > 0, F.get("cells", F.col(f"_at_{c}") - 1)).alias(c)
+    return _typed(rows.select(_source_name(F.col("path")).alias("source_file"), "line_no", *map(cell, FILE_COLUMNS)), "source_file")
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
