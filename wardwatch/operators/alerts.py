@@ -98,11 +98,15 @@ def alert_tier(long_risks: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def is_predictive() -> Column:
+    """Whether a reading with a trend is calm itself but heads for a critical risk."""
+    return (rules.alert_priority("risk_score") == 4) & (F.col("predicted_risk") >= 85)
+
+
 def tiered_from_history(history: DataFrame, roster: DataFrame) -> DataFrame:
     """Tiered alerts from history rows that already carry ``previous_risk``."""
     t = with_trend(history)
-    base_priority = rules.alert_priority("risk_score")
-    predictive = (base_priority == 4) & (F.col("predicted_risk") >= 85)
+    base_priority, predictive = rules.alert_priority("risk_score"), is_predictive()
     t = t.select(
         "reading_id", "disease_type", "user_id", "patient_id", "risk_score", "ts", "predicted_risk",
         F.when(predictive, "Predictive Warning").otherwise(rules.alert_level("risk_score")).alias("alert_level"),
@@ -362,3 +366,16 @@ def risk_episodes(risks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.max("risk_score").alias("peak_risk"),
     ).drop("_run")
+
+
+def staff_workload(acknowledged: DataFrame) -> DataFrame:
+    """Per tenant, assigned staff member and UTC day: the tiered alerts, and those still open when the day ended.
+
+    ``acknowledged`` has one row per alert, as ``acknowledge_alerts`` gives it, with ``assigned_staff``. An alert counts
+    for the person it was routed to, whoever acknowledged it, and only on its own day.
+    """
+    midnight = F.timestamp_micros((F.unix_date("day").cast("bigint") + 1) * 86_400_000_000)
+    return acknowledged.withColumn("day", utc_date("ts")).groupBy("user_id", "assigned_staff", "day").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(F.col("acknowledged_at").isNull() | (F.col("acknowledged_at") >= midnight)).alias("open_at_day_end"),
+    )

@@ -62,19 +62,23 @@ def critical_census(risks: DataFrame, patients: DataFrame, accounts: DataFrame,
 SCENARIOS = ("Normal", "Severe Outbreak")
 
 
+def icu_beds(patients):
+    """Beds for so many expected patients: ``0.7 * n`` in binary floating point, truncated."""
+    return F.floor(patients.cast("double") * F.lit(0.7)).cast("int")
+
+
 def icu_forecast(census: DataFrame, scenario: str = "Normal") -> DataFrame:
     """Beds, ventilators and staff from the critical census under a scenario.
 
     Severe Outbreak doubles the census, or assumes 10 patients when there are
-    none. Bed counts truncate ``0.7 * n`` in binary floating point.
+    none.
     """
     if scenario not in SCENARIOS:
         raise ValueError(f"unknown scenario {scenario!r}")
     n = F.col("critical_patients")
     expected = n if scenario == "Normal" else F.when(n == 0, F.lit(10)).otherwise(2 * n)
-    beds = F.floor(F.col("expected_patients").cast("double") * F.lit(0.7)).cast("int")
     out = census.select("user_id", F.lit(scenario).alias("scenario"), expected.cast("int").alias("expected_patients"))
-    out = out.withColumn("icu_beds_required", beds)
+    out = out.withColumn("icu_beds_required", icu_beds(F.col("expected_patients")))
     out = out.withColumn("ventilators_required", F.floor(F.col("icu_beds_required") * F.lit(0.5)).cast("int"))
     out = out.withColumn("staff_required", (F.floor(F.col("icu_beds_required") / F.lit(2.5)) + 1).cast("int"))
     status = (
@@ -96,6 +100,40 @@ def forecast_ids(forecast: DataFrame, as_of) -> DataFrame:
     )
 
 
+def icu_forecast_backtest(risks: DataFrame, patients: DataFrame, accounts: DataFrame, first_day, last_day) -> DataFrame:
+    """The beds forecast at each day's start beside those that the next 24 hours called for.
+
+    A forecast counts the patients critical in the 24 hours up to midnight, as
+    ``critical_census`` does; a reading exactly at midnight belongs to the
+    forecast and not to the hours after it. Every case reading names the few
+    days whose spans it lies in, so one scan serves all days, and patients are
+    told apart per tenant and day before they are counted.
+    """
+    first, last = to_date_value(first_day), to_date_value(last_day)
+    midnight = lambda day: dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    day = dt.timedelta(days=1)
+    cases = risks.where((F.col("ts") >= ts_lit(midnight(first) - day)) & (F.col("ts") <= ts_lit(midnight(last) + day)) & any_case())
+    today = utc_date("ts")
+    at_midnight = F.unix_micros("ts") % F.lit(86_400_000_000) == 0
+    span = lambda day, before: F.struct(day.alias("day"), F.lit(before).alias("before"))
+    spans = F.when(at_midnight, F.array(span(today, True), span(F.date_add(today, 1), True), span(F.date_sub(today, 1), False))).otherwise(
+        F.array(span(F.date_add(today, 1), True), span(today, False))
+    )
+    counts = (
+        owned_readings(cases, patients).select("owner", "patient_id", F.inline(spans))
+        .groupBy("owner", "patient_id", "day").agg(F.bool_or("before").alias("before"), F.bool_or(~F.col("before")).alias("after"))
+        .groupBy(F.col("owner").alias("user_id"), "day").agg(F.count_if("before").alias("expected"), F.count_if("after").alias("actual"))
+    )
+    days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    out = _tenants(accounts).select("user_id", days).join(counts, ["user_id", "day"], "left").select(
+        "user_id", "day", icu_beds(count("expected")).alias("forecast_beds"), count("actual").alias("actual_patients"),
+        icu_beds(count("actual")).alias("actual_beds"),
+    )
+    error = F.col("forecast_beds") - F.col("actual_beds")
+    return out.withColumn("error", error).withColumn("short", error < 0)
+
+
 def icu_demand_trend(risks: DataFrame, patients: DataFrame, accounts: DataFrame, as_of) -> DataFrame:
     """Critical patients in the last three 24 h spans (inclusive bounds) and the demand trend.
 

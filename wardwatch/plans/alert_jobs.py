@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.config import DEFAULT_AS_OF
-from wardwatch.operators import alerts
+from wardwatch.operators import alarm_study, alerts
 from wardwatch.operators.reshape import unpivot_risks
 from wardwatch.plans.logs import job_folder, log_smart_alerts, log_tiered_alerts, record_escalations
 from wardwatch.sources.tables import Tables
@@ -114,6 +114,25 @@ def risk_episodes(spark: SparkSession, base: str) -> DataFrame:
     return alerts.risk_episodes(Tables(spark, base).risk_scores)
 
 
+def staff_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Tiered alerts per assigned staff member and day, and those still open at the day's end."""
+    t = Tables(spark, base)
+    tiered = alerts.tiered_alerts(t.risk_scores, t.staff_roster)
+    return alerts.staff_workload(alerts.closing_acks(tiered, alerts.counting_acks(t.acknowledgements, t.risk_scores)))
+
+
+def alarm_settings_study(spark: SparkSession, base: str) -> DataFrame:
+    """What other sepsis thresholds and smoothing spans would have meant for each tenant's alarms."""
+    t = Tables(spark, base)
+    return alarm_study.alarm_settings_study(t.risk_scores, t.accounts)
+
+
+def warning_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    """How many hours before a patient turned critical each tenant was warned, per disease."""
+    t = Tables(spark, base)
+    return alarm_study.warning_lead_time(t.risk_scores, t.accounts)
+
+
 # SQL (DuckDB dialect) stating what each alert job computes, over tables registered as views under their names.
 
 LONG_RISKS_SQL = """
@@ -313,3 +332,49 @@ SELECT user_id, patient_id, disease_type, arg_min(reading_id, (ts, reading_id))
        min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings, max(risk_score) AS peak_risk
 FROM f WHERE risk_score > 80 GROUP BY user_id, patient_id, disease_type, run
 """
+
+STAFF_WORKLOAD_SQL = f"""
+SELECT t.user_id, t.assigned_staff, CAST(t.ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS alerts,
+       count(*) FILTER (a.acknowledged_at IS NULL
+                        OR a.acknowledged_at >= date_trunc('day', t.ts) + INTERVAL 1 DAY) AS open_at_day_end
+FROM ({TIERED_ALERTS_SQL}) t JOIN ({ACKNOWLEDGE_ALERTS_SQL}) a USING (reading_id, disease_type) GROUP BY ALL
+"""
+
+ALARM_SETTINGS_STUDY_SQL = """
+WITH h AS (SELECT id, user_id, patient_id, ts, sepsis_risk FROM risk_scores
+           WHERE user_id IS NOT NULL AND sepsis_risk IS NOT NULL),
+m AS (SELECT h.*, 0 AS w, sepsis_risk AS s FROM h UNION ALL
+      SELECT h.*, w, (SELECT avg(o.sepsis_risk) FROM h o WHERE o.user_id = h.user_id AND o.patient_id = h.patient_id
+                      AND o.ts > h.ts - to_hours(w) AND o.ts <= h.ts)
+      FROM h, (VALUES (2), (4), (6)) x(w)),
+b AS (SELECT *, s > t + 0.000001 AS high,
+             lag(s > t + 0.000001) OVER (PARTITION BY user_id, patient_id, w, t ORDER BY ts, id) AS before
+      FROM m, (SELECT unnest(range(30, 100, 10)) AS t) y),
+p AS (SELECT user_id, patient_id, w, t, count(*) FILTER (high AND NOT coalesce(before, FALSE)) AS n,
+             bool_or(sepsis_risk > 80) AS is_case
+      FROM b GROUP BY ALL),
+c AS (SELECT user_id, w, t, sum(n) AS alarms, count(*) FILTER (n > 0) AS alarmed, count(*) FILTER (is_case AND n = 0) AS missed
+      FROM p GROUP BY ALL)
+SELECT a.id AS user_id, CAST(x.w AS INTEGER) AS window_hours, CAST(y.t AS INTEGER) AS threshold,
+       coalesce(alarms, 0) AS alarms, coalesce(alarmed, 0) AS alarmed_patients, coalesce(missed, 0) AS missed_patients
+FROM accounts a CROSS JOIN (VALUES (0), (2), (4), (6)) x(w) CROSS JOIN (SELECT unnest(range(30, 100, 10)) AS t) y
+LEFT JOIN c ON c.user_id = a.id AND c.w = x.w AND c.t = y.t
+"""
+
+WARNING_LEAD_TIME_SQL = f"""
+WITH s AS (SELECT h.user_id, h.patient_id, h.disease_type, h.ts, h.reading_id,
+                  CASE WHEN a.alert_priority <= 2 THEN 2 WHEN a.alert_priority = 3 THEN 1 ELSE 0 END AS state
+           FROM ({HISTORY_SQL}) h LEFT JOIN ({TIERED_ALERTS_SQL}) a USING (reading_id, disease_type)),
+b AS (SELECT *, lag(state) OVER w AS before FROM s
+      WINDOW w AS (PARTITION BY user_id, patient_id, disease_type ORDER BY ts, reading_id)),
+r AS (SELECT *, max(CASE WHEN state = 1 AND before IS DISTINCT FROM 1 THEN ts END) OVER w AS since FROM b
+      WINDOW w AS (PARTITION BY user_id, patient_id, disease_type ORDER BY ts, reading_id)),
+c AS (SELECT user_id, disease_type, count(*) FILTER (state = 2 AND before < 2) AS onsets,
+             count(*) FILTER (state = 2 AND before = 1) AS warned, count(*) FILTER (state = 0 AND before = 1) AS wrong,
+             median(date_diff('microsecond', since, ts) / 3600000000.0) FILTER (state = 2 AND before = 1) AS lead
+      FROM r GROUP BY ALL)
+SELECT a.id AS user_id, d.name AS disease_type, coalesce(onsets, 0) AS onsets, coalesce(warned, 0) AS warned_onsets,
+       coalesce(wrong, 0) AS false_alarms, CAST(lead AS DOUBLE) AS median_lead_hours
+FROM accounts a CROSS JOIN (VALUES ('Sepsis'), ('Heart Failure'), ('Kidney Failure'), ('Pneumonia')) d(name)
+LEFT JOIN c ON c.user_id = a.id AND c.disease_type = d.name
+"""

@@ -36,6 +36,13 @@ def icu_capacity_forecast(spark: SparkSession, base: str, as_of: str = DEFAULT_A
     return found
 
 
+def icu_forecast_backtest(spark: SparkSession, base: str, first_day: str = DEFAULT_FIRST_DAY,
+                          last_day: str = DEFAULT_TODAY) -> DataFrame:
+    """How well the bed forecast of each past day fits what came: error in beds, per tenant and day."""
+    t = Tables(spark, base)
+    return S.icu_forecast_backtest(t.risk_scores, t.patients, t.accounts, first_day, last_day)
+
+
 def icu_demand_trend(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, base)
     return S.icu_demand_trend(t.risk_scores, t.patients, t.accounts, as_of)
@@ -250,3 +257,20 @@ SELECT owner AS user_id, ward, {_DAY} AS day, count(DISTINCT patient_id) AS pati
        count(DISTINCT CASE WHEN {_ANY_CASE} THEN patient_id END) AS critical_patients, count(*) AS readings
 FROM ({OWNED_SQL}) r GROUP BY ALL
 """
+
+ICU_FORECAST_BACKTEST_SQL = f"""
+WITH d AS (SELECT a.id AS user_id, CAST(g.day AS DATE) AS day, CAST(g.day AS TIMESTAMPTZ) AS t
+           FROM (SELECT DISTINCT id FROM accounts) a,
+                generate_series(TIMESTAMP '2026-03-02', TIMESTAMP '2026-03-28', INTERVAL 1 DAY) g(day)),
+r AS (SELECT * FROM ({OWNED_SQL}) r WHERE {_ANY_CASE}),
+n AS (SELECT d.user_id, d.day,
+             count(DISTINCT CASE WHEN r.ts <= d.t THEN patient_id END) AS expected,
+             count(DISTINCT CASE WHEN r.ts > d.t THEN patient_id END) AS actual
+      FROM d LEFT JOIN r ON r.owner = d.user_id AND r.ts >= d.t - INTERVAL 24 HOUR AND r.ts <= d.t + INTERVAL 24 HOUR
+      GROUP BY ALL),
+b AS (SELECT *, CAST(floor(CAST(expected AS DOUBLE) * 0.7::DOUBLE) AS INTEGER) AS forecast_beds,
+             CAST(floor(CAST(actual AS DOUBLE) * 0.7::DOUBLE) AS INTEGER) AS actual_beds FROM n)
+SELECT user_id, day, forecast_beds, actual AS actual_patients, actual_beds, forecast_beds - actual_beds AS error,
+       forecast_beds < actual_beds AS short
+FROM b
+"""
