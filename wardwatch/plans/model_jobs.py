@@ -17,9 +17,11 @@ from wardwatch.config import VITALS
 from wardwatch.models import labels as L
 from wardwatch.models import training as T
 from wardwatch.models.ensemble import Ensemble, EnsembleParams
+from wardwatch.models.explain import explain_scores as explain_with
 from wardwatch.models.metrics import classification_metrics as metrics_of
 from wardwatch.models.scaling import fit_scaler, scale_columns
 from wardwatch.models.split import stratified_split as split_rows
+from wardwatch.operators.drift import vitals_drift as drift_of
 from wardwatch.operators.prepare import forward_fill as ffill, impute_vitals as impute
 from wardwatch.operators.reshape import align_features as align_features_frame
 from wardwatch.plans.assess import assess, write_assessment
@@ -69,6 +71,17 @@ def _sepsis(spark: SparkSession, base: str) -> Ensemble:
     return T.sepsis_model(spark, tv, src, PARAMS)
 
 
+def explain_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How much each vital raises or lowers the sepsis risk of every stored reading."""
+    return explain_with(_sepsis(spark, base), Tables(spark, base).vital_logs)
+
+
+def vitals_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each day's stored vitals have drifted from the training data."""
+    t = Tables(spark, base)
+    return drift_of(t.vital_logs, t.training_vitals)
+
+
 def _test_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """The three classifiers' and the ensemble's probabilities on the held-out test rows."""
     tv, _ = _training(spark, base)
@@ -275,3 +288,23 @@ FROM i, s
 """
 
 ALIGN_FEATURES_SQL = "SELECT row_no, " + ", ".join(_VITAL_NAMES) + ", source_file, sepsis_label FROM training_vitals"
+
+_LONG_VITALS = "UNPIVOT (SELECT {keys}, {values} FROM {table}) ON hr, o2sat, temp, sbp, map, dbp, resp, wbc, lactate INTO NAME vital VALUE value"
+_VALUES = ", ".join(f"coalesce(CASE WHEN NOT isnan({v}) THEN {v} END, -1e300) AS {v}" for v in VITALS)
+
+VITALS_DRIFT_SQL = f"""
+WITH t AS (SELECT vital, value FROM ({_LONG_VITALS.format(keys="row_no", values=_VALUES, table="training_vitals")}) u WHERE value > -1e300),
+v AS (SELECT day, vital, nullif(value, -1e300) AS value
+      FROM ({_LONG_VITALS.format(keys="id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day", values=_VALUES, table="vital_logs")}) u),
+r AS (SELECT vital, value, row_number() OVER (PARTITION BY vital ORDER BY value) AS upto, count(*) OVER (PARTITION BY vital) AS total FROM t),
+c AS (SELECT vital, k, min(value) AS cut FROM r, (SELECT unnest(range(1, 10)) AS k) x WHERE upto * 10 >= total * k GROUP BY ALL),
+q AS (SELECT vital, bin, count(*) / sum(count(*)) OVER (PARTITION BY vital) AS share
+      FROM (SELECT vital, (SELECT count(*) FROM c WHERE c.vital = t.vital AND cut < value) AS bin FROM t) x GROUP BY vital, bin),
+p AS (SELECT vital, day, bin, count(*) / sum(count(*)) OVER (PARTITION BY vital, day) AS share
+      FROM (SELECT vital, day, (SELECT count(*) FROM c WHERE c.vital = v.vital AND cut < value) AS bin
+            FROM v WHERE value IS NOT NULL) x GROUP BY vital, day, bin),
+d AS (SELECT vital, day, count(value) AS n, count(*) - count(value) AS missing FROM v GROUP BY ALL),
+s AS (SELECT d.*, greatest(coalesce(p.share, 0), 0.0001) AS p, greatest(coalesce(q.share, 0), 0.0001) AS q
+      FROM d CROSS JOIN (SELECT unnest(range(0, 10)) AS bin) b LEFT JOIN p USING (vital, day, bin) LEFT JOIN q USING (vital, bin))
+SELECT vital, day, n, missing, CASE WHEN n > 0 THEN sum((p - q) * ln(p / q)) END AS psi FROM s GROUP BY vital, day, n, missing
+"""
