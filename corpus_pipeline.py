@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm import bpe, decontamination, jaccard_join, substring_dedup, toxicity
@@ -24,12 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str, threshold: flo
     return toxicity.tag(rows, model, spans=False).where(F.col("toxicity") < threshold).select("rest.*", "text").select(docs.columns)
 
 
-def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of documents that share at least 80 % of their shingles of five words, keep the one that is stored first.
+def row_key(docs: DataFrame) -> Column:
+    """A number for each row that stays the same whenever the rows are read, however the cluster splits their files."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        docs.select(place)
+    except AnalysisException:  # rows that were made in memory have no files, and fixed partitions
+        return F.monotonically_increasing_id()
+    return place
 
-    Rows are told apart by their place in the stored files, so null and repeated ids do not matter.
-    """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Of documents that share at least 80 % of their shingles of five words, keep one. Null and repeated ids do not matter."""
+    rows = docs.select(row_key(docs).alias("row"), F.struct("*").alias("doc"))
     copies = jaccard_join.near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle=5, share=80)
     others = copies.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
     return rows.join(others, "row", "left_anti").select("doc.*")
