@@ -32,7 +32,7 @@ WORDS = regex.compile(rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+)
 APART = regex.compile(rf"[\p{{L}}\p{{M}}][^\p{{L}}\p{{M}}]|[^\p{{L}}\p{{M}}{SPACE}][\p{{L}}\p{{M}}]|[^{SPACE}]{SPACE}")
 #: A worker forgets the words it has encoded beyond this many, and keeps none longer than this many characters. This bounds
 #: its memory; results do not change.
-KEPT_WORDS, KEPT_LENGTH = 200_000, 64
+KEPT_WORDS, KEPT_LENGTH = 500_000, 64
 
 
 class Pieces:
@@ -172,7 +172,7 @@ def encode(docs: DataFrame, pieces: Pieces, name: str, text: str = "text") -> Da
 def decode(tokens: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
     """Add the column ``text`` that each row's ``ids`` spell, without the space that encoding puts in front; an earlier one
     is replaced. ``ids`` must not be null."""
-    return bpe.decode(tokens, pieces, text).withColumn(text, F.regexp_replace(text, "^ ", ""))
+    return bpe.decode(tokens, pieces, text).withColumn(text, F.when(F.startswith(text, F.lit(" ")), F.expr(f"substring(`{text}`, 2)")).otherwise(F.col(text)))
 
 
 def piece_digests(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
