@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from wardwatch.llm.decontamination import _in_order, _places, find_leaks
+from wardwatch.llm.decontamination import _in_order, _places, find_leaks, run_sums
 
 import numpy as np
 
@@ -58,3 +58,14 @@ def test_empty_tables(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert find_leaks(docs, benchmark).count() == 1
+
+
+def test_run_sums():
+    """Sums over runs of every length around the sizes of pieces, and of pieces of pieces."""
+    rng = np.random.default_rng(1)
+    values = rng.integers(0, 9, (50, 3)).astype(float)
+    sizes = np.array([1, 15, 16, 17, 255, 256, 257, 1, 4100])
+    at, start = rng.integers(0, 50, sizes.sum()), np.cumsum(sizes) - sizes
+    plain = [values[at[a : a + n]].sum(axis=0) for a, n in zip(start, sizes, strict=True)]
+    assert run_sums(values, at, start).tolist() == np.array(plain).tolist()
+    assert run_sums(values, at[:0], start[:0]).shape == (0, 3)

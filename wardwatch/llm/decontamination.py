@@ -33,7 +33,7 @@ MOST_ITEM_BYTES = 50_000_000
 #: Items compared with a task's passages at once, and pairs of both whose words are counted at once.
 ITEMS, PAIRS = 2048, 50_000
 #: Words set one of so many bits, which bound how many words a text shares with an item.
-SIGNS = 1024
+SIGNS = 512
 
 
 def signatures(words: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
@@ -78,8 +78,8 @@ def _counts(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[pa.Reco
     yield pa.record_batch([pa.array(np.arange(n)), pa.array(total)], names=["word", "n"])
 
 
-def _blocks(texts: Texts, space: Space) -> tuple[np.ndarray, ...]:
-    """Words as rows of the vocabulary; each text's first word; each block's first word and text."""
+def _blocks(texts: Texts) -> tuple[np.ndarray, ...]:
+    """The texts' words; each text's first word; each block's first word and text."""
     words, first = texts.words(lower=True, ends_word=NOT_LETTERS)
     counts = -(-np.diff(first) // BLOCK)
     row = np.repeat(np.arange(len(counts)), counts)
@@ -87,30 +87,50 @@ def _blocks(texts: Texts, space: Space) -> tuple[np.ndarray, ...]:
     return words, first, start, row
 
 
+def run_sums(values: np.ndarray, at: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The sum of ``values[at]`` over each run of ``at``, none of them empty. Runs are cut into pieces, which are summed side
+    by side, and the pieces' sums are added up in the same way."""
+    sizes = np.diff(start, append=len(at))
+    pieces = -(-sizes // BLOCK)
+    first = np.cumsum(pieces) - pieces
+    head = np.repeat(start - BLOCK * first, pieces) + BLOCK * np.arange(pieces.sum())
+    left = np.repeat(start + sizes, pieces) - head
+    sums = values[at[head]]
+    for i in range(1, min(BLOCK, left.max(initial=0))):
+        more = np.flatnonzero(left > i)
+        if len(more) == len(head):
+            sums += values[at[head + i]]
+        else:
+            sums[more] += values[at[head[more] + i]]
+    return sums if len(head) == len(start) else run_sums(sums, np.arange(len(head)), first)
+
+
 def _passages(rows: np.ndarray, vectors: np.ndarray, start: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Each passage's vector: that of its first block and of the next one of the same text."""
-    sums = np.add.reduceat(vectors[rows], start) if len(start) else np.zeros((0, vectors.shape[1]), vectors.dtype)
+    sums = run_sums(vectors, rows, start)
     sums[:-1] += np.where((text[1:] == text[:-1])[:, None], sums[1:], 0)
     return sums
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], space: Space, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The passages' Gram matrix times a random one. ``vectors`` holds the random matrix, weighted."""
-    n = len(space.vocabulary)
-    total = np.zeros((n + 1, DIMENSIONS), np.float32)
+def _sketch(batches: Iterator[pa.RecordBatch], spaces: list[Space], weights: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """For each space, the passages' Gram matrix times a random one. ``vectors`` holds the random matrix, weighted."""
+    totals = [np.zeros((len(space.vocabulary) + 1, DIMENSIONS), np.float32) for space in spaces]
     for _, texts in slices(batches):
-        words, _, start, text = _blocks(texts, space)
-        rows = space.look_up(words)
-        near = _passages(rows, space.vectors, start, text)
-        before = np.where((np.diff(text, prepend=-1) == 0)[:, None], np.roll(near, 1, axis=0), 0)
+        words, _, start, text = _blocks(texts)
         block = np.repeat(np.arange(len(start)), np.diff(start, append=len(words)))
-        known = np.flatnonzero(weights[rows] > 0)
-        order = known[np.argsort(rows[known], kind="stable")]
-        heads = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        if len(heads):
-            total[rows[order[heads]]] += np.add.reduceat((near + before)[block[order]], heads)
-    total *= weights[:, None]
-    yield pa.record_batch([pa.array(np.arange(n)), *(pa.array(c.astype(float)) for c in total[:-1].T)], names=["word", *(f"c{i}" for i in range(DIMENSIONS))])
+        for space, total in zip(spaces, totals, strict=True):
+            rows = space.look_up(words)
+            near = _passages(rows, space.vectors, start, text)
+            near[1:] += np.where((text[1:] == text[:-1])[:, None], near[:-1], 0)
+            known = np.flatnonzero(rows < len(space.vocabulary))
+            short = np.min_scalar_type(len(space.vocabulary))  # numpy sorts short numbers by their digits, many times as fast
+            order = known[np.argsort(rows[known].astype(short), kind="stable")]
+            heads = np.flatnonzero(np.diff(rows[order], prepend=-1))
+            total[rows[order[heads]]] += run_sums(near, block[order], heads)
+    for i, (total, weight) in enumerate(zip(totals, weights, strict=True)):
+        columns = (total[:-1] * weight[:-1, None]).astype(float).T
+        n = columns.shape[1]
+        yield pa.record_batch([pa.array(np.full(n, i)), pa.array(np.arange(n)), *map(pa.array, columns)], names=["space", "word", *(f"c{i}" for i in range(DIMENSIONS))])
 
 
 def _places(item: np.ndarray) -> dict[int, int]:
@@ -134,64 +154,63 @@ def _in_order(places: dict[int, int], size: int, text: list[int], least: float)
     return size - free.bit_count()
 
 
-def _shared_words(signs: np.ndarray, text: np.ndarray, block: np.ndarray, item: np.ndarray, space: Space) -> np.ndarray:
-    """At most so many of an item's words stand around a block, as far to both sides as the item is long."""
-    reach = -(-space.sizes[item] // BLOCK)
-    around = np.zeros((len(block), signs.shape[1]), np.uint64)
-    for step in range(-int(reach.max(initial=0)), int(reach.max(initial=0)) + 2):
-        at = block + step
-        rows = np.flatnonzero((-reach <= step) & (step <= reach + 1) & (at >= 0) & (at < len(text)))
-        rows = rows[text[at[rows]] == text[block[rows]]]
-        around[rows] |= signs[at[rows]]
-    return np.bitwise_count(around & space.signs[item]).sum(axis=1) + space.spare[item]
-
-
 def _near_items(near: np.ndarray, signs: np.ndarray, text: np.ndarray, space: Space) -> Iterator[tuple[int, int]]:
-    """Blocks and items that are close in the space and share enough words."""
-    for a in range(0, len(space.items), ITEMS):
-        blocks, items = np.nonzero(near @ space.items[a : a + ITEMS].T >= NEAR)
-        for b in range(0, len(blocks), PAIRS):
-            block, item = blocks[b : b + PAIRS], items[b : b + PAIRS] + a
-            enough = _shared_words(signs, text, block, item, space) >= WITH_END * space.sizes[item]
-            yield from zip(block[enough].tolist(), item[enough].tolist(), strict=True)
-
-
-def _leaks(texts: Texts, space: Space, places: list[dict[int, int]]) -> dict[tuple[int, int], tuple[float, float, int]]:
-    """For each text and item that it contains: the part of the item's words in order, the cosine, and where."""
-    words, first, start, text = _blocks(texts, space)
-    near = _passages(space.look_up(words), space.vectors, start, text)
-    near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-12)
+    """Blocks and items that are close in the space, where enough of the item's words may stand around the block: as far to
+    both sides as the item is long."""
+    reaches = -(-space.sizes // BLOCK)
+    around = signs.copy()
+    for reach in range(int(reaches.max(initial=0)) + 1):
+        before, after = (np.flatnonzero(text[step:] == text[: max(len(text) - step, 0)]) for step in (reach, reach + 1))
+        around[before + reach] |= signs[before]
+        around[after] |= signs[after + reach + 1]
+        group = np.flatnonzero(reaches == reach)
+        for a in range(0, len(group), ITEMS):
+            chosen = group[a : a + ITEMS]
+            blocks, items = np.nonzero(near @ space.items[chosen].T >= NEAR)
+            for b in range(0, len(blocks), PAIRS):
+                block, item = blocks[b : b + PAIRS], chosen[items[b : b + PAIRS]]
+                shared = np.bitwise_count(around[block] & space.signs[item]).sum(axis=1) + space.spare[item]
+                enough = shared >= WITH_END * space.sizes[item]
+                yield from zip(block[enough].tolist(), item[enough].tolist(), strict=True)
+
+
+def _leaks(texts: Texts, spaces: list[Space], places: list[list[dict[int, int]]]) -> dict[tuple[int, int, int], tuple[float, float, int]]:
+    """For each text and item (of a space) that it contains: the part of the item's words in order, the cosine, and where."""
+    words, first, start, text = _blocks(texts)
     signs = signatures(words, np.repeat(np.arange(len(start)), np.diff(start, append=len(words))), len(start))
-    best: dict[tuple[int, int], tuple[float, float, int]] = {}
-    for block, item in _near_items(near, signs, text, space):
-        wanted, row = space.words[item], int(text[block])
-        a = max(first[row], start[block] - len(wanted))
-        region = words[a : min(first[row + 1], start[block] + 2 * BLOCK + len(wanted))].tolist()
-        found = _in_order(places[item], len(wanted), region, WITH_END) / len(wanted)
-        if found >= WITH_END:
-            end = wanted[-max(1, len(wanted) // 4) :]
-            if found >= WITHOUT_END or _in_order(_places(end), len(end), region, 0) >= 0.75 * len(end):
-                new = (found, float(near[block] @ space.items[item]), int(a - first[row]))
-                best[row, item] = max(best.get((row, item), new), new)
+    best: dict[tuple[int, int, int], tuple[float, float, int]] = {}
+    for number, space in enumerate(spaces):
+        near = _passages(space.look_up(words), space.vectors, start, text)
+        near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-12)
+        for block, item in _near_items(near, signs, text, space):
+            wanted, row = space.words[item], int(text[block])
+            a = max(first[row], start[block] - len(wanted))
+            region = words[a : min(first[row + 1], start[block] + 2 * BLOCK + len(wanted))].tolist()
+            found = _in_order(places[number][item], len(wanted), region, WITH_END) / len(wanted)
+            if found >= WITH_END:
+                end = wanted[-max(1, len(wanted) // 4) :]
+                if found >= WITHOUT_END or _in_order(_places(end), len(end), region, 0) >= 0.75 * len(end):
+                    new = (found, float(near[block] @ space.items[item]), int(a - first[row]))
+                    best[row, number, item] = max(best.get((row, number, item), new), new)
     return best
 
 
-def _search(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[pa.RecordBatch]:
-    places = [_places(item) for item in space.words]
+def _search(batches: Iterator[pa.RecordBatch], spaces: list[Space]) -> Iterator[pa.RecordBatch]:
+    places = [[_places(item) for item in space.words] for space in spaces]
     for part, texts in slices(batches):
-        best = _leaks(texts, space, places)
-        rows, items = (np.array([k[i] for k in best], np.int64) for i in (0, 1))
+        best = _leaks(texts, spaces, places)
+        rows, items = pa.array([row for row, _, _ in best], pa.int64()), pa.array([spaces[i].ids[item] for _, i, item in best], pa.int64())
         yield pa.record_batch(
-            [part["doc_id"].take(pa.array(rows)), pa.array([space.ids[i] for i in items], pa.int64()), *(pa.array([v[i] for v in best.values()], t) for i, t in enumerate((pa.float64(), pa.float64(), pa.int64())))],
+            [part["doc_id"].take(rows), items, *(pa.array([v[i] for v in best.values()], t) for i, t in enumerate((pa.float64(), pa.float64(), pa.int64())))],
             names=["doc_id", "item_id", "words_in_order", "cosine", "near_word"],
         )
 
 
-def _clean(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[pa.RecordBatch]:
-    places = [_places(item) for item in space.words]
+def _clean(batches: Iterator[pa.RecordBatch], spaces: list[Space]) -> Iterator[pa.RecordBatch]:
+    places = [[_places(item) for item in space.words] for space in spaces]
     for part, texts in slices(batches):
         clean = np.ones(len(part), bool)
-        clean[[row for row, _ in _leaks(texts, space, places)]] = False
+        clean[[row for row, _, _ in _leaks(texts, spaces, places)]] = False
         yield part.filter(pa.array(clean))
 
 
@@ -215,36 +234,39 @@ def _spaces(docs: DataFrame, benchmark: DataFrame) -> list[Space]:
     total = max(docs.count(), 1)
     common = counts > max(COMMON * total, 10)
     plain = [common[every.look_up(item)].mean() > MOSTLY for _, item in kept]
-    spaces = []
+    spaces, weights = [], []
     for group in (False, True):
         chosen = [item for item, is_plain in zip(kept, plain, strict=True) if is_plain == group]
         if chosen:
             vocabulary = np.unique(np.concatenate([item for _, item in chosen]))
             at = every.look_up(vocabulary)
-            weights = (np.log((total + 1) / (counts[at] + 1)) + 1) * np.where(common[at] & (not group), 0.1, 1)
-            spaces.append(_fit(docs, Space([i for i, _ in chosen], [w for _, w in chosen], vocabulary, every.vectors), weights))
+            weight = (np.log((total + 1) / (counts[at] + 1)) + 1) * np.where(common[at] & (not group), 0.1, 1)
+            weights.append(np.append(weight, 0).astype(np.float32))
+            spaces.append(Space([i for i, _ in chosen], [w for _, w in chosen], vocabulary, every.vectors))
+    if spaces:
+        _fit(docs, spaces, weights)
     return spaces
 
 
-def _fit(docs: DataFrame, space: Space, weights: np.ndarray) -> Space:
+def _fit(docs: DataFrame, spaces: list[Space], weights: list[np.ndarray]) -> None:
     """Give each word and item its place among the passages' main directions."""
-    n, weights = len(space.vocabulary), np.append(weights, 0).astype(np.float32)
-    random = np.random.default_rng(0).normal(size=(n + 1, DIMENSIONS)).astype(np.float32)
-    space.vectors = random * weights[:, None]
+    random = [np.random.default_rng(0).normal(size=(len(weight), DIMENSIONS)).astype(np.float32) for weight in weights]
+    for space, start, weight in zip(spaces, random, weights, strict=True):
+        space.vectors = start * weight[:, None]
     names = [f"c{i}" for i in range(DIMENSIONS)]
-    sums = docs.mapInArrow(partial(_sketch, space=space, weights=weights), ", ".join(["word long", *(f"{c} double" for c in names)]))
-    sketch = np.zeros((n + 1, DIMENSIONS))
-    for row in sums.groupBy("word").agg(*(F.sum(c) for c in names)).collect():
-        sketch[row[0]] = row[1:]
-    # The leading singular vectors of the passages lie in the sketch's column space (Nystroem's form for Gram matrices).
-    core = random.T @ sketch
-    value, vector = np.linalg.eigh((core + core.T) / 2)
-    held = value > 1e-6 * max(value.max(), 1e-12)
-    basis, _, _ = np.linalg.svd(sketch @ (vector[:, held] / np.sqrt(value[held])), full_matrices=False)
-    space.vectors = np.ascontiguousarray(basis * weights[:, None], np.float32)
-    vectors = np.stack([space.vectors[space.look_up(w)].sum(axis=0) for w in space.words])
-    space.items = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    return space
+    sums = docs.mapInArrow(partial(_sketch, spaces=spaces, weights=weights), ", ".join(["space long, word long", *(f"{c} double" for c in names)]))
+    sketches = [np.zeros((len(weight), DIMENSIONS)) for weight in weights]
+    for i, word, *row in sums.groupBy("space", "word").agg(*(F.sum(c) for c in names)).collect():
+        sketches[i][word] = row
+    for space, start, weight, sketch in zip(spaces, random, weights, sketches, strict=True):
+        # The leading singular vectors of the passages lie in the sketch's column space (Nystroem's form for Gram matrices).
+        core = start.T @ sketch
+        value, vector = np.linalg.eigh((core + core.T) / 2)
+        held = value > 1e-6 * max(value.max(), 1e-12)
+        basis, _, _ = np.linalg.svd(sketch @ (vector[:, held] / np.sqrt(value[held])), full_matrices=False)
+        space.vectors = np.ascontiguousarray(basis * weight[:, None], np.float32)
+        vectors = np.stack([space.vectors[space.look_up(w)].sum(axis=0) for w in space.words])
+        space.items = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -255,15 +277,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, words_in_order double, cosine double, near_word long"
-    found = (docs.mapInArrow(partial(_search, space=space), schema) for part in _parts(benchmark) for space in _spaces(docs, part))
+    found = (docs.mapInArrow(partial(_search, spaces=_spaces(docs, part)), schema) for part in _parts(benchmark))
     return reduce(DataFrame.union, found, docs.sparkSession.createDataFrame([], schema))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text contains no benchmark item, with all their columns; ids do not matter."""
     rows = docs
-    for space in (space for part in _parts(benchmark) for space in _spaces(docs.select("text"), part)):
-        rows = rows.mapInArrow(partial(_clean, space=space), docs.schema)
+    for part in _parts(benchmark):
+        rows = rows.mapInArrow(partial(_clean, spaces=_spaces(docs.select("text"), part)), docs.schema)
     return rows
 
 
