@@ -63,12 +63,16 @@ def test_small_buffers(monkeypatch):
 
     def counted():
         found = Counter()
-        for stripe in (r for b in module._stripes(iter(docs), 2, 4, bits) for r in b.to_pylist()):
-            for word, n in zip(stripe["next"], stripe["n"], strict=True):
-                found[stripe["route"], stripe["prefix"], word] += n
+        for length in (2, 3, 4):
+            for stripe in (r for b in module._stripes(iter(docs), length, bits, common) for r in b.to_pylist()):
+                for word, n in zip(stripe["next"], stripe["n"], strict=True):
+                    found[stripe["prefix"], word] += n
         return found
 
+    common = np.zeros(0, np.uint64)
     whole = counted()
+    common = np.array([prefix for prefix, _ in whole][:20], np.int64).view(np.uint64)
+    assert counted() == whole
     monkeypatch.setattr(module, "HELD_ENTRIES", 40)
     assert counted() == whole and sum(whole.values()) > 1000
 

@@ -5,7 +5,7 @@ they send them, and stripes of one prefix are added up word by word. The merged
 often a phrase occurs (as an entry, and as the prefix of longer ones) and which longer phrase always contains it.
 
 A phrase is only frequent if its parts are. So words are counted first, then pairs of frequent words, then longer phrases
-made of frequent pairs. What is frequent travels to the tasks as a Bloom filter of fixed size: a full one lets more phrases
+made of two frequent ones that are one word shorter. What is frequent travels to the tasks as a Bloom filter of fixed size: a full one lets more phrases
 through to be counted, but never drops one.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,10 @@ SPLIT = bytes(32 if ENDS[b] else int(LOWER[b]) for b in range(256))
 LONGEST, LEAST, TOP = 5, 100, 2000
 #: Bits of the filter. A task sends its stripes once it holds this many different words, or entries of stripes.
 FILTER_BITS, HELD_WORDS, HELD_ENTRIES = 1 << 26, 400_000, 3_000_000
-STRIPES = "route long, prefix long, next array<long>, n array<int>"
+STRIPES = "prefix long, part tinyint, next array<long>, n array<int>"
+#: Prefixes that make up more than a so manieth part of all words, and so at most that many of each length, have a stripe for
+#: each of ``PARTS`` parts of the words that may follow. This spreads the counter of a very common word over several tasks.
+COMMON, PARTS = 1000, 64
 
 
 def word_codes(words: np.ndarray, langs: pa.Array, row: np.ndarray) -> np.ndarray:
@@ -42,10 +45,8 @@ def word_codes(words: np.ndarray, langs: pa.Array, row: np.ndarray) -> np.ndarra
 
 
 def phrase_codes(prefix: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """A phrase's code, from its prefix's and its last word's. Its upper half routes the entry: it is the same for a
-    sixteenth of the words that follow a prefix, so that the stripe of a very common word spreads over several tasks."""
-    route = mix(prefix * np.uint64(31) + (following & np.uint64(15)))
-    return route >> np.uint64(32) << np.uint64(32) | mix(following) >> np.uint64(32)
+    """A phrase's code, from its prefix's and its last word's."""
+    return mix(mix(prefix) + following)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,12 +55,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows() -> Iterator[pa.RecordBatch]:
         for lang, counts in found.items():
-            words = pa.array([*counts, b""], pa.binary())
-            texts, langs = Texts(words), pa.array([lang])
-            codes = word_codes(run_hashes(BYTE_CODES[texts.data], texts.offsets[:-1], texts.offsets[1:]), langs, np.zeros(len(texts), int))
             words = pa.array([*counts, None], pa.binary()).cast(pa.string())
-            sums = np.array([*counts.values(), counts.total()])
-            yield pa.record_batch([pa.array([lang] * len(words)), words, pa.array(codes.view(np.int64)), pa.array(sums)], names=["lang", "word", "code", "n"])
+            yield pa.record_batch([pa.array([lang] * len(words)), words, pa.array([*counts.values(), counts.total()])], names=["lang", "word", "n"])
         found.clear()
 
     for part, _ in slices(batches):
@@ -71,6 +68,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
+def _add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = Texts(batch["word"])
+        codes = word_codes(run_hashes(BYTE_CODES[words.data], words.offsets[:-1], words.offsets[1:]), batch["lang"], np.arange(len(batch)))
+        yield pa.record_batch([*batch.columns, pa.array(codes.view(np.int64))], names=[*batch.schema.names, "code"])
+
+
 def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spots = _spots(batch["code"].to_numpy().view(np.uint64)).ravel()
@@ -110,18 +114,21 @@ def _merged(entries: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return codes[heads], prefix[order[heads]], following[order[heads]], sums
 
 
-def _stripes(batches: Iterator[pa.RecordBatch], shortest: int, longest: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A task's stripes of phrases whose parts of ``shortest - 1`` words are all in the filter."""
+def _stripes(batches: Iterator[pa.RecordBatch], length: int, bits: np.ndarray, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's stripes of phrases of ``length`` words whose first and last ``length - 1`` words are in the filter; those of
+    ``common`` prefixes in parts."""
     entries: list[tuple[np.ndarray, ...]] = []
 
     def rows() -> pa.RecordBatch:
-        codes, prefix, following, n = _merged(entries)
+        _, prefix, following, n = _merged(entries)
         entries.clear()
-        route = (codes >> np.uint64(32)).view(np.int64)
-        heads = np.flatnonzero((np.diff(route, prepend=-1) != 0) | (np.diff(prefix, prepend=~prefix[:1]) != 0))
-        cuts = np.append(heads, len(codes)).astype(np.int32)
+        part = np.where(np.isin(prefix, common), following % np.uint64(PARTS), 0).astype(np.int8)
+        order = np.lexsort((part, prefix))
+        prefix, part, following, n = prefix[order], part[order], following[order], n[order]
+        heads = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(prefix, prepend=~prefix[:1]) != 0))
+        cuts = np.append(heads, len(prefix)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (following.view(np.int64), n.astype(np.int32))]
-        return pa.record_batch([pa.array(route[heads]), pa.array(prefix[heads].view(np.int64)), *lists], names=["route", "prefix", "next", "n"])
+        return pa.record_batch([pa.array(prefix[heads].view(np.int64)), pa.array(part[heads]), *lists], names=["prefix", "part", "next", "n"])
 
     for part, texts in slices(batches):
         starts, ends, first = texts.split(ENDS)
@@ -130,14 +137,11 @@ def _stripes(batches: Iterator[pa.RecordBatch], shortest: int, longest: int, bit
         breaks = np.cumsum(BREAKS[texts.data], dtype=np.int32)
         joined = (row[1:] == row[:-1]) & (breaks[starts[1:]] == breaks[ends[:-1] - 1])
         phrase, whole = words, np.ones(len(words), bool)
-        for n in range(1, shortest - 1):
+        for n in range(1, length - 1):
             phrase, whole = phrase_codes(phrase[:-1], words[n:]), whole[:-1] & joined[n - 1 :]
-        known = whole = whole & _held(bits, phrase)
-        for n in range(shortest, longest + 1):
-            prefix, following = phrase[:-1], words[n - 1 :]
-            whole = whole[:-1] & known[n - shortest + 1 :] & joined[n - 2 :]
-            entries.append((prefix[whole], following[whole], np.ones(np.count_nonzero(whole), np.int64)))
-            phrase = phrase_codes(prefix, following)
+        known = whole & _held(bits, phrase)
+        known = known[:-1] & known[1:] & joined[length - 2 :]
+        entries.append((phrase[:-1][known], words[length - 1 :][known], np.ones(np.count_nonzero(known), np.int64)))
         if sum(len(e[0]) for e in entries) > HELD_ENTRIES:
             entries[:] = [_merged(entries)[1:]]
             if len(entries[0][0]) > HELD_ENTRIES // 2:
@@ -170,15 +174,18 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     Frequent phrases are at most a ``least``-th as many as words, so what follows works on small tables.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counts = docs.mapInArrow(_count_words, "lang string, word string, code long, n long").groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
-    counts = stored(counts.where((F.col("n") >= least) | F.col("word").isNull()), "words")
-    words, phrases = counts.where("word IS NOT NULL"), None
-    for shortest, most in ((2, min(2, longest)), (3, longest)):
-        bits = bloom_filter(words if phrases is None else phrases)
-        stripes = docs.mapInArrow(partial(_stripes, shortest=shortest, longest=most, bits=bits), STRIPES)
-        merged = stripes.repartition("route").mapInArrow(partial(_frequent, least=least), "code long, prefix long, next long, n long")
-        found = stored(merged, "phrases")
-        phrases = found if phrases is None else phrases.union(found)
+    counts = docs.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = counts.where((F.col("n") >= least) | F.col("word").isNull())
+    counts = stored(counts.mapInArrow(_add_codes, "lang string, word string, n long, code long"), "words")
+    words, phrases = counts.where("word IS NOT NULL"), []
+    total = counts.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
+    for length in range(2, longest + 1):
+        shorter = phrases[-1] if phrases else words
+        common = shorter.where(F.col("n") > total / COMMON).select("code").toArrow()["code"].to_numpy().view(np.uint64)
+        stripes = docs.mapInArrow(partial(_stripes, length=length, bits=bloom_filter(shorter), common=common), STRIPES)
+        merged = stripes.repartition("prefix", "part").mapInArrow(partial(_frequent, least=least), "code long, prefix long, next long, n long")
+        phrases.append(stored(merged, "phrases"))
+    phrases = reduce(DataFrame.union, phrases)
     steps = stored(phrases.join(words.select(F.col("code").alias("next"), "word"), "next").drop("next"), "phrases")
     level = words.select("lang", F.array("word").alias("words"), "n", "code")
     levels = level
