@@ -56,6 +56,13 @@ def test_equals_a_plain_version(spark):
         assert found == plain(docs, 5, least, top) and found
 
 
+def test_words_that_name_languages(spark):
+    """The word "de" in an English text is not the word "en" in a German one."""
+    docs = [(lang, f"{word} {word} x {word} de en") for lang in ("en", "de", "fr") for word in ("en", "de", "fr") for _ in range(3)]
+    found = sorted(tuple(r) for r in collocations(spark.createDataFrame(docs, "lang string, text string"), least=2).collect())
+    assert found == plain(docs, 5, 2, 2000) and found
+
+
 def test_small_buffers(monkeypatch):
     """Stripes merged and sent in many parts hold the same counts."""
     docs = pa.table({"lang": ["en", "de"] * 40, "text": texts(random.Random(5), 80)}).to_batches(max_chunksize=3)

@@ -41,7 +41,8 @@ COMMON, PARTS = 1000, 64
 def word_codes(words: np.ndarray, langs: pa.Array, row: np.ndarray) -> np.ndarray:
     """Tell apart equal words of different languages."""
     names = Texts(langs)
-    return mix(words ^ run_hashes(BYTE_CODES[names.data], names.offsets[:-1], names.offsets[1:])[row])
+    # Without the inner mix, "de" as an English word and "en" as a German one would be the same.
+    return mix(words ^ mix(run_hashes(BYTE_CODES[names.data], names.offsets[:-1], names.offsets[1:]))[row])
 
 
 def phrase_codes(prefix: np.ndarray, following: np.ndarray) -> np.ndarray:
