@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.config import VITALS
+from wardwatch.config import DISEASES, VITALS
 from wardwatch.functions.rules import risk_level
 from wardwatch.functions.times import utc_date
 from wardwatch.models.ensemble import Ensemble, EnsembleParams, fit_ensemble
@@ -170,3 +170,11 @@ def score_stored_vitals(vitals: DataFrame, models: dict[str, Ensemble]) -> DataF
         F.round("_s.pct", 1).alias("risk"), risk_level("_s.pct").alias("risk_level"),
         F.col("_s.acc").alias("model_accuracy"),
     )
+
+
+def replace_risks(risks: DataFrame, scores: DataFrame) -> DataFrame:
+    """The risk log with the four risks of each reading in ``scores`` (as ``score_stored_vitals`` gives them) in place of its own."""
+    new = scores.groupBy("id").agg(*(F.max(F.when(F.col("disease_type") == name, F.col("risk"))).alias(f"new_{c}") for name, c in DISEASES))
+    rows = risks.join(new.withColumn("scored", F.lit(True)), "id", "left")
+    chosen = {c: F.when(F.col("scored"), F.col(f"new_{c}")).otherwise(F.col(c)) for _, c in DISEASES}
+    return rows.withColumns(chosen).select(risks.columns)

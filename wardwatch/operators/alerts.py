@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.config import DISEASES, ESCALATION_SECONDS, RISK_COLUMNS, ROLE_FALLBACKS
+from wardwatch.config import DISEASE_NAMES, DISEASES, ESCALATION_SECONDS, RISK_COLUMNS, ROLE_FALLBACKS
 from wardwatch.functions import rules
 from wardwatch.functions.times import ts_lit, utc_date
 from wardwatch.operators.sequence import bucketed_row_number, forward_fill, running_sum, top_k
@@ -379,3 +379,25 @@ def staff_workload(acknowledged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("alerts"),
         F.count_if(F.col("acknowledged_at").isNull() | (F.col("acknowledged_at") >= midnight)).alias("open_at_day_end"),
     )
+
+
+def compare_alert_logs(old: DataFrame, new: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and disease: the alerts of two versions of the tiered alert log, and how they differ.
+
+    Alerts are the same when reading and disease agree. ``gained`` are only in the new log, ``lost`` only in the old one,
+    and ``level_changed`` in both with different levels. Accounts and diseases without alerts have zeros.
+    """
+    level, none = F.col("alert_level"), F.lit(None).cast("string")
+    keys = ("user_id", "reading_id", "disease_type")
+    both = old.select(*keys, level.alias("before"), none.alias("after")).unionByName(
+        new.select(*keys, none.alias("before"), level.alias("after")))
+    alerts = both.groupBy(*keys).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    counts = alerts.groupBy("user_id", "disease_type").agg(
+        F.count("before").alias("old_alerts"),
+        F.count("after").alias("new_alerts"),
+        F.count_if(F.col("before").isNull()).alias("gained"),
+        F.count_if(F.col("after").isNull()).alias("lost"),
+        F.count_if(F.col("before") != F.col("after")).alias("level_changed"),
+    )
+    every = accounts.select(F.col("id").alias("user_id"), F.explode(F.array(*map(F.lit, DISEASE_NAMES))).alias("disease_type"))
+    return every.join(counts, ["user_id", "disease_type"], "left").na.fill(0, counts.columns[2:])

@@ -2,38 +2,31 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORPHAN_CHECKED = ("risk_scores", "vital_logs")
+COUNTS = ("row_count", "null_tenant_rows", "orphan_rows")
 
 
 def integrity_report(tables: dict[str, DataFrame], patients: DataFrame) -> DataFrame:
     """Row count, rows without a tenant and rows whose patient is missing, one row per table.
 
-    Each table is read once with one aggregate; orphan counts use an anti
-    join against the registry ids.
+    Each table is read once. Readings are counted per patient before they meet the registry, so a patient with very many
+    of them is one row there.
     """
-    ids = patients.where(F.col("id").isNotNull()).select(F.col("id").alias("patient_id")).distinct()
+    ids = patients.where(F.col("id").isNotNull()).select(F.col("id").alias("patient_id"), F.lit(True).alias("known")).distinct()
     parts = []
     for name, df in tables.items():
-        has_tenant = "user_id" in df.columns
-        counts = df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            (F.count_if(F.col("user_id").isNull()) if has_tenant else F.lit(None)).cast("bigint").alias(
-                "null_tenant_rows"
-            ),
-        )
+        no_tenant = F.count_if(F.col("user_id").isNull()) if "user_id" in df.columns else F.lit(None).cast("bigint")
         if name in ORPHAN_CHECKED:
-            orphans = (
-                df.where(F.col("patient_id").isNotNull())
-                .join(ids, "patient_id", "left_anti")
-                .agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
-            )
+            per_patient = df.groupBy("patient_id").agg(F.count("*").alias("n"), no_tenant.alias("no_tenant")).join(ids, "patient_id", "left")
+            orphan = F.when(F.col("patient_id").isNotNull() & F.col("known").isNull(), F.col("n"))
+            counts = [F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("n"), F.col("no_tenant"), orphan)]
+            row = per_patient.agg(*(c.alias(n) for c, n in zip(counts, COUNTS, strict=True)))
         else:
-            orphans = df.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("orphan_rows"))
-        parts.append(counts.crossJoin(orphans).select(F.lit(name).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            row = df.agg(*(c.alias(n) for c, n in zip((F.count("*"), no_tenant, F.lit(None).cast("bigint")), COUNTS, strict=True)))
+        parts.append(row.select(F.lit(name).alias("table_name"), *COUNTS))
+    return reduce(DataFrame.unionByName, parts)

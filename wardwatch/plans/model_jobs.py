@@ -9,6 +9,7 @@ retraining.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,14 @@ from wardwatch.models.explain import explain_scores as explain_with
 from wardwatch.models.metrics import classification_metrics as metrics_of
 from wardwatch.models.scaling import fit_scaler, scale_columns
 from wardwatch.models.split import stratified_split as split_rows
+from wardwatch.operators.alerts import compare_alert_logs, tiered_alerts
 from wardwatch.operators.drift import vitals_drift as drift_of
 from wardwatch.operators.prepare import forward_fill as ffill, impute_vitals as impute
 from wardwatch.operators.reshape import align_features as align_features_frame
 from wardwatch.plans.assess import assess, write_assessment
 from wardwatch.plans.logs import job_folder, write_scored_file
 from wardwatch.session import fresh_dir
+from wardwatch.sources.sinks import write_next_snapshot
 from wardwatch.sources.tables import Tables, table_path
 
 PARAMS = EnsembleParams()
@@ -185,6 +188,18 @@ def score_diseases(spark: SparkSession, base: str) -> DataFrame:
     return T.score_stored_vitals(Tables(spark, base).vital_logs, models)
 
 
+def rescore_impact(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """How many tiered alerts each account would gain and lose if all stored vitals were scored anew.
+
+    The risk log with the new scores is written as a new snapshot under ``out_dir``; the stored log stays as it is.
+    """
+    t = Tables(spark, base)
+    out_dir = job_folder(spark, out_dir, "rescored")
+    new = write_next_snapshot(T.replace_risks(t.risk_scores, score_diseases(spark, base)), os.path.join(out_dir, "risk_scores"))
+    old_alerts, new_alerts = (tiered_alerts(risks, t.staff_roster) for risks in (t.risk_scores, new))
+    return compare_alert_logs(old_alerts, new_alerts, t.accounts)
+
+
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Score with the trained bundle, save it, load it in a new session and score again."""
     tv, _ = _training(spark, base)

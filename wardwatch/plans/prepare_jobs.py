@@ -17,14 +17,13 @@ def parse_assessments(spark: SparkSession, base: str) -> DataFrame:
 def validate_vitals(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Every request's vital errors; requests go to ``valid`` or, with their errors, ``quarantined`` under ``out_dir``.
 
-    A request without a patient uid is quarantined too, though its vitals may be valid.
+    Only vitals matter here: a request without a patient uid may be valid, and is held back when patients are assessed.
     """
     out_dir = job_folder(spark, out_dir, "validation")
-    checked = prepare.check_requests(Tables(spark, base).assessments).checkpoint()
+    checked = prepare.check_requests(Tables(spark, base).assessments)
+    checked = checked.withColumn("errors", F.array_remove("errors", prepare.UID_MISSING)).checkpoint()
     write_validation(checked.where(F.size("errors") == 0).drop("errors"), checked.where(F.size("errors") > 0), out_dir)
-    return checked.select("id", "user_id", F.array_remove("errors", prepare.UID_MISSING).alias("errors")).withColumn(
-        "valid", F.size("errors") == 0
-    )
+    return checked.select("id", "user_id", "errors", (F.size("errors") == 0).alias("valid"))
 
 
 def validate_uid(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from wardwatch.functions.parsing import strip_ws
 from wardwatch.operators import alerts, intents, quality, registry
 from wardwatch.operators.prepare import split_requests
 from wardwatch.operators.reshape import unpivot_risks as unpivot
+from wardwatch.operators.stays import ward_stays as stays_of
 from wardwatch.operators.treatment import treatment_plan as plan
 from wardwatch.plans import logs
 from wardwatch.sources.sinks import write_next_snapshot
@@ -129,6 +130,12 @@ def answer_lookups(spark: SparkSession, base: str) -> DataFrame:
     return intents.answer_lookups(t.transcripts, t.patients, risks, opened)
 
 
+def ward_stays(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Where each patient was and when; the history is written as a new snapshot under ``out_dir``."""
+    out_dir = logs.job_folder(spark, out_dir, "ward-stays")
+    return write_next_snapshot(stays_of(Tables(spark, base).assessments), os.path.join(out_dir, "ward_stays"))
+
+
 # SQL (DuckDB dialect) stating what each registry job computes, over tables registered as views under their names.
 
 UTC_DAY = "(DATE '1970-01-01' + CAST(epoch_us({}) // 86400000000 AS INTEGER))"

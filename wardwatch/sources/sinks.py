@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.times import utc_date
 
+#: A quote inside a text is written twice, as spreadsheets do.
+CSV_FORMAT = {
+    "header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether data files lie at ``path``; a partitioned write without rows leaves a folder that has none."""
@@ -59,13 +65,30 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_next_snapshot(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as the next version (v1, v2, ...) under ``folder`` and return the stored rows."""
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path of the version (v1, v2, ...) after those stored under ``folder``."""
     version = 1
-    while path_exists(df.sparkSession, f"{folder}/v{version}"):
+    while path_exists(spark, f"{folder}/v{version}"):
         version += 1
-    write_snapshot(df, f"{folder}/v{version}")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/v{version}")
+    return f"{folder}/v{version}"
+
+
+def write_next_snapshot(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the next version (v1, v2, ...) under ``folder`` and return the stored rows."""
+    path = next_version(df.sparkSession, folder)
+    write_snapshot(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_next_csv(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as CSV files with headers, as the next version under ``folder``, and return the rows read back.
+
+    Quotes, backslashes, outer spaces and microseconds survive. Texts must not hold line breaks, so that Spark can split
+    the files when it reads them.
+    """
+    path = next_version(df.sparkSession, folder)
+    df.write.options(**CSV_FORMAT).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_FORMAT).csv(path)
 
 
 def export(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
