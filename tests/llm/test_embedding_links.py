@@ -31,3 +31,10 @@ def test_recall_against_all_pairs(spark, part, monkeypatch):
 
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_link_within_each_length(spark):
+    rows = [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [2.0, 0.0, 0.0], [1.0, 0.0], [3.0, 0.01], [5.0], [7.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, link_vectors(table).collect()))
+    assert [r[1:3] for r in got] == [(1, 0), (0, 1), (1, 0), (1, 3), (1, 3), (1, 5), (1, 5)]

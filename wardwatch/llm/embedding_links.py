@@ -9,7 +9,7 @@ pivots differ is missed; tests measure how rare that is.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,8 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row for each vector and pivot it names."""
+def _describe(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, first: int) -> Iterator[pa.RecordBatch]:
+    """A row for each vector and pivot it names. Pivots are numbered from ``first``."""
     n = min(NEAREST, len(pivots))
     for batch in batches:
         for at in range(0, len(batch), 2000):
@@ -43,6 +43,7 @@ def _describe(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator
             near = _matrix(part["vector"]) @ pivots.T
             named = np.argpartition(-near, n - 1, axis=1)[:, :n]
             named = np.take_along_axis(named, np.argsort(-np.take_along_axis(near, named, axis=1), axis=1, kind="stable"), axis=1)
+            named = named + first
             rows = np.repeat(np.arange(len(part)), n)
             lists = pa.ListArray.from_arrays(np.arange(0, len(part) * n + 1, n, dtype=np.int32), pa.array(named.ravel().astype(np.int32)))
             yield pa.record_batch(
@@ -90,22 +91,26 @@ def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
 def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors`` (``vec_id``, ``embedding``).
 
-    Vectors link if their cosine is at least ``least``. Those that are null, zero, of another length than most, or hold a
-    null or non-finite component, link with none. Ids must be distinct. Other columns are left out.
+    Vectors link if their cosine is at least ``least``. Those that are null, zero, or hold a null or non-finite component,
+    link with none; nor do vectors of different lengths, each of which has pivots of its own. Ids must be distinct. Other columns are left out.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = vectors.where(finite & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    lengths = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    length, total = lengths or (0, 0)
-    sound = sound.where(F.size("vector") == length)
-    wanted = min(MOST_PIVOTS, max(16, int(PIVOTS_PER_ROOT * total**0.5)))
-    picked = sound.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) * total < 1_000_000 * wanted) if total > 1000 else sound.limit(wanted)
-    picked = picked.select("vector").toArrow()["vector"].combine_chunks()
-    if not len(picked):
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    lengths = sound.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect()
     kind = vectors.schema["vector"].dataType.simpleString()
-    listed = sound.mapInArrow(partial(_describe, pivots=_matrix(picked)), f"pivot int, vec_id long, vector {kind}, named array<int>")
+    lists, first = [], 0
+    for length, total in lengths:
+        same = sound.where(F.size("vector") == length)
+        wanted = min(MOST_PIVOTS, max(16, int(PIVOTS_PER_ROOT * total**0.5)))
+        picked = same.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) * total < 1_000_000 * wanted) if total > 1000 else same.limit(wanted)
+        pivots = picked.select("vector").toArrow()["vector"].combine_chunks()
+        if len(pivots):
+            lists.append(same.mapInArrow(partial(_describe, pivots=_matrix(pivots), first=first), f"pivot int, vec_id long, vector {kind}, named array<int>"))
+            first += len(pivots)
+    if not lists:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    listed = reduce(DataFrame.union, lists)
     listed = stored(listed, "pivot-lists")
     parts = listed.groupBy("pivot").agg(F.ceil(F.count("*") / PART).cast("long").alias("parts"))
     rows = listed.join(F.broadcast(parts), "pivot").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
