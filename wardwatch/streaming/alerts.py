@@ -1,7 +1,7 @@
 """Streaming tiered and smart alerts with the previous risk per patient and disease as state.
 
 ``lag`` is not available on streams, so the previous risk comes from a state
-function keyed by (tenant, patient) that keeps, for each disease, the latest
+function that keeps, for each (tenant, patient) and disease, the latest
 on-time reading. Readings arrive in id order within a micro-batch. A reading
 older, in ``(ts, id)`` order, than one of its key that arrived before it is
 late: it gets no previous risk and no alerts and leaves the state alone. The
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,55 +25,51 @@ from wardwatch.session import fresh_dir
 from wardwatch.sources.tables import Tables
 from wardwatch.streaming.common import run_available, stream_table
 
-# Per disease: arrival-order watermark of the latest on-time reading and its risk.
-STATE_SCHEMA = ", ".join(f"{c}_us long, {c}_id long, {c}_risk double" for c in RISK_COLUMNS)
+# Patients share one state per bucket, as handing a state over costs far more than a patient's few new readings.
+# Stored checkpoints depend on the number of buckets.
+BUCKETS = 1024
+# Per patient and disease (its place in ``DISEASES``): the latest on-time reading and its risk.
+LATEST = np.dtype([("user_id", "i8"), ("patient_id", "i8"), ("disease", "i8"), ("us", "i8"), ("id", "i8"), ("risk", "f8")])
 STEP_SCHEMA = (
     "reading_id long, disease_type string, user_id long, patient_id long, ts timestamp, risk_score double, "
     "late boolean, previous_risk double"
 )
 
 
-def _micros(ts: pd.Series) -> pd.Series:
-    values = ts.astype("int64")
-    return values // 1000 if str(ts.dtype).startswith("datetime64[ns") else values
-
-
 def _advance(key, batches, state):
-    """Previous risk of each new reading of one (tenant, patient), per disease, vectorised.
+    """Previous risk of each new reading of one bucket of patients, per disease.
 
     Rows are taken in arrival (id) order. A reading is late for a disease when
-    an earlier-arrived reading with that disease's risk is later in
-    ``(ts, id)``; otherwise its previous risk is that of the latest on-time
-    reading before it.
+    an earlier-arrived reading of its (tenant, patient) with that disease's
+    risk is later in ``(ts, id)``; otherwise its previous risk is that of the
+    latest on-time reading before it.
     """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable").reset_index(drop=True)
-    micros = _micros(rows["ts"])
-    saved = list(state.get) if state.exists else [None] * (3 * len(RISK_COLUMNS))
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
+    micros = rows["ts"].to_numpy().astype("datetime64[us]").astype("int64")
+    arrivals = list(zip(rows["user_id"].tolist(), rows["patient_id"].tolist(), micros.tolist(), rows["id"].tolist()))
+    saved = np.frombuffer(state.get[0], LATEST).tolist() if state.exists else []
+    latest = {tuple(row[:3]): row[3:] for row in saved}
     outs = []
     for i, (name, col) in enumerate(DISEASES):
-        last_us, last_id, last_risk = saved[3 * i: 3 * i + 3]
-        has = rows[col].notna()
-        if not has.any():
-            continue
-        sub, us = rows[has], micros[has]
-        risk = sub[col].astype("float64")
-        running = us.cummax().shift(1)
-        if last_us is not None:
-            running = running.fillna(last_us).clip(lower=last_us)
-        late = (us < running).fillna(False).astype(bool)
-        previous = risk.where(~late).shift(1).ffill()
-        if last_risk is not None:
-            previous = previous.fillna(last_risk)
-        previous = previous.where(~late)
-        if (~late).any():
-            idx = sub.index[~late][-1]
-            saved[3 * i: 3 * i + 3] = [int(us.loc[idx]), int(sub.loc[idx, "id"]), float(risk.loc[idx])]
-        outs.append(pd.DataFrame({
-            "reading_id": sub["id"].values, "disease_type": name, "user_id": sub["user_id"].values,
-            "patient_id": sub["patient_id"].values, "ts": sub["ts"].values, "risk_score": risk.values,
-            "late": late.values, "previous_risk": previous.values,
-        }))
-    state.update(tuple(saved))
+        at, lates, before = [], [], []
+        for k, ((user, patient, us, reading), risk) in enumerate(zip(arrivals, rows[col].astype("float64").tolist())):
+            if risk != risk:
+                continue
+            last = latest.get((user, patient, i))
+            late = last is not None and us < last[0]
+            at.append(k)
+            lates.append(late)
+            before.append(None if late or last is None else last[2])
+            if not late:
+                latest[user, patient, i] = us, reading, risk
+        if at:
+            sub = rows.iloc[at]
+            outs.append(pd.DataFrame({
+                "reading_id": sub["id"].values, "disease_type": name, "user_id": sub["user_id"].values,
+                "patient_id": sub["patient_id"].values, "ts": sub["ts"].values, "risk_score": sub[col].values,
+                "late": lates, "previous_risk": np.array(before, "float64"),
+            }))
+    state.update((np.array([(*patient, *last) for patient, last in latest.items()], LATEST).tobytes(),))
     if outs:
         yield pd.concat(outs, ignore_index=True)
 
@@ -80,10 +77,10 @@ def _advance(key, batches, state):
 def previous_risk_stream(readings: DataFrame) -> DataFrame:
     """Per reading and disease: ``late`` and ``previous_risk`` from the state of its (tenant, patient)."""
     wide = readings.where(F.col("user_id").isNotNull() & F.col("patient_id").isNotNull()).select(
-        "id", "user_id", "patient_id", "ts", *RISK_COLUMNS
+        "id", "user_id", "patient_id", "ts", *RISK_COLUMNS, F.pmod(F.xxhash64("user_id", "patient_id"), F.lit(BUCKETS)).alias("bucket")
     )
-    return wide.groupBy("user_id", "patient_id").applyInPandasWithState(
-        _advance, STEP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return wide.groupBy("bucket").applyInPandasWithState(
+        _advance, STEP_SCHEMA, "latest binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
