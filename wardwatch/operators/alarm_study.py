@@ -84,18 +84,21 @@ def warning_lead_time(risks: DataFrame, accounts: DataFrame) -> DataFrame:
     ranked in blocks of an hour, so no task holds all of a tenant's.
     """
     priority = rules.alert_priority("risk_score")
-    state = F.when(priority <= 2, "critical").when((priority == 3) | F.coalesce(is_predictive(), F.lit(False)), "warning").otherwise("calm")
-    history = with_trend(disease_history(risks)).select("reading_id", *HISTORY_KEYS, "ts", state.alias("state")).withColumn("before", F.col("state"))
+    calm, warning, critical = range(3)
+    state = F.when(priority <= 2, critical).when((priority == 3) | F.coalesce(is_predictive(), F.lit(False)), warning).otherwise(calm)
+    # Histories have no null keys. Once the schema says so too, and with states as numbers, far less is moved per reading.
+    keys = [F.coalesce(c, F.lit("" if c == "disease_type" else 0)).alias(c) for c in HISTORY_KEYS]
+    history = with_trend(disease_history(risks)).select("reading_id", *keys, "ts", state.cast("tinyint").alias("state")).withColumn("before", F.col("state"))
     fill = lambda df, c: forward_fill(df, [c], ("ts", "reading_id"), HISTORY_KEYS, utc_date("ts"), nan_as_missing=False, exclusive=True)
     history = fill(history, "before")
-    first = (F.col("state") == "warning") & ~F.col("before").eqNullSafe("warning")
+    first = (F.col("state") == warning) & ~F.col("before").eqNullSafe(F.lit(warning))
     history = fill(history.withColumn("since", F.when(first, F.col("ts"))), "since")
-    onset = (F.col("state") == "critical") & (F.col("before") != "critical")
-    warned = onset & (F.col("before") == "warning")
+    onset = (F.col("state") == critical) & (F.col("before") != critical)
+    warned = onset & (F.col("before") == warning)
     lead = (F.unix_micros("ts") - F.unix_micros("since")) / F.lit(float(_HOUR))
     events = history.where(F.col("before").isNotNull()).select(
         "reading_id", "user_id", "disease_type", onset.alias("onset"), F.when(warned, lead).alias("lead"),
-        ((F.col("state") == "calm") & (F.col("before") == "warning")).alias("false_alarm"),
+        ((F.col("state") == calm) & (F.col("before") == warning)).alias("false_alarm"),
     ).where("onset OR false_alarm")
     by = ["user_id", "disease_type"]
     counts = events.groupBy(*by).agg(
