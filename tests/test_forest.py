@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardwatch.models.ensemble import EnsembleParams
-from wardwatch.models.forest import fit_forest
+from wardwatch.models.forest import _best_counted_cuts, _best_filled_cuts, fit_forest
 from wardwatch.session import fresh_dir
 
 
@@ -51,3 +51,12 @@ def test_missing_values_and_repeated_keys(spark):
 
 def test_forest_has_no_depth_limit_by_default():
     assert EnsembleParams().forest_max_depth is None
+
+
+def test_cuts_of_filled_bins_are_those_of_all_bins():
+    rng = np.random.default_rng(7)
+    node, code, drawn = np.append(np.arange(50), rng.integers(0, 50, 400)), rng.integers(0, 9, 450), rng.integers(1, 5, 450).astype(float)
+    positive = drawn * (rng.random(450) < 0.4)
+    expected, found = (search(node * 9 + code, drawn, positive, 50, 9) for search in (_best_counted_cuts, _best_filled_cuts))
+    parted = expected[1] >= 0
+    assert np.array_equal(found[1], expected[1]) and np.array_equal(found[0][parted], expected[0][parted])
