@@ -33,7 +33,7 @@ MOST_ITEM_BYTES = 50_000_000
 #: Items compared with a task's passages at once, and pairs of both whose words are counted at once.
 ITEMS, PAIRS = 2048, 50_000
 #: Words set one of so many bits, which bound how many words a text shares with an item.
-SIGNS = 512
+SIGNS = 1024
 
 
 def signatures(words: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
@@ -158,19 +158,25 @@ def _near_items(near: np.ndarray, signs: np.ndarray, text: np.ndarray, space: Sp
     """Blocks and items that are close in the space, where enough of the item's words may stand around the block: as far to
     both sides as the item is long."""
     reaches = -(-space.sizes // BLOCK)
-    around = signs.copy()
+    around, item_signs = signs.copy(), np.ascontiguousarray(space.signs.T)
+    needed = np.ceil(WITH_END * space.sizes - space.spare).astype(np.int64)
     for reach in range(int(reaches.max(initial=0)) + 1):
         before, after = (np.flatnonzero(text[step:] == text[: max(len(text) - step, 0)]) for step in (reach, reach + 1))
         around[before + reach] |= signs[before]
         around[after] |= signs[after + reach + 1]
         group = np.flatnonzero(reaches == reach)
+        if not len(group):
+            continue
+        columns = list(zip(np.ascontiguousarray(around.T), item_signs, strict=True))
         for a in range(0, len(group), ITEMS):
             chosen = group[a : a + ITEMS]
             blocks, items = np.nonzero(near @ space.items[chosen].T >= NEAR)
             for b in range(0, len(blocks), PAIRS):
                 block, item = blocks[b : b + PAIRS], chosen[items[b : b + PAIRS]]
-                shared = np.bitwise_count(around[block] & space.signs[item]).sum(axis=1) + space.spare[item]
-                enough = shared >= WITH_END * space.sizes[item]
+                shared = np.zeros(len(block), np.int16)
+                for of_block, of_item in columns:
+                    shared += np.bitwise_count(of_block.take(block) & of_item.take(item))
+                enough = shared >= needed.take(item)
                 yield from zip(block[enough].tolist(), item[enough].tolist(), strict=True)
 
 
@@ -179,18 +185,21 @@ def _leaks(texts: Texts, spaces: list[Space], places: list[list[dict[int, int]]]
     words, first, start, text = _blocks(texts)
     signs = signatures(words, np.repeat(np.arange(len(start)), np.diff(start, append=len(words))), len(start))
     best: dict[tuple[int, int, int], tuple[float, float, int]] = {}
+    # Many pairs are compared one by one, which is faster with lists.
+    listed, firsts, starts, rows = words.tolist(), first.tolist(), start.tolist(), text.tolist()
     for number, space in enumerate(spaces):
+        sizes = space.sizes.tolist()
         near = _passages(space.look_up(words), space.vectors, start, text)
         near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-12)
         for block, item in _near_items(near, signs, text, space):
-            wanted, row = space.words[item], int(text[block])
-            a = max(first[row], start[block] - len(wanted))
-            region = words[a : min(first[row + 1], start[block] + 2 * BLOCK + len(wanted))].tolist()
-            found = _in_order(places[number][item], len(wanted), region, WITH_END) / len(wanted)
+            size, row = sizes[item], rows[block]
+            a = max(firsts[row], starts[block] - size)
+            region = listed[a : min(firsts[row + 1], starts[block] + 2 * BLOCK + size)]
+            found = _in_order(places[number][item], size, region, WITH_END) / size
             if found >= WITH_END:
-                end = wanted[-max(1, len(wanted) // 4) :]
+                end = space.words[item][-max(1, size // 4) :]
                 if found >= WITHOUT_END or _in_order(_places(end), len(end), region, 0) >= 0.75 * len(end):
-                    new = (found, float(near[block] @ space.items[item]), int(a - first[row]))
+                    new = (found, float(near[block] @ space.items[item]), a - firsts[row])
                     best[row, number, item] = max(best.get((row, number, item), new), new)
     return best
 
