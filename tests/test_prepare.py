@@ -117,3 +117,16 @@ def test_running_sum_and_ranks_across_buckets(spark):
     expected_rank = dict(zip(pdf["pos"], pdf.groupby("key").cumcount() + 1))
     assert {r.pos: r.s for r in got.collect()} == expected_sum
     assert {r.pos: r.r for r in ranked.collect()} == expected_rank
+
+
+def test_one_long_file_is_filled_by_several_tasks(spark):
+    rows = spark.range(200_000).select(F.col("id").alias("row_no"), F.when(F.col("id") % 70_000 == 0, F.col("id").cast("double")).alias("hr"))
+    # Such narrow rows would otherwise be brought together again.
+    together = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(together, "false")
+    try:
+        filled = prepare.forward_fill(rows, ["hr"]).withColumn("task", F.spark_partition_id())
+        found = filled.agg(F.countDistinct("task"), F.count_if(F.col("hr") == F.floor(F.col("row_no") / 70_000) * 70_000)).first()
+    finally:
+        spark.conf.set(together, "true")
+    assert found[0] > 1 and found[1] == 200_000
