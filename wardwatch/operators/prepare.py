@@ -81,13 +81,18 @@ def validate_uid(requests: DataFrame) -> DataFrame:
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Distinct requests with their ``errors``: a missing uid (``UID_MISSING``) first, then those of the vitals."""
+    """Distinct requests with their ``errors``, as ``with_errors`` gives them."""
+    return with_errors(distinct_requests(requests))
+
+
+def with_errors(requests: DataFrame) -> DataFrame:
+    """Each request with its ``errors``: a missing uid (``UID_MISSING``) first, then those of the vitals."""
     uid = strip_ws(F.col("patient_uid"))
     errs = vital_errors(normalized=True)
     uid_err = F.when(F.coalesce(uid == "", F.lit(True)), F.array(F.lit(UID_MISSING))).otherwise(
         F.array().cast("array<string>")
     )
-    normed = with_normalized_vitals(distinct_requests(requests))
+    normed = with_normalized_vitals(requests)
     return normed.withColumn("errors", F.concat(uid_err, errs)).drop(*[f"_n_{v}" for v in VALID_RANGES])
 
 

@@ -10,6 +10,7 @@ from wardwatch.functions import rules
 from wardwatch.functions.times import clock_label, utc_date
 from wardwatch.operators.reshape import unpivot_risks
 from wardwatch.operators.sequence import bucketed_row_number, top_k
+from wardwatch.session import shared_root
 
 
 def _registered(patients: DataFrame) -> DataFrame:
@@ -156,7 +157,8 @@ def upsert_patients(patients: DataFrame, requests: DataFrame) -> DataFrame:
     """Merge valid requests into the registry.
 
     ``requests`` has ``id, user_id, patient_uid`` (trimmed), ``ward`` and
-    ``received_at``, one row per valid request. Known (uid, tenant) keys take
+    ``received_at`` of every valid request; copies do no harm. They are read
+    once: what they say of each key is checkpointed. Known (uid, tenant) keys take
     the ward of their last request by ``(received_at, id)``; unseen keys are
     registered with a stable id above every existing id, derived from the
     key's rank among new keys so a rerun gives the same ids.
@@ -168,6 +170,8 @@ def upsert_patients(patients: DataFrame, requests: DataFrame) -> DataFrame:
         F.max_by("ward", F.struct("received_at", "id")).alias("new_ward"),
         F.min("received_at").alias("first_received"),
     )
+    shared_root(requests.sparkSession)
+    per_key = per_key.checkpoint()
     existing = patients.join(
         per_key.select("patient_uid", "user_id", "new_ward"),
         [patients.patient_uid == per_key.patient_uid, patients.user_id == per_key.user_id], "left",

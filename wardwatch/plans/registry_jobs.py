@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardwatch.functions import rules
 from wardwatch.functions.parsing import strip_ws
 from wardwatch.operators import alerts, intents, quality, registry
-from wardwatch.operators.prepare import split_requests
+from wardwatch.operators.prepare import with_errors
 from wardwatch.operators.reshape import unpivot_risks as unpivot
 from wardwatch.operators.stays import ward_stays as stays_of
 from wardwatch.operators.treatment import treatment_plan as plan
@@ -77,7 +77,8 @@ def live_feed(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 def upsert_patients(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The registry after all valid requests, written as a new snapshot in ``registry`` under ``out_dir``."""
     t = Tables(spark, base)
-    valid, _ = split_requests(t.assessments)
+    # A resent request is an exact copy, which changes neither a key's last ward nor its first time: all copies may count.
+    valid = with_errors(t.assessments).where(F.size("errors") == 0)
     req = valid.select("id", "user_id", strip_ws(F.col("patient_uid")).alias("patient_uid"), "ward", "received_at")
     folder = os.path.join(logs.job_folder(spark, out_dir, "registry"), "registry")
     return write_next_snapshot(registry.upsert_patients(t.patients, req), folder)
