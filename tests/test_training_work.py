@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardwatch.config import VITALS
 from wardwatch.models import training
 from wardwatch.plans import model_jobs
+from wardwatch.streaming.assessments import stream_assessments
 
 
 @pytest.fixture
@@ -21,7 +22,7 @@ def tables(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [model_jobs.assess_patients])
+@pytest.mark.parametrize("job", [model_jobs.assess_patients, stream_assessments])
 def test_assessments_train_all_models_together(spark, tables, monkeypatch, job):
     class Trained(Exception):
         pass
