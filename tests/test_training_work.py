@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardwatch.config import VITALS
-from wardwatch.models import training
+from wardwatch.models import ensemble, training
 from wardwatch.plans import model_jobs
 from wardwatch.streaming.assessments import stream_assessments
 
@@ -22,6 +22,16 @@ def tables(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_regression_is_trained_without_the_trees(spark, tables, monkeypatch):
+    def unwanted(*args, **kwargs):
+        raise AssertionError("trees are not part of the regression")
+
+    monkeypatch.setattr(ensemble, "fit_forest", unwanted)
+    monkeypatch.setattr(ensemble, "fit_boosted_models", unwanted)
+    found = model_jobs.logistic_model(spark, tables).join(spark.read.parquet(f"{tables}/training_vitals.parquet"), "row_no").collect()
+    assert len(found) == 80 and sum((r.probability > 0.5) == (r.sepsis_label == 1) for r in found) >= 72
+
+
 @pytest.mark.parametrize("job", [model_jobs.assess_patients, stream_assessments])
 def test_assessments_train_all_models_together(spark, tables, monkeypatch, job):
     class Trained(Exception):
